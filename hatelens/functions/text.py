@@ -48,36 +48,41 @@ def in_set(values: list[str]) -> Callable[[Column], Column]:
     return lambda c: c.isin(*literal)
 
 
-def segment(tokens: Column, in_lexicon: Callable[[Column], Column], max_len: int = 3) -> Column:
-    """Greedy left-to-right longest-match segmentation.
+def segment(df: DataFrame, tokens: str, out: str, in_lexicon: Callable[[Column], Column],
+            max_len: int = 3) -> DataFrame:
+    """Add column ``out``: greedy left-to-right longest-match segmentation of ``tokens``.
 
     At each position the longest run of ``max_len`` .. 2 adjacent word tokens
     whose '_'-joined text is in the lexicon becomes one token, and scanning
     continues after it; otherwise the token passes through alone.
-    """
-    n = F.size(tokens)
-    is_word = F.transform(tokens, lambda t: t.rlike(WORD_TOKEN_PATTERN))
-
-    def joined(i, k):
-        return F.array_join(F.slice(tokens, i + 1, k), "_")
 
-    def all_words(i, k):
-        return F.forall(F.slice(is_word, i + 1, k), lambda w: w)
+    Expressions referenced inside a Spark lambda are evaluated on every call,
+    so the scan works on materialized columns only: first the tokens, then one
+    ``struct<len, text>`` per position (the longest match there), and finally an
+    ``aggregate`` whose step touches nothing but its own element.
+    """
+    tok = F.col(f"_{out}_tok")
+    n = F.size(tok)
 
-    def step(acc, i):
-        skip = i < acc["next"]
-        result = F.struct(F.array_append(acc["out"], F.get(tokens, i)).alias("out"), (i + 1).alias("next"))
+    def candidate(t, i):
+        best = F.struct(F.lit(1).alias("len"), t.alias("text"))
         for k in range(2, max_len + 1):
-            cand = joined(i, k)
-            hit = (i + k <= n) & all_words(i, k) & in_lexicon(cand)
-            result = F.when(hit, F.struct(F.array_append(acc["out"], cand).alias("out"),
-                                          (i + k).alias("next"))).otherwise(result)
-        return F.when(skip, acc).otherwise(result)
+            run = F.slice(tok, i + 1, k)
+            joined = F.array_join(run, "_")
+            hit = ((i + k <= n) & F.forall(run, lambda w: w.rlike(WORD_TOKEN_PATTERN)) & in_lexicon(joined))
+            best = F.when(hit, F.struct(F.lit(k).alias("len"), joined.alias("text"))).otherwise(best)
+        return best
 
-    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("next"))
-    scanned = F.aggregate(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), start, step,
-                          lambda acc: acc["out"])
-    return F.when(n == 0, F.array().cast("array<string>")).otherwise(scanned)
+    def step(acc, e):
+        take = F.struct(F.array_append(acc["out"], e["text"]).alias("out"), (e["len"] - 1).alias("skip"))
+        return F.when(acc["skip"] > 0, F.struct(acc["out"].alias("out"), (acc["skip"] - 1).alias("skip"))) \
+                .otherwise(take)
+
+    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("skip"))
+    return (df.withColumn(f"_{out}_tok", F.col(tokens))
+            .withColumn(f"_{out}_cand", F.transform(tok, candidate))
+            .withColumn(out, F.aggregate(F.col(f"_{out}_cand"), start, step, lambda acc: acc["out"]))
+            .drop(f"_{out}_tok", f"_{out}_cand"))
 
 
 def expand(tokens: Column, slang: dict[str, str | None]) -> Column:
@@ -137,15 +142,17 @@ class TextDictionaries:
             out.stop_words = [r[0] for r in _bounded(stop_words.select("word").distinct(), max_entries, "stop words")]
         return out
 
-    def clean_tokens(self, text: Column) -> Column:
-        """Segment, expand slang and drop stop words; returns ``array<string>``."""
-        toks = segment(tokenize(text), in_set(self.lexicon)) if self.lexicon else tokenize(text)
-        return drop_stop_words(expand(toks, self.slang), self.stop_words)
-
-    def expanded_tokens(self, text: Column) -> Column:
-        """Segment and expand slang, before stop-word removal."""
-        toks = segment(tokenize(text), in_set(self.lexicon)) if self.lexicon else tokenize(text)
-        return expand(toks, self.slang)
+    def with_expanded_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
+        """Add ``out``: tokens of ``text`` segmented and slang-expanded, before stop words."""
+        df = df.withColumn(out, tokenize(F.col(text)))
+        if self.lexicon:
+            df = segment(df, out, out, in_set(self.lexicon))
+        return df.withColumn(out, expand(F.col(out), self.slang))
+
+    def with_clean_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
+        """Add ``out``: tokens segmented, slang-expanded and stripped of stop words."""
+        df = self.with_expanded_tokens(df, text, out)
+        return df.withColumn(out, drop_stop_words(F.col(out), self.stop_words))
 
 
 def _bounded(df: DataFrame, limit: int, what: str):
