@@ -13,8 +13,6 @@ it into literals.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +38,42 @@ def whitespace_split(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE_PATTERN), lambda x: x != "")
 
 
-def in_set(values: list[str]) -> Callable[[Column], Column]:
-    """Membership test against a literal set (planned as a hash set)."""
-    literal = sorted(set(values))
-    if not literal:
-        return lambda c: F.lit(False)
-    return lambda c: c.isin(*literal)
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_set(values) -> str:
+    """``(v1, v2, ...)``: a literal list for ``IN``, which Spark plans as a hash set."""
+    return "(" + ", ".join(sql_string(v) for v in sorted(set(values))) + ")"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# Dictionary steps are written as SQL expressions and parsed once on the JVM:
+# building thousands of literals through the Column API costs one Python-to-JVM
+# call each, which dwarfs the work itself on small batches.
+
 
+def in_set_expr(column: str, values) -> Column:
+    """True where ``column`` equals one of ``values`` exactly."""
+    values = list(values)
+    if not values:
+        return F.lit(False)
+    return F.expr(f"{quoted(column)} IN {sql_set(values)}")
 
-def segment(df: DataFrame, tokens: str, out: str, in_lexicon: Callable[[Column], Column],
-            max_len: int = 3) -> DataFrame:
+
+def count_in(tokens: str, values) -> Column:
+    """How many elements of the array column ``tokens`` are in ``values``."""
+    values = list(values)
+    if not values:
+        return F.lit(0)
+    return F.expr(f"size(filter({quoted(tokens)}, t -> t IN {sql_set(values)}))")
+
+
+def segment(df: DataFrame, tokens: str, out: str, lexicon, max_len: int = 3) -> DataFrame:
     """Add column ``out``: greedy left-to-right longest-match segmentation of ``tokens``.
 
     At each position the longest run of ``max_len`` .. 2 adjacent word tokens
@@ -61,59 +85,54 @@ def segment(df: DataFrame, tokens: str, out: str, in_lexicon: Callable[[Column],
     ``struct<len, text>`` per position (the longest match there), and finally an
     ``aggregate`` whose step touches nothing but its own element.
     """
-    tok = F.col(f"_{out}_tok")
-    n = F.size(tok)
-
-    def candidate(t, i):
-        best = F.struct(F.lit(1).alias("len"), t.alias("text"))
-        for k in range(2, max_len + 1):
-            run = F.slice(tok, i + 1, k)
-            joined = F.array_join(run, "_")
-            hit = ((i + k <= n) & F.forall(run, lambda w: w.rlike(WORD_TOKEN_PATTERN)) & in_lexicon(joined))
-            best = F.when(hit, F.struct(F.lit(k).alias("len"), joined.alias("text"))).otherwise(best)
-        return best
-
-    def step(acc, e):
-        take = F.struct(F.array_append(acc["out"], e["text"]).alias("out"), (e["len"] - 1).alias("skip"))
-        return F.when(acc["skip"] > 0, F.struct(acc["out"].alias("out"), (acc["skip"] - 1).alias("skip"))) \
-                .otherwise(take)
-
-    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("skip"))
-    return (df.withColumn(f"_{out}_tok", F.col(tokens))
-            .withColumn(f"_{out}_cand", F.transform(tok, candidate))
-            .withColumn(out, F.aggregate(F.col(f"_{out}_cand"), start, step, lambda acc: acc["out"]))
-            .drop(f"_{out}_tok", f"_{out}_cand"))
-
-
-def expand(tokens: Column, slang: dict[str, str | None]) -> Column:
-    """Replace slang tokens by the words of their expansion, once, not recursively.
+    tok_name, cand_name = f"_{out}_tok", f"_{out}_cand"
+    tok = quoted(tok_name)
+    lex = sql_set(lexicon) if lexicon else None
+    word = sql_string(WORD_TOKEN_PATTERN)
+    cases = []
+    if lex:
+        for k in range(max_len, 1, -1):
+            run = f"slice({tok}, i + 1, {k})"
+            cases.append(
+                f"WHEN i + {k} <= size({tok}) AND forall({run}, w -> w RLIKE {word}) "
+                f"AND array_join({run}, '_') IN {lex} "
+                f"THEN named_struct('len', {k}, 'text', array_join({run}, '_'))")
+    candidates = (f"transform({tok}, (t, i) -> CASE {' '.join(cases)} "
+                  f"ELSE named_struct('len', 1, 'text', t) END)")
+    scan = (f"aggregate({quoted(cand_name)}, named_struct('out', cast(array() AS array<string>), 'skip', 0), "
+            f"(acc, e) -> CASE WHEN acc.skip > 0 THEN named_struct('out', acc.out, 'skip', acc.skip - 1) "
+            f"ELSE named_struct('out', array_append(acc.out, e.text), 'skip', e.len - 1) END, acc -> acc.out)")
+    return (df.withColumn(tok_name, F.col(tokens))
+            .withColumn(cand_name, F.expr(candidates))
+            .withColumn(out, F.expr(scan))
+            .drop(tok_name, cand_name))
+
+
+def expand(tokens: str, slang: dict[str, str | None]) -> Column:
+    """Replace slang tokens of the array column ``tokens`` by their expansion words, once.
 
     Matching is exact and case-sensitive; keys holding a space never match a
     token. Expansion words are the non-empty pieces of the expansion split on
-    spaces, so a null or blank expansion removes the token.
+    spaces, so a null or blank expansion removes the token. The map lookup is
+    guarded by the hash-set test, so only actual slang tokens search the map.
     """
-    keys = [k for k in slang if " " not in k]
+    keys = sorted(k for k in slang if " " not in k)
     if not keys:
-        return tokens
-    pairs = []
-    for k in sorted(keys):
-        pairs += [F.lit(k), F.lit(slang[k]).cast("string")]
-    mapping = F.create_map(*pairs)
-    is_key = in_set(keys)
-
-    def words(t):
-        exp = F.try_element_at(mapping, t)
-        pieces = F.filter(F.coalesce(F.split(exp, " "), F.array().cast("array<string>")), lambda w: w != "")
-        return F.when(is_key(t), pieces).otherwise(F.array(t))
-    return F.flatten(F.transform(tokens, words))
-
-
-def drop_stop_words(tokens: Column, stop_words: list[str]) -> Column:
-    """Drop tokens equal to a stop word, keeping order and repeats."""
+        return F.col(tokens)
+    pairs = ", ".join(f"{sql_string(k)}, {sql_string(slang[k]) if slang[k] is not None else 'CAST(NULL AS STRING)'}"
+                      for k in keys)
+    return F.expr(
+        f"flatten(transform({quoted(tokens)}, t -> CASE WHEN t IN {sql_set(keys)} "
+        f"THEN filter(coalesce(split(try_element_at(map({pairs}), t), ' '), cast(array() AS array<string>)), w -> w != '') "
+        f"ELSE array(t) END))")
+
+
+def drop_stop_words(tokens: str, stop_words) -> Column:
+    """Drop elements of the array column ``tokens`` equal to a stop word, keeping order and repeats."""
+    stop_words = list(stop_words)
     if not stop_words:
-        return tokens
-    is_stop = in_set(stop_words)
-    return F.filter(tokens, lambda t: ~is_stop(t))
+        return F.col(tokens)
+    return F.expr(f"filter({quoted(tokens)}, t -> NOT t IN {sql_set(stop_words)})")
 
 
 @dataclass
@@ -146,13 +165,13 @@ class TextDictionaries:
         """Add ``out``: tokens of ``text`` segmented and slang-expanded, before stop words."""
         df = df.withColumn(out, tokenize(F.col(text)))
         if self.lexicon:
-            df = segment(df, out, out, in_set(self.lexicon))
-        return df.withColumn(out, expand(F.col(out), self.slang))
+            df = segment(df, out, out, self.lexicon)
+        return df.withColumn(out, expand(out, self.slang))
 
     def with_clean_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add ``out``: tokens segmented, slang-expanded and stripped of stop words."""
         df = self.with_expanded_tokens(df, text, out)
-        return df.withColumn(out, drop_stop_words(F.col(out), self.stop_words))
+        return df.withColumn(out, drop_stop_words(out, self.stop_words))
 
 
 def _bounded(df: DataFrame, limit: int, what: str):

@@ -28,7 +28,7 @@ def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each comment with lexicon words of 2-3 syllables joined by '_'."""
     d = _dicts(spark, data_dir, slang=False, stop=False)
     toks = tables.corpus(spark, data_dir).select("id", X.tokenize(F.col("content")).alias("raw"))
-    return X.segment(toks, "raw", "tokens", X.in_set(d.lexicon)).select("id", "tokens")
+    return X.segment(toks, "raw", "tokens", d.lexicon).select("id", "tokens")
 
 
 def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     # marker between sentences it stops segmentation from joining across them.
     marked = F.flatten(F.transform(sentences, lambda s: F.array_append(X.tokenize(s), F.lit("\n"))))
     toks = tables.corpus(spark, data_dir).select("id", marked.alias("raw"))
-    seg = X.segment(toks, "raw", "seg", X.in_set(d.lexicon))
+    seg = X.segment(toks, "raw", "seg", d.lexicon)
     return seg.select("id", F.array_join(F.filter("seg", lambda t: t != "\n"), " ").alias("text"))
 
 
 def expand_slang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens with slang replaced once by the words of its expansion."""
     d = _dicts(spark, data_dir, lexicon=False, stop=False)
-    return tables.corpus(spark, data_dir).select(
-        "id", X.expand(X.tokenize(F.col("content")), d.slang).alias("tokens"))
+    toks = tables.corpus(spark, data_dir).select("id", X.tokenize(F.col("content")).alias("raw"))
+    return toks.select("id", X.expand("raw", d.slang).alias("tokens"))
 
 
 EXPAND_SLANG_SQL = r"""
@@ -71,8 +71,8 @@ SELECT a.id, coalesce(g.tokens, []::VARCHAR[]) AS tokens FROM annotated_comments
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content split on white space with exact stop-word matches dropped, joined by spaces."""
     d = _dicts(spark, data_dir, lexicon=False, slang=False)
-    return tables.corpus(spark, data_dir).select(
-        "id", F.array_join(X.drop_stop_words(X.whitespace_split(F.col("content")), d.stop_words), " ").alias("text"))
+    words = tables.corpus(spark, data_dir).select("id", X.whitespace_split(F.col("content")).alias("w"))
+    return words.select("id", F.array_join(X.drop_stop_words("w", d.stop_words), " ").alias("text"))
 
 
 REMOVE_STOP_WORDS_SQL = r"""
@@ -96,11 +96,10 @@ def clean_corpus_text(spark: SparkSession, data_dir: str, out_dir: str | None =
 def slang_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: raw tokens and how many of them are slang keys."""
     d = _dicts(spark, data_dir, lexicon=False, stop=False)
-    is_key = X.in_set(list(d.slang))
     toks = tables.corpus(spark, data_dir).select("split", X.tokenize(F.col("content")).alias("t"))
     return toks.groupBy("split").agg(
         F.sum(F.size("t")).cast("long").alias("tokens"),
-        F.sum(F.size(F.filter("t", is_key))).cast("long").alias("slang_hits"))
+        F.sum(X.count_in("t", d.slang)).cast("long").alias("slang_hits"))
 
 
 SLANG_HIT_COUNT_SQL = r"""
@@ -115,11 +114,10 @@ SELECT split, sum(n)::BIGINT AS tokens, sum(hits)::BIGINT AS slang_hits FROM x G
 def stop_word_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: tokens after segmentation and slang expansion, and how many are stop words."""
     d = _dicts(spark, data_dir)
-    is_stop = X.in_set(d.stop_words)
     toks = d.with_expanded_tokens(tables.corpus(spark, data_dir), "content", "t")
     return toks.groupBy("split").agg(
         F.sum(F.size("t")).cast("long").alias("tokens"),
-        F.sum(F.size(F.filter("t", is_stop))).cast("long").alias("dropped"))
+        F.sum(X.count_in("t", d.stop_words)).cast("long").alias("dropped"))
 
 
 def top_tokens_by_level(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
