@@ -11,9 +11,9 @@ from hatelens.operators import corpus as C
 from hatelens.sources import tables
 from hatelens.sources.sinks import output_path, write_parquet
 
-VALID_SQL = ("individual BETWEEN 0 AND 3 AND groups BETWEEN 0 AND 3 AND religion BETWEEN 0 AND 3 "
+_VALID_SQL = ("individual BETWEEN 0 AND 3 AND groups BETWEEN 0 AND 3 AND religion BETWEEN 0 AND 3 "
              "AND race BETWEEN 0 AND 3 AND politics BETWEEN 0 AND 3")
-LEVELS_SQL = "[individual, groups, religion, race, politics]"
+_LEVELS_SQL = "[individual, groups, religion, race, politics]"
 
 
 def ingest_labelled_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,8 +33,8 @@ def ingest_labelled_corpus(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 INGEST_LABELLED_CORPUS_SQL = f"""
-SELECT id, coalesce(content, '') AS content, split, {LEVELS_SQL} AS levels
-FROM annotated_comments WHERE {VALID_SQL}
+SELECT id, coalesce(content, '') AS content, split, {_LEVELS_SQL} AS levels
+FROM annotated_comments WHERE {_VALID_SQL}
 """
 
 
@@ -45,7 +45,7 @@ def project_text_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROJECT_TEXT_LEVELS_SQL = f"""
-SELECT id, split, coalesce(content, '') AS text, {LEVELS_SQL} AS levels FROM annotated_comments
+SELECT id, split, coalesce(content, '') AS text, {_LEVELS_SQL} AS levels FROM annotated_comments
 """
 
 
@@ -66,9 +66,9 @@ CORPUS_LABEL_DISTRIBUTION_SQL = f"""
 WITH s AS (SELECT DISTINCT split FROM annotated_comments),
 t AS (SELECT * FROM (VALUES ('individual'), ('groups'), ('religion'), ('race'), ('politics')) t(target)),
 l AS (SELECT * FROM range(0, 4) l(level)),
-v AS (SELECT split, unnest({LEVELS_SQL}) AS lv,
+v AS (SELECT split, unnest({_LEVELS_SQL}) AS lv,
              unnest(['individual', 'groups', 'religion', 'race', 'politics']) AS target
-      FROM annotated_comments WHERE {VALID_SQL})
+      FROM annotated_comments WHERE {_VALID_SQL})
 SELECT s.split, t.target, l.level::INT AS level, count(v.lv) AS rows
 FROM s CROSS JOIN t CROSS JOIN l
 LEFT JOIN v ON v.split = s.split AND v.target = t.target AND v.lv = l.level
@@ -98,11 +98,11 @@ def conflicting_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CONFLICTING_DUPLICATE_TEXTS_SQL = f"""
-SELECT content, count(*) AS rows, count(DISTINCT {LEVELS_SQL}) AS labelings,
+SELECT content, count(*) AS rows, count(DISTINCT {_LEVELS_SQL}) AS labelings,
        list_sort(list(id)) AS ids, list_sort(list(DISTINCT split)) AS splits
 FROM annotated_comments
-WHERE {VALID_SQL} AND content IS NOT NULL AND content <> ''
-GROUP BY content HAVING count(DISTINCT {LEVELS_SQL}) > 1
+WHERE {_VALID_SQL} AND content IS NOT NULL AND content <> ''
+GROUP BY content HAVING count(DISTINCT {_LEVELS_SQL}) > 1
 """
 
 
@@ -179,8 +179,8 @@ def multi_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MULTI_HOT_LABELS_SQL = f"""
-SELECT id, flatten(list_transform({LEVELS_SQL}, lambda x: list_transform([1, 2, 3], lambda l: (x = l)::INT))) AS bits
-FROM annotated_comments WHERE {VALID_SQL}
+SELECT id, flatten(list_transform({_LEVELS_SQL}, lambda x: list_transform([1, 2, 3], lambda l: (x = l)::INT))) AS bits
+FROM annotated_comments WHERE {_VALID_SQL}
 """
 
 
@@ -190,8 +190,8 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONE_HOT_LABELS_SQL = f"""
-SELECT id, flatten(list_transform({LEVELS_SQL}, lambda x: list_transform([0, 1, 2, 3], lambda l: (x = l)::INT))) AS bits
-FROM annotated_comments WHERE {VALID_SQL}
+SELECT id, flatten(list_transform({_LEVELS_SQL}, lambda x: list_transform([0, 1, 2, 3], lambda l: (x = l)::INT))) AS bits
+FROM annotated_comments WHERE {_VALID_SQL}
 """
 
 
@@ -201,8 +201,8 @@ def target_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TARGET_PRESENCE_SQL = f"""
-SELECT id, list_transform({LEVELS_SQL}, lambda x: (x > 0)::INT) AS presence
-FROM annotated_comments WHERE {VALID_SQL}
+SELECT id, list_transform({_LEVELS_SQL}, lambda x: (x > 0)::INT) AS presence
+FROM annotated_comments WHERE {_VALID_SQL}
 """
 
 
@@ -219,5 +219,5 @@ SELECT id, list_filter([
   CASE race WHEN 1 THEN 'race#clean' WHEN 2 THEN 'race#offensive' WHEN 3 THEN 'race#hate' END,
   CASE politics WHEN 1 THEN 'politics#clean' WHEN 2 THEN 'politics#offensive' WHEN 3 THEN 'politics#hate' END
 ], lambda x: x IS NOT NULL) AS labels
-FROM annotated_comments WHERE {VALID_SQL}
+FROM annotated_comments WHERE {_VALID_SQL}
 """
