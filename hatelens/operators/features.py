@@ -20,7 +20,8 @@ BROADCAST_VOCAB_ROWS = 2_000_000
 
 def word_positions(corpus: DataFrame) -> DataFrame:
     """``id, pos, word`` for every word occurrence (rows without words give none)."""
-    return corpus.select("id", F.posexplode(words(F.col("content"))).alias("pos", "word"))
+    return (corpus.select("id", F.posexplode_outer(words(F.col("content"))).alias("pos", "word"))
+            .filter(F.col("pos").isNotNull()))
 
 
 def fit_vocabulary(train: DataFrame) -> DataFrame:

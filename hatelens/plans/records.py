@@ -93,7 +93,9 @@ SELECT topic, "partition", "offset", make_timestamp(us) AS event_time,
 
 def explode_record_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per predicted label with its position, parsed when known."""
-    recs = _records(spark, data_dir).select("topic", "partition", "offset", F.posexplode("predict").alias("pos", "label"))
+    recs = (_records(spark, data_dir)
+            .select("topic", "partition", "offset", F.posexplode_outer("predict").alias("pos", "label"))
+            .filter(F.col("pos").isNotNull()))
     p = parse_label(F.col("label"))
     return recs.select("topic", "partition", "offset", F.col("pos").cast("int"), "label",
                        F.when(p["known"], p["target"]).alias("target"), F.when(p["known"], p["level"]).alias("level"))
@@ -107,7 +109,8 @@ SELECT topic, "partition", "offset", pos::INT AS pos, label,
 
 def parse_rendered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label string with its separator, parsed parts and whether it is known."""
-    labels = _records(spark, data_dir).select(F.explode("predict").alias("label")).distinct()
+    labels = (_records(spark, data_dir).select(F.posexplode_outer("predict").alias("pos", "label"))
+              .filter(F.col("pos").isNotNull()).select("label").distinct())
     p = parse_label(F.col("label"))
     return labels.select("label", p["separator"].alias("separator"), p["target"].alias("target"),
                          p["level"].alias("level"), p["known"].alias("known"))

@@ -127,16 +127,19 @@ def top_tokens_by_level(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     ranking trims per hash bucket first, so no group of tokens lands whole in one task.
     """
     d = _dicts(spark, data_dir)
-    cleaned = with_clean_text(valid_corpus(tables.corpus(spark, data_dir)), "content", "clean_text", d)
-    rows = cleaned.select("levels", F.filter(F.split("clean_text", " "), lambda t: t != "").alias("toks"))
+    cleaned = d.with_clean_tokens(valid_corpus(tables.corpus(spark, data_dir)), "content", "toks")
+    # Count each token once per level vector first; fanning out to the five
+    # targets then works on aggregated rows, not on every token occurrence.
+    per_levels = (cleaned.select("levels", F.explode_outer("toks").alias("token"))
+                  .filter(F.col("token").isNotNull())
+                  .groupBy("levels", "token").agg(F.count(F.lit(1)).alias("n")))
     per_target = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(len(TARGETS) - 1)), lambda t: F.struct(
             F.element_at(F.array(*[F.lit(x) for x in TARGETS]), t + 1).alias("target"),
             F.get(F.col("levels"), t).alias("level"))),
         lambda s: s["level"] > 0)
-    exploded = (rows.select("toks", F.inline(per_target))
-                .select("target", "level", F.explode("toks").alias("token")))
-    counts = exploded.groupBy("target", "level", "token").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = (per_levels.select("token", "n", F.inline(per_target))
+              .groupBy("target", "level", "token").agg(F.sum("n").alias("occurrences")))
     ranked = top_k_per_group(counts, ["target", "level"],
                              [F.col("occurrences").desc(), F.col("token").asc()], k, tie_key="token")
     return ranked.select("target", F.col("level").cast("int"), F.col("rank").cast("int"), "token", "occurrences")

@@ -39,7 +39,8 @@ def _base(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 def known_labels(records: DataFrame) -> DataFrame:
     """One row per known label occurrence: ``channel, target, level``."""
-    return (records.select("channel", F.explode(R.record_labels(F.col("predict"))).alias("l"))
+    return (records.select("channel", F.explode_outer(R.record_labels(F.col("predict"))).alias("l"))
+            .filter(F.col("l").isNotNull())
             .select("channel", F.col("l.target").alias("target"), F.col("l.level").alias("level")))
 
 
@@ -53,7 +54,8 @@ def label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Running count of every predicted label string (unknown and empty strings included)."""
     base = _base(spark, "label_counts", out_dir)
     recs = R.decode_records(topic_stream(spark, data_dir))
-    agg = recs.select(F.explode("predict").alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+    labels = recs.select(F.posexplode_outer("predict").alias("pos", "label")).filter(F.col("pos").isNotNull())
+    agg = labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
     return _changelog_result(spark, agg, ["label"], base)
 
 
