@@ -163,7 +163,7 @@ class TextDictionaries:
 
     def with_expanded_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add ``out``: tokens of ``text`` segmented and slang-expanded, before stop words."""
-        df = df.withColumn(out, tokenize(F.col(text)))
+        df = spread(df).withColumn(out, tokenize(F.col(text)))
         if self.lexicon:
             df = segment(df, out, out, self.lexicon)
         return df.withColumn(out, expand(out, self.slang))
@@ -174,6 +174,20 @@ class TextDictionaries:
         return df.withColumn(out, drop_stop_words(out, self.stop_words))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A large input already has far more partitions than cores and is returned
+    unchanged; a small one (a single file or row group) is spread round-robin.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _bounded(df: DataFrame, limit: int, what: str):
     """Collect a dictionary only after its row count is known to be within ``limit``."""
     n = df.count()
