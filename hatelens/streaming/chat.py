@@ -34,6 +34,10 @@ HORIZON_DAYS = 1
 
 
 def chat_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed chat items as a stream (``hatelens.stream.maxFilesPerTrigger`` sets the batch size)."""
+    if max_files_per_trigger is None:
+        configured = spark.conf.get("hatelens.stream.maxFilesPerTrigger", None)
+        max_files_per_trigger = int(configured) if configured else None
     return core.stream_parquet(spark, tables.table_path(data_dir, "chat_items"), tables.CHAT_ITEMS_SCHEMA,
                                max_files_per_trigger)
 

@@ -26,7 +26,14 @@ DEDUPE_DELAY = "4 hours"
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct topic records as a stream (state bounded by the broker-time watermark)."""
+    """Distinct topic records as a stream (state bounded by the broker-time watermark).
+
+    ``max_files_per_trigger`` defaults to the session setting
+    ``hatelens.stream.maxFilesPerTrigger`` when that is set.
+    """
+    if max_files_per_trigger is None:
+        configured = spark.conf.get("hatelens.stream.maxFilesPerTrigger", None)
+        max_files_per_trigger = int(configured) if configured else None
     raw = core.stream_parquet(spark, tables.table_path(data_dir, "topic_records"), tables.TOPIC_RECORDS_SCHEMA,
                               max_files_per_trigger)
     return (raw.withWatermark("broker_time", DEDUPE_DELAY)
