@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hatelens.functions.words import pad_right
 from hatelens.operators import dictionaries as D
 from hatelens.operators import features as FT
+from hatelens.operators import subwords as SW
 from hatelens.sources import tables
 
 TRAIN_SPLIT = "train"
@@ -100,3 +101,14 @@ def word_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("tokens").cast("long"), F.col("tokens_with_vector").cast("long"),
         F.coalesce(F.try_divide(F.col("tokens_with_vector").cast("double"), F.col("tokens")), F.lit(0.0))
         .alias("token_share"))
+
+
+def subword_encode(spark: SparkSession, data_dir: str, length: int = 50, min_word_freq: int = 2) -> DataFrame:
+    """Subword ids and attention mask of every comment at ``length``, first pieces kept.
+
+    The vocabulary (frequent train words plus character pieces) is built from
+    the train split; see ``operators.subwords``.
+    """
+    corpus = tables.corpus(spark, data_dir)
+    vocab = SW.subword_vocabulary(corpus.filter(F.col("split") == TRAIN_SPLIT), min_word_freq)
+    return SW.encode(corpus, vocab, length)

@@ -84,3 +84,30 @@ def test_vocabulary_ids_stable_under_repartitioning(spark, setup):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
+
+
+def test_subword_encoding(spark, setup):
+    path, c, _, _, _ = setup
+    train = c[c.split == "train"].sort_values("id")
+    freq, first, cf, cfirst = {}, {}, {}, {}
+    for i, t in zip(train.id, train.content):
+        for p, w in enumerate(words(t)):
+            freq[w] = freq.get(w, 0) + 1
+            first.setdefault(w, (i, p))
+            for j, ch in enumerate(w):
+                piece = ch if j == 0 else "##" + ch
+                cf[piece] = cf.get(piece, 0) + 1
+                cfirst.setdefault(piece, (i, p, j))
+    kept = sorted((w for w in freq if freq[w] >= 2), key=lambda w: (-freq[w], first[w]))
+    vocab = {w: 4 + k for k, w in enumerate(kept)}
+    chars = {x: 4 + len(kept) + k for k, x in enumerate(sorted(cf, key=lambda x: (-cf[x], cfirst[x])))}
+
+    def encode(t):
+        ids = []
+        for w in words(t):
+            ids += [vocab[w]] if w in vocab else [chars.get(ch if j == 0 else "##" + ch, 1) for j, ch in enumerate(w)]
+        seq = [2] + ids[:48] + [3]
+        return seq + [0] * (50 - len(seq)), [1] * len(seq) + [0] * (50 - len(seq))
+
+    got = {r.id: (list(r.input_ids), list(r.attention_mask)) for r in FP.subword_encode(spark, path).collect()}
+    assert got == {i: encode(t) for i, t in zip(c.id, c.content)}
