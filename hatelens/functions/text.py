@@ -13,6 +13,7 @@ it into literals.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,16 +71,21 @@ def count_in(tokens: str, values) -> Column:
     values = list(values)
     if not values:
         return F.lit(0)
-    return F.expr(f"size(filter({quoted(tokens)}, t -> t IN {sql_set(values)}))")
+    return F.expr(f"size(filter({quoted(tokens)}, _t -> _t IN {sql_set(values)}))")
 
 
-def segment(df: DataFrame, tokens: str, out: str, lexicon, max_len: int = 3) -> DataFrame:
+def segment(df: DataFrame, tokens: str, out: str, lexicon, max_len: int = 3,
+            member: Callable[[str, int], str] | None = None) -> DataFrame:
     """Add column ``out``: greedy left-to-right longest-match segmentation of ``tokens``.
 
     At each position the longest run of ``max_len`` .. 2 adjacent word tokens
     whose '_'-joined text is in the lexicon becomes one token, and scanning
     continues after it; otherwise the token passes through alone.
 
+    ``member(run_text_sql, k)`` gives the SQL test that the run of ``k`` tokens
+    starting at position ``i`` is a lexicon word; by default it is an ``IN``
+    test against ``lexicon`` as literals.
+
     Expressions referenced inside a Spark lambda are evaluated on every call,
     so the scan works on materialized columns only: first the tokens, then one
     ``struct<len, text>`` per position (the longest match there), and finally an
@@ -87,27 +93,42 @@ def segment(df: DataFrame, tokens: str, out: str, lexicon, max_len: int = 3) ->
     """
     tok_name, cand_name = f"_{out}_tok", f"_{out}_cand"
     tok = quoted(tok_name)
-    lex = sql_set(lexicon) if lexicon else None
+    if member is None:
+        lex = sql_set(lexicon) if lexicon else None
+        member = (lambda run, k: f"{run} IN {lex}") if lex else None
     word = sql_string(WORD_TOKEN_PATTERN)
     cases = []
-    if lex:
+    if member is not None:
         for k in range(max_len, 1, -1):
-            run = f"slice({tok}, i + 1, {k})"
+            run = f"slice({tok}, _i + 1, {k})"
             cases.append(
-                f"WHEN i + {k} <= size({tok}) AND forall({run}, w -> w RLIKE {word}) "
-                f"AND array_join({run}, '_') IN {lex} "
+                f"WHEN _i + {k} <= size({tok}) AND forall({run}, _w -> _w RLIKE {word}) "
+                f"AND {member(f'array_join({run}, {chr(39)}_{chr(39)})', k)} "
                 f"THEN named_struct('len', {k}, 'text', array_join({run}, '_'))")
-    candidates = (f"transform({tok}, (t, i) -> CASE {' '.join(cases)} "
-                  f"ELSE named_struct('len', 1, 'text', t) END)")
+    candidates = (f"transform({tok}, (_t, _i) -> CASE {' '.join(cases)} "
+                  f"ELSE named_struct('len', 1, 'text', _t) END)")
     scan = (f"aggregate({quoted(cand_name)}, named_struct('out', cast(array() AS array<string>), 'skip', 0), "
-            f"(acc, e) -> CASE WHEN acc.skip > 0 THEN named_struct('out', acc.out, 'skip', acc.skip - 1) "
-            f"ELSE named_struct('out', array_append(acc.out, e.text), 'skip', e.len - 1) END, acc -> acc.out)")
+            f"(_acc, _e) -> CASE WHEN _acc.skip > 0 THEN named_struct('out', _acc.out, 'skip', _acc.skip - 1) "
+            f"ELSE named_struct('out', array_append(_acc.out, _e.text), 'skip', _e.len - 1) END, _acc -> _acc.out)")
     return (df.withColumn(tok_name, F.col(tokens))
             .withColumn(cand_name, F.expr(candidates))
             .withColumn(out, F.expr(scan))
             .drop(tok_name, cand_name))
 
 
+def word_runs(tokens: str, max_len: int = 3) -> Column:
+    """``array<struct<i, k, text>>``: every run of 2..``max_len`` word tokens, '_'-joined."""
+    tok = quoted(tokens)
+    word = sql_string(WORD_TOKEN_PATTERN)
+    parts = []
+    for k in range(2, max_len + 1):
+        run = f"slice({tok}, _i + 1, {k})"
+        parts.append(f"filter(transform({tok}, (_t, _i) -> CASE WHEN _i + {k} <= size({tok}) "
+                     f"AND forall({run}, _w -> _w RLIKE {word}) "
+                     f"THEN named_struct('i', _i, 'k', {k}, 'text', array_join({run}, '_')) END), _x -> _x IS NOT NULL)")
+    return F.expr(f"concat({', '.join(parts)})")
+
+
 def expand(tokens: str, slang: dict[str, str | None]) -> Column:
     """Replace slang tokens of the array column ``tokens`` by their expansion words, once.
 
@@ -122,9 +143,9 @@ def expand(tokens: str, slang: dict[str, str | None]) -> Column:
     pairs = ", ".join(f"{sql_string(k)}, {sql_string(slang[k]) if slang[k] is not None else 'CAST(NULL AS STRING)'}"
                       for k in keys)
     return F.expr(
-        f"flatten(transform({quoted(tokens)}, t -> CASE WHEN t IN {sql_set(keys)} "
-        f"THEN filter(coalesce(split(try_element_at(map({pairs}), t), ' '), cast(array() AS array<string>)), w -> w != '') "
-        f"ELSE array(t) END))")
+        f"flatten(transform({quoted(tokens)}, _t -> CASE WHEN _t IN {sql_set(keys)} "
+        f"THEN filter(coalesce(split(try_element_at(map({pairs}), _t), ' '), cast(array() AS array<string>)), _w -> _w != '') "
+        f"ELSE array(_t) END))")
 
 
 def drop_stop_words(tokens: str, stop_words) -> Column:
@@ -132,7 +153,7 @@ def drop_stop_words(tokens: str, stop_words) -> Column:
     stop_words = list(stop_words)
     if not stop_words:
         return F.col(tokens)
-    return F.expr(f"filter({quoted(tokens)}, t -> NOT t IN {sql_set(stop_words)})")
+    return F.expr(f"filter({quoted(tokens)}, _t -> NOT _t IN {sql_set(stop_words)})")
 
 
 @dataclass
@@ -161,6 +182,24 @@ class TextDictionaries:
             out.stop_words = [r[0] for r in _bounded(stop_words.select("word").distinct(), max_entries, "stop words")]
         return out
 
+    def with_segmented(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        """Add ``out``: the token column ``tokens`` with lexicon words joined."""
+        df = df.withColumn(out, F.col(tokens))
+        return segment(df, out, out, self.lexicon) if self.lexicon else df
+
+    def with_slang(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        """Add ``out``: the token column ``tokens`` with slang expanded."""
+        return df.withColumn(out, expand(tokens, self.slang))
+
+    def with_stops_removed(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
+        """Add ``out``: the token column ``tokens`` without stop words."""
+        return df.withColumn(out, drop_stop_words(tokens, self.stop_words))
+
+    def with_hit_count(self, df: DataFrame, tokens: str, out: str, which: str) -> DataFrame:
+        """Add ``out``: how many elements of ``tokens`` are slang keys (``which="slang"``) or stop words."""
+        values = list(self.slang) if which == "slang" else self.stop_words
+        return df.withColumn(out, count_in(tokens, values))
+
     def with_expanded_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add ``out``: tokens of ``text`` segmented and slang-expanded, before stop words."""
         df = spread(df).withColumn(out, tokenize(F.col(text)))
@@ -188,9 +227,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+class DictionaryTooLarge(ValueError):
+    """A dictionary is too large to apply as literals; use ``JoinedDictionaries``."""
+
+
 def _bounded(df: DataFrame, limit: int, what: str):
     """Collect a dictionary only after its row count is known to be within ``limit``."""
     n = df.count()
     if n > limit:
-        raise ValueError(f"{what} dictionary has {n} entries, above {limit}; apply it with a join instead")
+        raise DictionaryTooLarge(f"{what} dictionary has {n} entries, above {limit}")
     return df.collect()

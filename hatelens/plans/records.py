@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatelens.functions.labels import parse_label
@@ -226,15 +226,20 @@ SELECT topic, "partition", "offset", broker_time, reason, raw FROM c WHERE reaso
 def dedupe_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies per record identity and the first offset carrying a byte-identical value.
 
-    One hash partitioning on (topic, partition, value) serves both the count of
-    landed copies and the search for the earliest identical value, so the job
-    shuffles the records once.
+    Both steps are aggregations with map-side partial results: landed copies
+    per identity, and the smallest offset per (topic, partition, value), which
+    is joined back on a value hash plus the value. A value repeated very often
+    (a hot retry or a flood of nulls) therefore never lands whole in one task;
+    a null value only matches null (null-safe join).
     """
-    rows = tables.topic_records(spark, data_dir).repartition("topic", "partition", "value")
-    per_record = rows.groupBy("topic", "partition", "offset", "value").agg(F.count(F.lit(1)).alias("copies"))
-    same_value = Window.partitionBy("topic", "partition", "value")
-    return per_record.select("topic", "partition", "offset", "copies",
-                             F.min("offset").over(same_value).alias("first_offset"))
+    rows = tables.topic_records(spark, data_dir).withColumn("h", F.xxhash64("value"))
+    per_record = rows.groupBy("topic", "partition", "offset", "h", "value").agg(F.count(F.lit(1)).alias("copies"))
+    first = (per_record.groupBy("topic", "partition", "h", "value").agg(F.min("offset").alias("first_offset"))
+             .select(F.col("topic").alias("t"), F.col("partition").alias("p"), F.col("h").alias("vh"),
+                     F.col("value").alias("v"), "first_offset"))
+    cond = ((per_record["topic"] == first["t"]) & (per_record["partition"] == first["p"])
+            & (per_record["h"] == first["vh"]) & per_record["value"].eqNullSafe(first["v"]))
+    return per_record.join(first, cond).select("topic", "partition", "offset", "copies", "first_offset")
 
 
 DEDUPE_TOPIC_RECORDS_SQL = """

@@ -17,18 +17,23 @@ from hatelens.sources.sinks import output_path, write_parquet
 SENTENCE_BREAK = r"(?U)(?<=[.!?…])\s+|[\r\n]+"
 
 
+# Largest dictionary applied as literals; larger ones are applied with joins.
+LITERAL_LIMIT = X.MAX_LITERAL_ENTRIES
+
+
 def _dicts(spark: SparkSession, data_dir: str, lexicon=True, slang=True, stop=True):
     return load_dictionaries(
         tables.word_lexicon(spark, data_dir) if lexicon else None,
         tables.slang_terms(spark, data_dir) if slang else None,
-        tables.stop_words(spark, data_dir) if stop else None)
+        tables.stop_words(spark, data_dir) if stop else None,
+        max_entries=int(spark.conf.get("hatelens.dictionary.maxLiteralEntries", str(LITERAL_LIMIT))))
 
 
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each comment with lexicon words of 2-3 syllables joined by '_'."""
     d = _dicts(spark, data_dir, slang=False, stop=False)
     toks = tables.corpus(spark, data_dir).select("id", X.tokenize(F.col("content")).alias("raw"))
-    return X.segment(toks, "raw", "tokens", d.lexicon).select("id", "tokens")
+    return d.with_segmented(toks, "raw", "tokens").select("id", "tokens")
 
 
 def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     # marker between sentences it stops segmentation from joining across them.
     marked = F.flatten(F.transform(sentences, lambda s: F.array_append(X.tokenize(s), F.lit("\n"))))
     toks = tables.corpus(spark, data_dir).select("id", marked.alias("raw"))
-    seg = X.segment(toks, "raw", "seg", d.lexicon)
+    seg = d.with_segmented(toks, "raw", "seg")
     return seg.select("id", F.array_join(F.filter("seg", lambda t: t != "\n"), " ").alias("text"))
 
 
@@ -52,7 +57,7 @@ def expand_slang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens with slang replaced once by the words of its expansion."""
     d = _dicts(spark, data_dir, lexicon=False, stop=False)
     toks = tables.corpus(spark, data_dir).select("id", X.tokenize(F.col("content")).alias("raw"))
-    return toks.select("id", X.expand("raw", d.slang).alias("tokens"))
+    return d.with_slang(toks, "raw", "tokens").select("id", "tokens")
 
 
 EXPAND_SLANG_SQL = r"""
@@ -72,7 +77,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content split on white space with exact stop-word matches dropped, joined by spaces."""
     d = _dicts(spark, data_dir, lexicon=False, slang=False)
     words = tables.corpus(spark, data_dir).select("id", X.whitespace_split(F.col("content")).alias("w"))
-    return words.select("id", F.array_join(X.drop_stop_words("w", d.stop_words), " ").alias("text"))
+    kept = d.with_stops_removed(words, "w", "kept")
+    return kept.select("id", F.array_join("kept", " ").alias("text"))
 
 
 REMOVE_STOP_WORDS_SQL = r"""
@@ -97,9 +103,9 @@ def slang_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: raw tokens and how many of them are slang keys."""
     d = _dicts(spark, data_dir, lexicon=False, stop=False)
     toks = tables.corpus(spark, data_dir).select("split", X.tokenize(F.col("content")).alias("t"))
-    return toks.groupBy("split").agg(
-        F.sum(F.size("t")).cast("long").alias("tokens"),
-        F.sum(X.count_in("t", d.slang)).cast("long").alias("slang_hits"))
+    counted = d.with_hit_count(toks, "t", "hits", "slang")
+    return counted.groupBy("split").agg(
+        F.sum(F.size("t")).cast("long").alias("tokens"), F.sum("hits").cast("long").alias("slang_hits"))
 
 
 SLANG_HIT_COUNT_SQL = r"""
@@ -115,9 +121,9 @@ def stop_word_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: tokens after segmentation and slang expansion, and how many are stop words."""
     d = _dicts(spark, data_dir)
     toks = d.with_expanded_tokens(tables.corpus(spark, data_dir), "content", "t")
-    return toks.groupBy("split").agg(
-        F.sum(F.size("t")).cast("long").alias("tokens"),
-        F.sum(X.count_in("t", d.stop_words)).cast("long").alias("dropped"))
+    counted = d.with_hit_count(toks, "t", "hits", "stop")
+    return counted.groupBy("split").agg(
+        F.sum(F.size("t")).cast("long").alias("tokens"), F.sum("hits").cast("long").alias("dropped"))
 
 
 def top_tokens_by_level(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -136,3 +136,17 @@ def test_segment_sentences_never_joins_across_sentences(spark, tmp_path):
         tmp_path / "word_lexicon.parquet")
     got = {r.id: r.text for r in TX.segment_sentences(spark, str(tmp_path)).collect()}
     assert got == {1: "xin_chao . ban hom_nay", 2: "hom nay xin_chao !"}
+
+
+@pytest.mark.parametrize("job", ["segment_words", "segment_sentences", "expand_slang", "remove_stop_words",
+                                 "clean_corpus_text", "slang_hit_count", "stop_word_hit_count", "top_tokens_by_level"])
+def test_join_path_equals_literal_path(spark, odd_dir, job):
+    """Dictionaries over the literal bound are applied with joins, with the same results."""
+    fn = getattr(TX, job)
+    literal = sorted(map(tuple, fn(spark, odd_dir).collect()), key=repr)
+    spark.conf.set("hatelens.dictionary.maxLiteralEntries", "10")
+    try:
+        joined = sorted(map(tuple, fn(spark, odd_dir).collect()), key=repr)
+    finally:
+        spark.conf.unset("hatelens.dictionary.maxLiteralEntries")
+    assert joined == literal
