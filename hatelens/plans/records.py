@@ -160,6 +160,33 @@ SELECT channel, rank::INT AS rank, username, hate_records FROM rk WHERE rank <=
 """
 
 
+def author_repeat_offenders(spark: SparkSession, data_dir: str, min_channels: int = 3) -> DataFrame:
+    """Authors with records carrying a known hate label in at least ``min_channels`` channels.
+
+    Per author: the number of such channels, the channels in code-point order,
+    the number of such records, and their first and last event time. The
+    per-author channel set is bounded by the number of channels and is built
+    with partial aggregation.
+    """
+    hate = _records(spark, data_dir).filter(F.col("username").isNotNull() & _has_known_level("hate"))
+    per_author = hate.groupBy("username").agg(
+        F.array_sort(F.collect_set("channel")).alias("channel_list"),
+        F.count(F.lit(1)).alias("hate_records"),
+        F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+    return (per_author.withColumn("channels", F.size("channel_list").cast("long"))
+            .filter(F.col("channels") >= min_channels)
+            .select("username", "channels", "channel_list", "hate_records", "first_event_time", "last_event_time"))
+
+
+AUTHOR_REPEAT_OFFENDERS_SQL = RECORDS_CTE + """,
+h AS (SELECT DISTINCT topic, "partition", "offset" FROM kl WHERE known AND plevel = 'hate'),
+x AS (SELECT rt.* FROM rt JOIN h USING (topic, "partition", "offset") WHERE rt.username IS NOT NULL)
+SELECT username, count(DISTINCT channel) AS channels, list_sort(list(DISTINCT channel)) AS channel_list,
+       count(*) AS hate_records, min(make_timestamp(us)) AS first_event_time, max(make_timestamp(us)) AS last_event_time
+FROM x GROUP BY username HAVING count(DISTINCT channel) >= 3
+"""
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per channel: exact record count and a HyperLogLog++ estimate of distinct authors.
 

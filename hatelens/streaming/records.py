@@ -31,13 +31,18 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     ``max_files_per_trigger`` defaults to the session setting
     ``hatelens.stream.maxFilesPerTrigger`` when that is set.
     """
+    return (raw_topic_stream(spark, data_dir, max_files_per_trigger)
+            .withWatermark("broker_time", DEDUPE_DELAY)
+            .dropDuplicates(["topic", "partition", "offset", "broker_time"]))
+
+
+def raw_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed topic records as a stream, copies included."""
     if max_files_per_trigger is None:
         configured = spark.conf.get("hatelens.stream.maxFilesPerTrigger", None)
         max_files_per_trigger = int(configured) if configured else None
-    raw = core.stream_parquet(spark, tables.table_path(data_dir, "topic_records"), tables.TOPIC_RECORDS_SCHEMA,
-                              max_files_per_trigger)
-    return (raw.withWatermark("broker_time", DEDUPE_DELAY)
-            .dropDuplicates(["topic", "partition", "offset", "broker_time"]))
+    return core.stream_parquet(spark, tables.table_path(data_dir, "topic_records"), tables.TOPIC_RECORDS_SCHEMA,
+                               max_files_per_trigger)
 
 
 def _base(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -134,6 +139,30 @@ def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _changelog_result(spark, agg, ["channel", "minute"], base)
 
 
+def windowed_channel_hate_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               window: str = "5 minutes", lateness: str = "4 hours") -> DataFrame:
+    """Per channel and event-time window: records, records with a known hate label, and their share.
+
+    An event-time watermark of ``lateness`` bounds the state: a window's state
+    is dropped once the watermark passes its end, and a record arriving later
+    than that is not counted (the data's records arrive at most four hours late).
+    Results are updated after every micro-batch.
+    """
+    base = _base(spark, "windowed_channel_hate_rate", out_dir)
+    # One watermark serves both the dedupe and the windows: copies share their event time.
+    recs = (R.decode_records(raw_topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
+            .withWatermark("event_time", lateness)
+            .dropDuplicates(["topic", "partition", "offset", "event_time"]))
+    levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
+    agg = (recs.select("channel", "event_time", F.array_contains(levels, "hate").alias("h"))
+           .groupBy("channel", F.window("event_time", window).alias("w"))
+           .agg(F.count(F.lit(1)).alias("records"), F.count_if("h").alias("hate_records"))
+           .select("channel", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                   "records", "hate_records"))
+    result = _changelog_result(spark, agg, ["channel", "window_start"], base)
+    return result.withColumn("hate_share", F.col("hate_records") / F.col("records"))
+
+
 RELAY_SCHEMA_COLUMNS = ["topic", "partition", "offset", "event_time", "local_time", "user_id", "username",
                         "message", "labels", "predict_seconds"]
 
@@ -282,3 +311,12 @@ ROUTE_RECORDS_BY_CHANNEL_SQL = RECORDS_CTE + """
 SELECT channel, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
        min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time FROM rt GROUP BY channel
 """
+
+WINDOWED_CHANNEL_HATE_RATE_SQL = RECORDS_CTE + """,
+f AS (SELECT topic, "partition", "offset", bool_or(known AND plevel = 'hate') AS ht FROM kl GROUP BY ALL),
+w AS (SELECT rt.channel, time_bucket(INTERVAL 5 MINUTE, make_timestamp(rt.us)) AS window_start,
+             coalesce(f.ht, false) AS ht FROM rt LEFT JOIN f USING (topic, "partition", "offset") WHERE rt.us IS NOT NULL)
+SELECT channel, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS records,
+       count(*) FILTER (WHERE ht) AS hate_records, count(*) FILTER (WHERE ht) / count(*) AS hate_share
+FROM w GROUP BY ALL
+"""
