@@ -45,8 +45,14 @@ def typed(v: Column, path: str, spark_type: str, accept: Column) -> Column:
 
 
 def distinct_records(topic_records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); rows equal in those are copies."""
-    return topic_records.dropDuplicates(RECORD_KEYS)
+    """One row per (topic, partition, offset).
+
+    Rows equal in those keys are whole-row copies, so a plain ``distinct``
+    gives the same rows; unlike ``dropDuplicates`` on the keys (which keeps the
+    first binary value per key and plans a sort-based aggregate), it is a hash
+    aggregate with map-side partial dedupe.
+    """
+    return topic_records.distinct()
 
 
 def with_parsed_value(records: DataFrame) -> DataFrame:
