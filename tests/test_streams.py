@@ -60,3 +60,32 @@ def test_chat_ingest_micro_batches_and_restart(spark, split_tables, batches_of_o
     out = str(tmp_path / "chat")
     assert_same(chat_streams.ingest_chat_items(spark, landed, out_dir=out), src, chat_streams.INGEST_CHAT_ITEMS_SQL)
     assert_same(chat_streams.ingest_chat_items(spark, landed, out_dir=out), src, chat_streams.INGEST_CHAT_ITEMS_SQL)
+
+
+def test_live_scoring_restart_adds_nothing(spark, split_tables, batches_of_one_file, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hatelens.models import level_heads as H
+    from hatelens.plans import models as MP
+
+    src, landed = split_tables
+    valid = MP._valid(spark, src)
+    model = H.fit_level_heads(valid.filter(F.col("split") == "train"), MP._dicts(spark, src), max_iter=5)
+    out = str(tmp_path / "scored")
+    first = chat_streams.score_chat_stream(spark, landed, model=model, out_dir=out).collect()
+    again = chat_streams.score_chat_stream(spark, landed, model=model, out_dir=out).collect()
+    keys = [(r.platform, r.item_id) for r in again]
+    assert len(keys) == len(set(keys)) == len(first)
+    assert all(r.predict_seconds >= 0 for r in again)
+    assert all((r.labels is None) == (r.message is None) for r in again)
+    totals_dir = str(tmp_path / "totals")
+    t1 = {tuple(r[:3]): r.total for r in chat_streams.live_label_totals_from_chat(spark, landed, model=model, out_dir=totals_dir).collect()}
+    t2 = {tuple(r[:3]): r.total for r in chat_streams.live_label_totals_from_chat(spark, landed, model=model, out_dir=totals_dir).collect()}
+    assert t1 == t2
+    from collections import Counter
+    counted = Counter()
+    for r in again:
+        for label in r.labels or []:
+            target, level = label.split("#")
+            counted[(r.channel, target, level)] += 1
+    assert dict(counted) == t1
