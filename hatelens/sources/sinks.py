@@ -16,11 +16,12 @@ def output_path(spark: SparkSession, job: str, table: str, out_dir: str | None =
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
-    The read uses the written schema, so partition columns keep their types
-    instead of being inferred from folder names.
+    ``path`` must not exist yet: nothing is ever overwritten. The read uses the
+    written schema, so partition columns keep their types instead of being
+    inferred from folder names.
     """
     schema = df.schema
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -3,15 +3,21 @@
 Sinks:
   * ``run_append``: Parquet file sink; its commit log makes it exactly-once.
   * ``run_changelog``: for stateful aggregations in update mode. Each
-    micro-batch's updated rows are written to a folder named by the batch id
-    and overwritten if the batch is replayed after a failure, so the log is
-    idempotent; the current result is the latest row per key.
+    micro-batch's updated rows are written under ``batch_id=<n>``; the current
+    result is the latest row per key.
   * ``run_batches``: general ``foreachBatch`` with the same per-batch folders,
     for jobs that write several outputs from one batch.
+
+A micro-batch replayed after a failure writes a new ``attempt=<time>-<id>``
+folder beside the old one instead of deleting anything; readers take the
+newest committed attempt (one with a ``_SUCCESS`` marker) of each batch, so
+the log stays idempotent.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -28,12 +35,6 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of landed Parquet files with a declared schema.
@@ -82,20 +83,44 @@ def run_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch under ``path/batch_id=<id>``, replacing a replayed batch."""
-    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
-    writer = batch.write.mode("overwrite")
+    """Write one micro-batch attempt under ``path/batch_id=<id>/attempt=<time>-<id>``."""
+    attempt = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}"
+    writer = batch.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
 
 
+def _committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The newest committed attempt folder of every batch under ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    chosen = []
+    for batch in fs.listStatus(root):
+        if not batch.isDirectory() or not batch.getPath().getName().startswith(f"{BATCH_COL}="):
+            continue
+        attempts = sorted((a.getPath() for a in fs.listStatus(batch.getPath())
+                           if a.isDirectory() and a.getPath().getName().startswith(f"{ATTEMPT_COL}=")),
+                          key=lambda p: p.getName(), reverse=True)
+        for a in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")):
+                chosen.append(a.toString())
+                break
+    return chosen
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``path`` with a ``batch_id`` column (empty when none yet)."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    """Every batch's newest committed attempt under ``path``, with ``batch_id`` (empty when none yet)."""
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
+                                         T.StructField(ATTEMPT_COL, T.StringType())])
+    paths = _committed_attempts(spark, path)
+    if not paths:
+        return spark.createDataFrame([], full).drop(ATTEMPT_COL)
+    return spark.read.schema(full).option("basePath", path).parquet(*paths).drop(ATTEMPT_COL)
 
 
 def run_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> None:
