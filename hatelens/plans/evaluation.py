@@ -262,3 +262,35 @@ SELECT epoch, split, sum(ls) / sum(n) AS loss, sum(hits) / sum(n) AS bit_accurac
        CASE WHEN avg(prec) + avg(rec) = 0 THEN 0.0 ELSE 2 * avg(prec) * avg(rec) / (avg(prec) + avg(rec)) END AS f1
 FROM t GROUP BY ALL
 """
+
+
+CALIBRATION_BINS = 10
+
+
+def model_score_calibration(spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability table of the five-head run's scores per checkpoint, target and level.
+
+    Each of a row's twenty scores falls in one of ``bins`` equal-width bins
+    (a score of exactly 1 goes in the last). Per bin: scores in it, their mean,
+    and the observed rate of the gold level being that level. A well
+    calibrated model has mean score close to the observed rate.
+    """
+    df = _five_head(spark, data_dir)
+    cells = F.transform(F.sequence(F.lit(0), F.lit(E.FIVE_HEAD_SIZE - 1)), lambda i: F.struct(
+        F.element_at(F.array(*[F.lit(t) for t in TARGETS]), F.floor(i / 4).cast("int") + 1).alias("target"),
+        (i % 4).cast("int").alias("level"),
+        F.get(F.col("scores"), i).alias("score"),
+        (F.get(F.col("gold"), F.floor(i / 4).cast("int")) == (i % 4)).cast("int").alias("hit")))
+    points = df.select("run_id", "epoch", F.inline(cells)).withColumn(
+        "bin", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int"))
+    return points.groupBy("run_id", "epoch", "target", "level", "bin").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"), F.avg("hit").alias("observed_rate"))
+
+
+MODEL_SCORE_CALIBRATION_SQL = FIVE_HEAD_CTE + """,
+x AS (SELECT run_id, epoch, unnest(range(20)) AS i, unnest(scores) AS score, g FROM pred)
+SELECT run_id, epoch, ['individual', 'groups', 'religion', 'race', 'politics'][i // 4 + 1] AS target,
+       (i % 4)::INT AS level, least(floor(score * 10), 9)::INT AS bin, count(*) AS rows,
+       avg(score) AS mean_score, avg((g[i // 4 + 1] = i % 4)::INT) AS observed_rate
+FROM x GROUP BY ALL
+"""

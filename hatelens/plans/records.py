@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hatelens.functions.labels import parse_label
@@ -187,6 +187,60 @@ FROM x GROUP BY username HAVING count(DISTINCT channel) >= 3
 """
 
 
+def scoring_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: known labels of the scored records and their drift from the test split.
+
+    ``drift`` is the total variation distance between the day's distribution
+    of known labels over the fifteen (target, level) pairs and the same
+    distribution of gold labels on the valid test rows of the corpus.
+    """
+    from hatelens.functions.labels import level_vector, render_labels, valid_levels
+    recs = _records(spark, data_dir).filter(F.col("event_us").isNotNull())
+    day_labels = (recs.select(R.utc_date(F.col("event_us")).alias("event_date"),
+                              F.explode_outer(R.record_labels(F.col("predict"))).alias("l"))
+                  .filter(F.col("l").isNotNull())
+                  .groupBy("event_date", F.col("l.target").alias("target"), F.col("l.level").alias("level"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    gold = (tables.corpus(spark, data_dir).filter((F.col("split") == "test") & valid_levels())
+            .select(F.explode_outer(render_labels(level_vector())).alias("label")).filter(F.col("label").isNotNull())
+            .select(parse_label(F.col("label")).alias("p"))
+            .groupBy(F.col("p.target").alias("target"), F.col("p.level").alias("level"))
+            .agg(F.count(F.lit(1)).alias("g")))
+    gold_share = gold.withColumn("q", F.col("g") / F.sum("g").over(Window.partitionBy()))
+    day_share = day_labels.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("event_date")))
+    days = day_labels.groupBy("event_date").agg(F.sum("n").alias("labels"))
+    pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.lit(lv).alias("level"))
+                      for t in ("individual", "groups", "religion", "race", "politics")
+                      for lv in ("clean", "offensive", "hate")])
+    grid = days.select("event_date", "labels", F.inline(pairs))
+    joined = (grid.join(day_share.select("event_date", "target", "level", "p"), ["event_date", "target", "level"], "left")
+              .join(F.broadcast(gold_share.select("target", "level", "q")), ["target", "level"], "left"))
+    return joined.groupBy("event_date", "labels").agg(
+        (F.sum(F.abs(F.coalesce("p", F.lit(0.0)) - F.coalesce("q", F.lit(0.0)))) / 2).alias("drift")
+    ).select("event_date", F.col("labels").cast("long"), "drift")
+
+
+SCORING_DRIFT_BY_DAY_SQL = RECORDS_CTE + """,
+dd AS (SELECT make_timestamp(rt.us)::DATE AS event_date, kl.ptarget AS target, kl.plevel AS level, count(*) AS n
+      FROM kl JOIN rt USING (topic, "partition", "offset") WHERE kl.known AND rt.us IS NOT NULL GROUP BY ALL),
+gv AS (SELECT * FROM annotated_comments WHERE split = 'test' AND individual BETWEEN 0 AND 3 AND groups BETWEEN 0 AND 3
+       AND religion BETWEEN 0 AND 3 AND race BETWEEN 0 AND 3 AND politics BETWEEN 0 AND 3),
+gl AS (SELECT unnest(['individual', 'groups', 'religion', 'race', 'politics']) AS target,
+              unnest([individual, groups, religion, race, politics]) AS lv FROM gv),
+g AS (SELECT target, ['clean', 'offensive', 'hate'][lv] AS level, count(*) AS n FROM gl WHERE lv > 0 GROUP BY ALL),
+gq AS (SELECT target, level, n / sum(n) OVER () AS q FROM g),
+dp AS (SELECT event_date, target, level, n / sum(n) OVER (PARTITION BY event_date) AS p FROM dd),
+days AS (SELECT event_date, sum(n) AS labels FROM dd GROUP BY event_date),
+grid AS (SELECT days.event_date, days.labels, t.target, l.level FROM days
+         CROSS JOIN (VALUES ('individual'), ('groups'), ('religion'), ('race'), ('politics')) t(target)
+         CROSS JOIN (VALUES ('clean'), ('offensive'), ('hate')) l(level))
+SELECT grid.event_date, grid.labels::BIGINT AS labels,
+       sum(abs(coalesce(dp.p, 0) - coalesce(gq.q, 0))) / 2 AS drift
+FROM grid LEFT JOIN dp USING (event_date, target, level) LEFT JOIN gq USING (target, level)
+GROUP BY ALL
+"""
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per channel: exact record count and a HyperLogLog++ estimate of distinct authors.
 
