@@ -5,11 +5,15 @@ Each micro-batch is handled as a static DataFrame:
 1. keep YouTube items of every type and TikTok comments;
 2. keep each item's earliest copy in the batch (earliest ``received_at``, then
    smallest message, nulls last);
-3. drop items already published by an earlier batch. Copies arrive seconds
-   apart, so only earlier output within ``horizon_days`` of the batch's
-   receive dates is consulted (partition pruning on ``received_date``);
-4. write the batch's output under ``batch_id=<n>``; a replayed batch
-   overwrites its own folder, so a restart adds no duplicates.
+3. drop items whose published copy (from an earlier batch) is at least as
+   early; a copy that is earlier than the published one is published as a
+   correction. Copies arrive seconds apart, so only earlier output within
+   ``HORIZON_DAYS`` of the batch's receive dates is consulted (partition
+   pruning on ``received_date``);
+4. write the batch's output under ``batch_id=<n>`` (a replay writes a new
+   attempt that readers use instead), so a restart adds no duplicates.
+
+The current records are the earliest published copy of each item.
 """
 
 from __future__ import annotations
@@ -58,16 +62,31 @@ def earliest_copies(records: DataFrame) -> DataFrame:
     return records.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
+def _copy_order(received_at: F.Column, message: F.Column) -> F.Column:
+    """A sortable key: earlier receive time first, then smaller message, null messages last."""
+    return F.struct(received_at.alias("r"), message.isNull().alias("n"), message.alias("m"))
+
+
 def unpublished(spark: SparkSession, rows: DataFrame, out: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows whose item was not written by an earlier batch within the horizon."""
+    """Rows whose item has no published copy within the horizon that is at least as early.
+
+    Adds ``first_copy``: true when no copy of the item was published before.
+    """
     rows = rows.withColumn("received_date", F.to_date("received_at"))
     prior = core.read_batches(spark, out, schema)
     horizon = rows.agg(F.date_sub(F.min("received_date"), HORIZON_DAYS)).first()[0]
     if horizon is None:
-        return rows
+        return rows.withColumn("first_copy", F.lit(True))
     seen = (prior.filter((F.col(core.BATCH_COL) < batch_id) & (F.col("received_date") >= F.lit(horizon)))
-            .select(*KEYS))
-    return rows.join(seen, KEYS, "left_anti")
+            .groupBy(*KEYS).agg(F.min(_copy_order(F.col("received_at"), F.col("message"))).alias("_published")))
+    joined = rows.join(seen, KEYS, "left")
+    keep = F.col("_published").isNull() | (_copy_order(F.col("received_at"), F.col("message")) < F.col("_published"))
+    return joined.filter(keep).withColumn("first_copy", F.col("_published").isNull()).drop("_published")
+
+
+def current_records(published: DataFrame) -> DataFrame:
+    """The earliest published copy of each item."""
+    return earliest_copies(published)
 
 
 def _stored_schema(extra: list[T.StructField]) -> T.StructType:
@@ -103,7 +122,7 @@ def ingest_chat_items(spark: SparkSession, data_dir: str, out_dir: str | None =
         core.write_batch(rows.select(*[f.name for f in RECORDS_SCHEMA.fields]), out, batch_id, ["received_date"])
 
     core.run_batches(chat_stream(spark, data_dir), f"{base}/checkpoint", handle)
-    return core.read_batches(spark, out, RECORDS_SCHEMA).select(*RECORD_COLUMNS)
+    return current_records(core.read_batches(spark, out, RECORDS_SCHEMA)).select(*RECORD_COLUMNS)
 
 
 def score_records(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -120,11 +139,18 @@ def score_records(model: PipelineModel, rows: DataFrame) -> DataFrame:
     seconds = (time.perf_counter() - start) / max(n, 1)
     rows.unpersist()
     return scored.select(
-        *[f.name for f in RECORDS_SCHEMA.fields], "levels",
+        *[f.name for f in RECORDS_SCHEMA.fields], "first_copy", "levels",
         F.when(F.col("message").isNotNull(), L.render_labels(F.col("levels"))).alias("labels"),
         F.lit(seconds).alias("predict_seconds"))
 
 
+def _labels_of_published(published: DataFrame) -> DataFrame:
+    """``channel, target, level`` of published records' rendered labels."""
+    return (published.select("channel", F.explode_outer("labels").alias("label")).filter(F.col("label").isNotNull())
+            .select("channel", F.split_part("label", F.lit("#"), F.lit(1)).alias("target"),
+                    F.split_part("label", F.lit("#"), F.lit(2)).alias("level")))
+
+
 def label_rows(scored: DataFrame) -> DataFrame:
     """``channel, target, level`` for each target scored 1-3 on a non-null message."""
     names = F.array(*[F.lit(t) for t in TARGETS])
@@ -150,9 +176,17 @@ def _run_scoring(spark: SparkSession, data_dir: str, base: str, model: PipelineM
             last = previous.agg(F.max(core.BATCH_COL)).first()[0]
             carried = (previous.filter(F.col(core.BATCH_COL) == last).drop(core.BATCH_COL) if last is not None
                        else spark.createDataFrame([], TOTALS_SCHEMA))
-            fresh = label_rows(scored).groupBy("channel", "target", "level").agg(F.count(F.lit(1)).alias("total"))
+            added = label_rows(scored).withColumn("n", F.lit(1))
+            # A correction replaces a copy counted before: take that copy's labels back out.
+            corrected = scored.filter(~F.col("first_copy")).select(*KEYS)
+            replaced = current_records(
+                core.read_batches(spark, out, SCORED_SCHEMA).filter(F.col(core.BATCH_COL) < batch_id)
+                .join(corrected, KEYS, "left_semi"))
+            removed = _labels_of_published(replaced).withColumn("n", F.lit(-1))
+            fresh = (added.unionByName(removed).groupBy("channel", "target", "level")
+                     .agg(F.sum("n").alias("total")))
             running = (carried.unionByName(fresh).groupBy("channel", "target", "level")
-                       .agg(F.sum("total").cast("long").alias("total")))
+                       .agg(F.sum("total").cast("long").alias("total")).filter(F.col("total") > 0))
             core.write_batch(running, totals, batch_id)
         scored.unpersist()
 
@@ -167,7 +201,7 @@ def score_chat_stream(spark: SparkSession, data_dir: str, model: PipelineModel |
         model = level_heads_model(spark, data_dir)
     base = _base(spark, "score_chat_stream", out_dir)
     _run_scoring(spark, data_dir, base, model, with_totals=False)
-    return core.read_batches(spark, f"{base}/scored", SCORED_SCHEMA).select(
+    return current_records(core.read_batches(spark, f"{base}/scored", SCORED_SCHEMA)).select(
         *RECORD_COLUMNS, "labels", "predict_seconds")
 
 

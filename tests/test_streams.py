@@ -89,3 +89,45 @@ def test_live_scoring_restart_adds_nothing(spark, split_tables, batches_of_one_f
             target, level = label.split("#")
             counted[(r.channel, target, level)] += 1
     assert dict(counted) == t1
+
+
+def test_earlier_copy_in_later_batch_wins(spark, batches_of_one_file, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import functions as F
+
+    from hatelens.models import level_heads as H
+    from hatelens.plans import models as MP
+
+    src = os.path.join(data_root(), "sf0.001")
+    items = pq.read_table(os.path.join(src, "chat_items.parquet"))
+    comments = items.filter(pc.and_(pc.equal(items["platform"], "tiktok"), pc.equal(items["event_type"], "comment")))
+    comments = comments.slice(0, 20)
+    earlier = comments.set_column(comments.schema.get_field_index("received_at"), "received_at",
+                                  pc.subtract(comments["received_at"], pa.scalar(dt.timedelta(seconds=1))))
+    landed = tmp_path / "landed"
+    folder = landed / "chat_items.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(comments, folder / "part-0.parquet")
+    pq.write_table(earlier, folder / "part-1.parquet")
+    expected = {(r["platform"], r["item_id"]): r["received_at"].replace(tzinfo=None)
+                for r in earlier.to_pylist()}
+
+    got = chat_streams.ingest_chat_items(spark, str(landed), out_dir=str(tmp_path / "ingest")).collect()
+    assert {(r.platform, r.item_id): r.event_time for r in got} == expected
+
+    valid = MP._valid(spark, src)
+    model = H.fit_level_heads(valid.filter(F.col("split") == "train"), MP._dicts(spark, src), max_iter=5)
+    scored = chat_streams.score_chat_stream(spark, str(landed), model=model, out_dir=str(tmp_path / "s")).collect()
+    assert {(r.platform, r.item_id): r.event_time for r in scored} == expected
+    totals = chat_streams.live_label_totals_from_chat(spark, str(landed), model=model,
+                                                      out_dir=str(tmp_path / "t")).collect()
+    from collections import Counter
+    counted = Counter()
+    for r in scored:
+        for label in r.labels or []:
+            target, level = label.split("#")
+            counted[(r.channel, target, level)] += 1
+    assert {(r.channel, r.target, r.level): r.total for r in totals} == dict(counted)
