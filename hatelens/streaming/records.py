@@ -122,20 +122,32 @@ def channel_label_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     return _changelog_result(spark, agg, ["channel", "target", "level"], base)
 
 
-def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+# Late records count in their own minute as long as they are at most this late;
+# older minutes' state is then dropped. The data's records are at most a few hours late.
+MINUTE_LATENESS = "1 day"
+
+
+def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          lateness: str = MINUTE_LATENESS) -> DataFrame:
     """Per channel and event-time minute: records, records flagged offensive or hate, and hate records.
 
-    Late records count in their own minute: the aggregation keeps one small
-    state row per channel-minute instead of dropping data behind a watermark.
+    Minutes are 1-minute event-time windows under a watermark of ``lateness``:
+    a late record still counts in its own minute, and a minute's state is
+    dropped once the watermark passes it, so state stays bounded however long
+    the stream runs. The same watermark bounds the record dedupe (copies share
+    their event time).
     """
     base = _base(spark, "channel_minute_totals", out_dir)
-    recs = R.decode_records(topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
+    recs = (R.decode_records(raw_topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
+            .withWatermark("event_time", lateness)
+            .dropDuplicates(["topic", "partition", "offset", "event_time"]))
     levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
-    agg = (recs.select("channel", F.date_trunc("minute", "event_time").alias("minute"),
+    agg = (recs.select("channel", "event_time",
                        F.exists(levels, lambda lv: lv.isin("offensive", "hate")).alias("f"),
                        F.array_contains(levels, "hate").alias("h"))
-           .groupBy("channel", "minute")
-           .agg(F.count(F.lit(1)).alias("records"), F.count_if("f").alias("flagged"), F.count_if("h").alias("hate")))
+           .groupBy("channel", F.window("event_time", "1 minute").alias("w"))
+           .agg(F.count(F.lit(1)).alias("records"), F.count_if("f").alias("flagged"), F.count_if("h").alias("hate"))
+           .select("channel", F.col("w.start").alias("minute"), "records", "flagged", "hate"))
     return _changelog_result(spark, agg, ["channel", "minute"], base)
 
 
