@@ -241,6 +241,49 @@ GROUP BY ALL
 """
 
 
+
+HOUR_MICROS = 3_600_000_000
+
+
+def hourly_flag_rate_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform and UTC hour of event time: scored records and the share flagged.
+
+    A record is scored when its ``predict`` field is an array, and flagged
+    when one of its known labels has level offensive or hate. A channel's
+    platform is the platform its chat items come from (the smallest name if
+    items of one channel name both); channels with no chat items are
+    ``unknown``. Records are counted per (channel, hour) with partial
+    aggregation before the join, so a hot channel never reaches it as raw
+    rows, and the channel-to-platform table is itself an aggregate.
+    """
+    recs = _records(spark, data_dir).filter(F.col("predict").isNotNull() & F.col("event_us").isNotNull())
+    flagged = F.exists(R.record_labels(F.col("predict")), lambda x: x["level"].isin("offensive", "hate"))
+    per_channel = recs.groupBy(
+        "channel", (F.floor(F.col("event_us") / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS)).alias("hour_us")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(flagged, 1)).alias("f"))
+    platforms = (tables.chat_items(spark, data_dir).groupBy("channel")
+                 .agg(F.min("platform").alias("platform")))
+    joined = per_channel.join(platforms, "channel", "left").withColumn(
+        "platform", F.coalesce("platform", F.lit("unknown")))
+    out = joined.groupBy("platform", "hour_us").agg(F.sum("n").alias("scored_records"),
+                                                    F.sum("f").alias("flagged_records"))
+    return out.select("platform", F.timestamp_micros("hour_us").alias("hour_start"),
+                      F.col("scored_records").cast("long"), F.col("flagged_records").cast("long"),
+                      (F.col("flagged_records") / F.col("scored_records")).alias("flag_share"))
+
+
+HOURLY_FLAG_RATE_BY_PLATFORM_SQL = RECORDS_CTE + """,
+fl AS (SELECT DISTINCT topic, "partition", "offset" FROM kl WHERE known AND plevel IN ('offensive', 'hate')),
+s AS (SELECT rt.channel, (floor(rt.us / 3600000000) * 3600000000)::BIGINT AS hour_us,
+             fl.topic IS NOT NULL AS flagged
+      FROM rt LEFT JOIN fl USING (topic, "partition", "offset") WHERE rt.predict IS NOT NULL AND rt.us IS NOT NULL),
+p AS (SELECT channel, min(platform) AS platform FROM chat_items GROUP BY channel)
+SELECT coalesce(p.platform, 'unknown') AS platform, make_timestamp(hour_us) AS hour_start,
+       count(*)::BIGINT AS scored_records, count(*) FILTER (WHERE flagged)::BIGINT AS flagged_records,
+       count(*) FILTER (WHERE flagged) / count(*) AS flag_share
+FROM s LEFT JOIN p USING (channel) GROUP BY ALL
+"""
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per channel: exact record count and a HyperLogLog++ estimate of distinct authors.
 

@@ -63,3 +63,37 @@ def test_latency_percentiles_within_rank_error(spark, folder):
 def test_dedupe_marks_retries(spark, folder):
     rows = records.dedupe_topic_records(spark, folder).collect()
     assert all(r.first_offset <= r.offset and r.copies >= 1 for r in rows)
+
+
+def test_hourly_flag_rate_by_platform_on_built_rows(spark, tmp_path):
+    # Made-up records and chat items for this test only.
+    hour = 1_772_413_200_000  # an exact UTC hour in epoch milliseconds
+    rows = [
+        ("vid00000001", 0, 1, {"timestamp": hour + 5, "predict": ["individual#hate"]}),
+        ("vid00000001", 0, 1, {"timestamp": hour + 5, "predict": ["individual#hate"]}),  # re-landed copy
+        ("vid00000001", 0, 2, {"timestamp": hour + 9, "predict": ["race#clean", "sports#hate"]}),
+        ("vid00000001", 0, 3, {"timestamp": hour + 3_600_000, "predict": []}),
+        ("vid00000001", 0, 4, {"timestamp": hour + 7, "message": "not scored"}),
+        ("vid00000001", 0, 5, {"predict": ["groups#offensive"]}),  # no event time
+        ("both_names", 0, 1, {"timestamp": (hour + 1) / 1000, "predict": ["politics: offensive"]}),
+        ("no_items", 0, 1, {"timestamp": hour, "predict": ["religion#hate"]}),
+        ("no_items", 0, 2, None),
+    ]
+    recs = spark.createDataFrame(
+        [(t, p, o, None, None if v is None else json.dumps(v).encode()) for t, p, o, v in rows],
+        "topic string, partition int, offset bigint, broker_time timestamp, value binary")
+    items = spark.createDataFrame([("youtube", "vid00000001"), ("tiktok", "both_names"), ("youtube", "both_names"),
+                                   ("tiktok", "idle_room")], "platform string, channel string")
+    recs.write.parquet(str(tmp_path / "topic_records.parquet"))
+    items.write.parquet(str(tmp_path / "chat_items.parquet"))
+    got = {(r.platform, r.hour_start.replace(tzinfo=None) if r.hour_start else None):
+           (r.scored_records, r.flagged_records, r.flag_share)
+           for r in records.hourly_flag_rate_by_platform(spark, str(tmp_path)).collect()}
+    start = spark.sql(f"SELECT timestamp_millis({hour}) AS t").first().t
+    later = spark.sql(f"SELECT timestamp_millis({hour + 3_600_000}) AS t").first().t
+    assert got == {
+        ("youtube", start): (2, 1, 0.5),
+        ("youtube", later): (1, 0, 0.0),
+        ("tiktok", start): (1, 1, 1.0),
+        ("unknown", start): (1, 1, 1.0),
+    }
