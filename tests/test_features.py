@@ -65,6 +65,21 @@ def test_pooled_vectors(spark, setup):
     assert all(np.allclose(got[k], exp[k], atol=1e-5) for k in exp)
 
 
+
+def test_token_vectors(spark, setup):
+    path, c, vocab, vec, dim = setup
+    zeros = np.zeros(dim, dtype=np.float32)
+    exp = {}
+    for i, t in zip(c.id, c.content):
+        known = [w for w in words(t) if w in vocab]
+        for p, w in enumerate(known):
+            exp[(int(i), p)] = (vocab[w], vec.get(w, zeros))
+    got = {(r.id, r.pos): (r.word_id, np.array(r.vector, dtype=np.float32))
+           for r in FP.lookup_token_vectors(spark, path).collect()}
+    assert set(got) == set(exp)
+    for k, (wid, v) in exp.items():
+        assert got[k][0] == wid and np.allclose(got[k][1], v), k
+
 def test_coverage(spark, setup):
     path, c, vocab, vec, _ = setup
     r = FP.word_vector_coverage(spark, path).first()
