@@ -284,6 +284,40 @@ SELECT coalesce(p.platform, 'unknown') AS platform, make_timestamp(hour_us) AS h
 FROM s LEFT JOIN p USING (channel) GROUP BY ALL
 """
 
+
+def channel_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per live channel for after-stream review.
+
+    Per channel: first and last event time, records, distinct named authors
+    (exact), scored records (``predict`` is an array), flagged records (a known
+    offensive or hate label) and the flagged share of scored records (null
+    when none is scored). Counts are taken per (channel, author) first, so a
+    hot channel's distinct authors are counted across tasks, not in one.
+    """
+    recs = _records(spark, data_dir)
+    flagged = F.exists(R.record_labels(F.col("predict")), lambda x: x["level"].isin("offensive", "hate"))
+    per_author = recs.groupBy("channel", "username").agg(
+        F.count(F.lit(1)).alias("n"), F.count("predict").alias("s"), F.count(F.when(flagged, 1)).alias("f"),
+        F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+    per_channel = per_author.groupBy("channel").agg(
+        F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"),
+        F.sum("n").cast("long").alias("records"), F.count("username").alias("authors"),
+        F.sum("s").cast("long").alias("scored_records"), F.sum("f").cast("long").alias("flagged_records"))
+    return per_channel.select(
+        "channel", "first_event_time", "last_event_time", "records", "authors", "scored_records", "flagged_records",
+        F.try_divide(F.col("flagged_records").cast("double"), F.col("scored_records")).alias("flag_share"))
+
+
+CHANNEL_SESSION_SUMMARY_SQL = RECORDS_CTE + """,
+fl AS (SELECT DISTINCT topic, "partition", "offset" FROM kl WHERE known AND plevel IN ('offensive', 'hate')),
+s AS (SELECT rt.*, fl.topic IS NOT NULL AS flagged FROM rt LEFT JOIN fl USING (topic, "partition", "offset"))
+SELECT channel, min(make_timestamp(us)) AS first_event_time, max(make_timestamp(us)) AS last_event_time,
+       count(*)::BIGINT AS records, count(DISTINCT username)::BIGINT AS authors,
+       count(predict)::BIGINT AS scored_records, count(*) FILTER (WHERE flagged)::BIGINT AS flagged_records,
+       CASE WHEN count(predict) > 0 THEN (count(*) FILTER (WHERE flagged)) / count(predict) END AS flag_share
+FROM s GROUP BY channel
+"""
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per channel: exact record count and a HyperLogLog++ estimate of distinct authors.
 
