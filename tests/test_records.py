@@ -97,3 +97,28 @@ def test_hourly_flag_rate_by_platform_on_built_rows(spark, tmp_path):
         ("tiktok", start): (1, 1, 1.0),
         ("unknown", start): (1, 1, 1.0),
     }
+
+
+def test_channel_session_summary_on_built_rows(spark, tmp_path):
+    # Made-up records for this test only.
+    t0 = 1_772_413_200_000
+    rows = [
+        ("room_a", 0, 1, {"timestamp": t0, "username": "ann", "predict": ["groups#offensive"]}),
+        ("room_a", 0, 1, {"timestamp": t0, "username": "ann", "predict": ["groups#offensive"]}),  # re-landed copy
+        ("room_a", 0, 2, {"timestamp": t0 + 60_000, "username": "ann", "predict": ["groups#clean"]}),
+        ("room_a", 0, 3, {"timestamp": t0 + 120_000, "username": "bob", "predict": ["religon#hate"]}),
+        ("room_a", 0, 4, {"username": None, "predict": ["race#hate"]}),
+        ("room_b", 0, 1, {"timestamp": t0, "message": "not scored"}),
+        ("room_b", 0, 2, "truncated {"),
+    ]
+    recs = spark.createDataFrame(
+        [(t, p, o, None, (v if isinstance(v, str) else json.dumps(v)).encode()) for t, p, o, v in rows],
+        "topic string, partition int, offset bigint, broker_time timestamp, value binary")
+    recs.write.parquet(str(tmp_path / "topic_records.parquet"))
+    got = {r.channel: r for r in records.channel_session_summary(spark, str(tmp_path)).collect()}
+    first = spark.sql(f"SELECT timestamp_millis({t0}) AS a, timestamp_millis({t0 + 120_000}) AS b").first()
+    a, b = got["room_a"], got["room_b"]
+    assert (a.records, a.authors, a.scored_records, a.flagged_records, a.flag_share) == (4, 2, 4, 2, 0.5)
+    assert (a.first_event_time, a.last_event_time) == (first.a, first.b)
+    assert (b.records, b.authors, b.scored_records, b.flagged_records, b.flag_share) == (1, 0, 0, 0, None)
+    assert set(got) == {"room_a", "room_b"}
