@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatelens.llm.common import held_out, read_corpus_table
+from hatelens.llm.common import held_out, read_corpus_table, slices
 
 FEATURES = 1 << 16
 
@@ -65,7 +65,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for text in batch.column("text"):
             counts = np.zeros(FEATURES, np.int64)

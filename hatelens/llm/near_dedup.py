@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatelens.llm.common import id_and_text, join_groups, read_corpus_table, stored, with_ids, without_ids
+from hatelens.llm.common import id_and_text, join_groups, read_corpus_table, slices, stored, with_ids, without_ids
 from hatelens.llm.components import linked_components
 
 BIN_BITS, BANDS, ROWS = 8, 42, 6
@@ -73,7 +73,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, keys, bands = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_hashes(text.as_py(), size)
@@ -88,7 +88,7 @@ def _sketches(size: int):
 
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_hashes(text.as_py(), size).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])

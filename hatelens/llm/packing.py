@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatelens.llm.common import id_and_text, read_corpus_table
+from hatelens.llm.common import id_and_text, read_corpus_table, slices
 from hatelens.llm.word_tokens import word_ids
 
 #: Rests that are packed together.
@@ -81,7 +81,7 @@ def _cut(tokenizer_json: str, capacity: int, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer_json)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = words.encode(text.as_py() or "") + end

@@ -7,8 +7,8 @@ import functools
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words in each of the two generations that a Python worker remembers (about 100 MB each).
-GENERATION = 500_000
+#: Words in each of the two generations that a Python worker remembers (about 50 MB each).
+GENERATION = 250_000
 
 BORDER = "<|endoftext|>"
 PUNCTUATION = ".,;:!?"
