@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hatelens.functions.labels import parse_label
 from hatelens.operators.ranking import top_k_per_group
+from hatelens.session import work_dir
 from hatelens.sources import records as R
 from hatelens.sources import tables
 
@@ -66,12 +67,15 @@ SELECT topic, "partition", "offset", round(ts, 6)::DECIMAL(20, 6) AS ts_raw, dat
 """
 
 
+def record_json() -> Column:
+    """A decoded record as the JSON object that output topics carry."""
+    return F.to_json(F.struct(F.col("event_us").alias("event_time"), "user_id", "username", "message",
+                              F.col("predict").alias("labels"), F.col("predict_time").alias("predict_seconds")))
+
+
 def encode_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as one JSON object for the output topic; null fields are omitted."""
-    recs = _records(spark, data_dir)
-    body = F.struct(F.col("event_us").alias("event_time"), "user_id", "username", "message",
-                    F.col("predict").alias("labels"), F.col("predict_time").alias("predict_seconds"))
-    return recs.select("topic", "partition", "offset", F.to_json(body).alias("json"))
+    return _records(spark, data_dir).select("topic", "partition", "offset", record_json().alias("json"))
 
 
 def normalize_record_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,17 +358,23 @@ SELECT channel, count(*) AS records, count(*) FILTER (WHERE (epoch_us(broker_tim
 def malformed_records(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with the reason; works on streams too."""
     parsed = R.with_parsed_value(records)
-    ts_type = R.json_type(F.col("v"), "$.timestamp")
     reason = (F.when(F.col("v").isNull(), F.lit("unparseable"))
               .when(~F.col("is_object"), F.lit("not_object"))
-              .when(ts_type.isNull() | ~R.is_number(ts_type), F.lit("bad_timestamp")))
+              .when(R.event_micros(F.col("v")).isNull(), F.lit("bad_timestamp")))
     return (parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "broker_time", "reason", "raw"))
 
 
-def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records that fail decoding: unparseable, not an object, or a bad timestamp."""
-    return malformed_records(R.distinct_records(tables.topic_records(spark, data_dir)))
+def quarantine_malformed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table: distinct records that fail decoding, with the reason.
+
+    Reasons are unparseable, not_object, and bad_timestamp for a timestamp that is absent, not a
+    number, or no time in the years 1 to 9999. The table lies in ``out_dir`` or a new work folder.
+    """
+    out = out_dir or work_dir(spark, "quarantine_malformed_records")
+    found = malformed_records(R.distinct_records(tables.topic_records(spark, data_dir)))
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 QUARANTINE_MALFORMED_RECORDS_SQL = r"""WITH d AS (

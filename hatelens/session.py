@@ -8,6 +8,7 @@ from the session and only fall back to a fresh local folder in local mode.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -25,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "hatelens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Streams remember every record's identity: on disk, not in the heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -34,22 +38,21 @@ def build_session(master: str | None = None, app_name: str = "hatelens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or a directory already set on the context).
+    Reads ``spark.checkpoint.dir``, so that later sessions find what earlier ones saved there, else
+    the directory already set on the context (a new one for each session).
     When neither is set and the session runs in local mode, a fresh local
     folder is created and registered; on a cluster an unset value is an error,
     because a machine-local folder would not survive executor loss.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if current:
-        return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        if not sc.master.startswith("local"):
+    if conf:
+        return conf
+    if not sc.getCheckpointDir():
+        if not re.match(r"local(\[|$)", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        conf = tempfile.mkdtemp(prefix="hatelens-")
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hatelens-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:

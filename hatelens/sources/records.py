@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 RECORD_KEYS = ["topic", "partition", "offset"]
 MILLIS_THRESHOLD = 10 ** 11
 
+# The first and last microsecond of the years 1 to 9999.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
+
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -56,19 +59,40 @@ def distinct_records(topic_records: DataFrame) -> DataFrame:
 
 
 def with_parsed_value(records: DataFrame) -> DataFrame:
-    """Add ``raw`` (value as UTF-8 text), ``v`` (parsed VARIANT) and ``is_object``."""
+    """Add ``raw`` (value as UTF-8 text), ``v`` (parsed VARIANT) and ``is_object``.
+
+    Spark's parser stops after the first JSON value. Parsed as an array's only element, with more
+    of an object after it, a value with anything behind it is invalid. Of a repeated key the last
+    value counts.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col("value").cast("string")
-    return (records.withColumn("raw", raw)
-            .withColumn("v", F.try_parse_json(F.col("raw")))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), F.col("raw"), F.lit('],"end":1}')))
+    alone = F.variant_get("w", "$.v[1]", "variant").isNull()
+    return (records.withColumn("raw", raw).withColumn("w", wrapped)
+            .withColumn("v", F.when(alone, F.variant_get("w", "$.v[0]", "variant"))).drop("w")
             .withColumn("is_object", F.col("v").isNotNull() & F.col("raw").rlike(_JSON_OBJECT_START)))
 
 
+def _whole(number: Column) -> Column:
+    return F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
+
+
 def event_micros(v: Column) -> Column:
-    """Epoch microseconds of the JSON timestamp, or null when it is not a JSON number."""
-    ts_type = json_type(v, "$.timestamp")
-    exact = typed(v, "$.timestamp", "decimal(38,18)", is_number(ts_type))
-    scaled = F.when(exact >= MILLIS_THRESHOLD, exact * F.lit(1000)).otherwise(exact * F.lit(1000000))
-    return scaled.cast("decimal(38,0)").cast("long")
+    """Epoch microseconds of the JSON timestamp, truncated.
+
+    Null when it is not a JSON number or names no time in the years 1 to 9999.
+    """
+    exact = typed(v, "$.timestamp", "decimal(38,18)", is_number(json_type(v, "$.timestamp")))
+    # Whole and fraction are scaled apart: their product in one decimal would be rounded.
+    whole = _whole(exact).cast("decimal(20,0)")
+    fraction = (exact - whole).cast("decimal(19,18)")
+
+    def scaled(factor: int) -> Column:
+        return whole * F.lit(factor) + _whole(fraction * F.lit(factor).cast("decimal(7,0)"))
+
+    micros = F.when(exact >= MILLIS_THRESHOLD, scaled(1000)).otherwise(scaled(1_000_000)).try_cast("long")
+    return F.when(micros.between(FIRST_MICROS, LAST_MICROS), micros)
 
 
 def decoded_fields(v: Column) -> list[Column]:

@@ -7,9 +7,7 @@ Each micro-batch is handled as a static DataFrame:
    smallest message, nulls last);
 3. drop items whose published copy (from an earlier batch) is at least as
    early; a copy that is earlier than the published one is published as a
-   correction. Copies arrive seconds apart, so only earlier output within
-   ``HORIZON_DAYS`` of the batch's receive dates is consulted (partition
-   pruning on ``received_date``);
+   correction. All earlier output is consulted, as a copy can come at any time;
 4. write the batch's output under ``batch_id=<n>`` (a replay writes a new
    attempt that readers use instead), so a restart adds no duplicates.
 
@@ -34,7 +32,6 @@ from hatelens.streaming import core
 
 KEYS = ["platform", "item_id"]
 RECORD_COLUMNS = ["platform", "channel", "item_id", "event_time", "user_id", "username", "message"]
-HORIZON_DAYS = 1
 
 
 def chat_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,16 +65,13 @@ def _copy_order(received_at: F.Column, message: F.Column) -> F.Column:
 
 
 def unpublished(spark: SparkSession, rows: DataFrame, out: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows whose item has no published copy within the horizon that is at least as early.
+    """Rows whose item has no published copy that is at least as early.
 
     Adds ``first_copy``: true when no copy of the item was published before.
     """
     rows = rows.withColumn("received_date", F.to_date("received_at"))
     prior = core.read_batches(spark, out, schema)
-    horizon = rows.agg(F.date_sub(F.min("received_date"), HORIZON_DAYS)).first()[0]
-    if horizon is None:
-        return rows.withColumn("first_copy", F.lit(True))
-    seen = (prior.filter((F.col(core.BATCH_COL) < batch_id) & (F.col("received_date") >= F.lit(horizon)))
+    seen = (prior.filter(F.col(core.BATCH_COL) < batch_id).join(rows.select(*KEYS), KEYS, "left_semi")
             .groupBy(*KEYS).agg(F.min(_copy_order(F.col("received_at"), F.col("message"))).alias("_published")))
     joined = rows.join(seen, KEYS, "left")
     keep = F.col("_published").isNull() | (_copy_order(F.col("received_at"), F.col("message")) < F.col("_published"))

@@ -14,26 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hatelens.labels import LEVEL_NAMES, TARGETS
-from hatelens.plans.records import RECORDS_CTE, malformed_records
+from hatelens.plans.records import RECORDS_CTE, malformed_records, record_json
 from hatelens.session import work_dir
 from hatelens.sources import records as R
 from hatelens.sources import tables
 from hatelens.streaming import core
 
-# Copies of a record land with the same broker time; identities are kept in
-# state until the broker-time watermark passes them by this much.
-DEDUPE_DELAY = "4 hours"
-
-
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct topic records as a stream (state bounded by the broker-time watermark).
+    """Distinct topic records as a stream, however late or out of order they land.
+
+    Each record's identity stays in the state store for good: a copy can come at any time, and a
+    watermark would also drop records that are merely late.
 
     ``max_files_per_trigger`` defaults to the session setting
     ``hatelens.stream.maxFilesPerTrigger`` when that is set.
     """
-    return (raw_topic_stream(spark, data_dir, max_files_per_trigger)
-            .withWatermark("broker_time", DEDUPE_DELAY)
-            .dropDuplicates(["topic", "partition", "offset", "broker_time"]))
+    return raw_topic_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(R.RECORD_KEYS)
 
 
 def raw_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -122,25 +118,14 @@ def channel_label_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     return _changelog_result(spark, agg, ["channel", "target", "level"], base)
 
 
-# Late records count in their own minute as long as they are at most this late;
-# older minutes' state is then dropped. The data's records are at most a few hours late.
-MINUTE_LATENESS = "1 day"
-
-
-def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          lateness: str = MINUTE_LATENESS) -> DataFrame:
+def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per channel and event-time minute: records, records flagged offensive or hate, and hate records.
 
-    Minutes are 1-minute event-time windows under a watermark of ``lateness``:
-    a late record still counts in its own minute, and a minute's state is
-    dropped once the watermark passes it, so state stays bounded however long
-    the stream runs. The same watermark bounds the record dedupe (copies share
-    their event time).
+    A record counts in its own minute however late it lands, and a record with a wrong clock
+    changes no other minute.
     """
     base = _base(spark, "channel_minute_totals", out_dir)
-    recs = (R.decode_records(raw_topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
-            .withWatermark("event_time", lateness)
-            .dropDuplicates(["topic", "partition", "offset", "event_time"]))
+    recs = R.decode_records(topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
     levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
     agg = (recs.select("channel", "event_time",
                        F.exists(levels, lambda lv: lv.isin("offensive", "hate")).alias("f"),
@@ -152,19 +137,13 @@ def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def windowed_channel_hate_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               window: str = "5 minutes", lateness: str = "4 hours") -> DataFrame:
+                               window: str = "5 minutes") -> DataFrame:
     """Per channel and event-time window: records, records with a known hate label, and their share.
 
-    An event-time watermark of ``lateness`` bounds the state: a window's state
-    is dropped once the watermark passes its end, and a record arriving later
-    than that is not counted (the data's records arrive at most four hours late).
-    Results are updated after every micro-batch.
+    Late records count in their own window. Results are updated after every micro-batch.
     """
     base = _base(spark, "windowed_channel_hate_rate", out_dir)
-    # One watermark serves both the dedupe and the windows: copies share their event time.
-    recs = (R.decode_records(raw_topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
-            .withWatermark("event_time", lateness)
-            .dropDuplicates(["topic", "partition", "offset", "event_time"]))
+    recs = R.decode_records(topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
     levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
     agg = (recs.select("channel", "event_time", F.array_contains(levels, "hate").alias("h"))
            .groupBy("channel", F.window("event_time", window).alias("w"))
@@ -175,38 +154,32 @@ def windowed_channel_hate_rate(spark: SparkSession, data_dir: str, out_dir: str
     return result.withColumn("hate_share", F.col("hate_records") / F.col("records"))
 
 
-RELAY_SCHEMA_COLUMNS = ["topic", "partition", "offset", "event_time", "local_time", "user_id", "username",
-                        "message", "labels", "predict_seconds"]
+def relayed_records(records: DataFrame) -> DataFrame:
+    """Typed columns of decodable records, and ``value``, the JSON object that the output topic gets."""
+    return R.decode_records(records).select(
+        "topic", "partition", "offset", "event_time", R.local_time(F.col("datetime_text")).alias("local_time"),
+        "user_id", "username", "message", F.col("predict").alias("labels"),
+        F.col("predict_time").alias("predict_seconds"), record_json().alias("value"))
 
 
 def relay_topic_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode records with the fixed schema and re-publish them as typed records.
+    """Decode records with the fixed schema and publish them as typed JSON records.
 
-    Each micro-batch writes the relayed records and, beside them, the
-    undecodable ones to a quarantine folder; both are replaced if the batch is
-    replayed, so a restart neither loses nor repeats records. The relayed
-    records' JSON form is ``encode_records_json``'s.
+    Each micro-batch writes the relayed records, their JSON form in ``value``, and beside them the
+    undecodable ones to a quarantine folder; readers use one attempt of each batch, so a restart
+    neither loses nor repeats records. Returns the typed columns.
     """
     base = _base(spark, "relay_topic_records", out_dir)
-    stream = topic_stream(spark, data_dir)
-    relayed_schema = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        relayed = R.decode_records(batch).select(
-            "topic", "partition", "offset", "event_time", R.local_time(F.col("datetime_text")).alias("local_time"),
-            "user_id", "username", "message", F.col("predict").alias("labels"),
-            F.col("predict_time").alias("predict_seconds"))
-        core.write_batch(relayed, f"{base}/relayed", batch_id)
+        core.write_batch(relayed_records(batch), f"{base}/relayed", batch_id)
         core.write_batch(malformed_records(batch), f"{base}/quarantine", batch_id)
         batch.unpersist()
 
-    core.run_batches(stream, f"{base}/checkpoint", handle)
-    relayed_schema = R.decode_records(spark.createDataFrame([], tables.TOPIC_RECORDS_SCHEMA)).select(
-        "topic", "partition", "offset", "event_time", R.local_time(F.col("datetime_text")).alias("local_time"),
-        "user_id", "username", "message", F.col("predict").alias("labels"),
-        F.col("predict_time").alias("predict_seconds")).schema
-    return core.read_batches(spark, f"{base}/relayed", relayed_schema).drop(core.BATCH_COL)
+    core.run_batches(topic_stream(spark, data_dir), f"{base}/checkpoint", handle)
+    schema = relayed_records(spark.createDataFrame([], tables.TOPIC_RECORDS_SCHEMA)).schema
+    return core.read_batches(spark, f"{base}/relayed", schema).drop(core.BATCH_COL, "value")
 
 
 ARCHIVE_SCHEMA = T.StructType([

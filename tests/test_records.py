@@ -122,3 +122,23 @@ def test_channel_session_summary_on_built_rows(spark, tmp_path):
     assert (a.first_event_time, a.last_event_time) == (first.a, first.b)
     assert (b.records, b.authors, b.scored_records, b.flagged_records, b.flag_share) == (1, 0, 0, 0, None)
     assert set(got) == {"room_a", "room_b"}
+
+
+def test_exact_times_and_strict_json(spark):
+    """Values made up for the test: long fractions, huge clocks, trailing text, repeated keys."""
+    from hatelens.plans.records import malformed_records
+    from hatelens.sources import records as R
+
+    values = {
+        '{"timestamp": 1700000000.1234567}': 1700000000123456, '{"timestamp": 1700000000123.4567}': 1700000000123456,
+        '{"timestamp": -1.5000019}': -1500001, '{"timestamp": 1, "timestamp": 2}': 2000000,
+        '{"timestamp": 1700000000123456789}': "bad_timestamp", '{"timestamp": 1e25}': "bad_timestamp",
+        '{"timestamp": "12"}': "bad_timestamp", '{"timestamp": 1} trailing': "unparseable",
+        '{"timestamp": 1}{"timestamp": 2}': "unparseable", '{"timestamp": 1},{"timestamp": 2}': "unparseable",
+        "null": "not_object", "[1]": "not_object", "": "unparseable", '{"timestamp"': "unparseable"}
+    rows = [("t", 0, i, None, bytearray(value.encode())) for i, value in enumerate(values)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, broker_time timestamp, value binary")
+    found = {r.offset: r.event_us for r in R.decode_records(records).where("event_us IS NOT NULL").collect()}
+    set_aside = {r.offset: r.reason for r in malformed_records(records).collect()}
+    assert not found.keys() & set_aside.keys()
+    assert found | set_aside == dict(enumerate(values.values()))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from hatelens.plans.records import encode_records_json
 from hatelens.streaming import chat as chat_streams
 from hatelens.streaming import records as record_streams
 from tests.compare import assert_same
@@ -35,6 +39,47 @@ def batches_of_one_file(spark):
     spark.conf.unset("hatelens.stream.maxFilesPerTrigger")
 
 
+@pytest.fixture(scope="module")
+def topic_files(tmp_path_factory):
+    """The sf0.001 topic records landed as one file per topic, so that times go back with each file.
+
+    One record more, made up for the test, has a clock far in the future and lands first.
+    """
+    table = pq.read_table(os.path.join(data_root(), "sf0.001", "topic_records.parquet"))
+    row = table.slice(0, 1).to_pylist()[0] | {
+        "topic": "clock", "broker_time": dt.datetime(2099, 1, 1, tzinfo=dt.timezone.utc),
+        "value": b'{"timestamp": 4070908800000, "message": "hi", "predict": ["race#hate"]}'}
+    future = pa.Table.from_pylist([row], schema=table.schema)
+    whole, landed = tmp_path_factory.mktemp("whole"), tmp_path_factory.mktemp("topics")
+    pq.write_table(pa.concat_tables([future, table]), whole / "topic_records.parquet")
+    topics = sorted(set(table["topic"].to_pylist()))
+    parts = [future] + [table.filter(pc.equal(table["topic"], topic)) for topic in topics]
+    return str(whole), landed, parts
+
+
+@pytest.mark.parametrize("name", [
+    "archive_records_by_channel", "relay_topic_records", "running_label_totals", "channel_minute_totals",
+    "windowed_channel_hate_rate", "timeseries_table_sink"])
+def test_no_record_is_too_late(spark, topic_files, batches_of_one_file, tmp_path, name):
+    whole, _, parts = topic_files
+    folder = tmp_path / "landed" / "topic_records.parquet"
+    folder.mkdir(parents=True)
+    job, out = getattr(record_streams, name), str(tmp_path / "out")
+    for i, some in enumerate((parts[:3], parts[3:])):  # the second half lands after a restart
+        pq.write_table(some[0], folder / f"part-{i}-0.parquet")
+        pq.write_table(pa.concat_tables(some[1:]), folder / f"part-{i}-1.parquet")
+        found = job(spark, str(tmp_path / "landed"), out_dir=out)
+    assert_same(found, whole, getattr(record_streams, name.upper() + "_SQL"))
+
+
+def test_relay_publishes_json(spark, tmp_path):
+    src = os.path.join(data_root(), "sf0.001")
+    typed = record_streams.relay_topic_records(spark, src, out_dir=str(tmp_path / "relay"))
+    published = spark.read.parquet(str(tmp_path / "relay" / "relayed")).select("topic", "partition", "offset", "value")
+    expected = encode_records_json(spark, src)
+    assert published.exceptAll(expected).count() == 0 and published.count() == typed.count() == expected.count()
+
+
 JOBS = [
     ("running_label_totals", ["target", "level"]),
     ("channel_minute_totals", ["channel", "minute"]),
@@ -92,10 +137,6 @@ def test_live_scoring_restart_adds_nothing(spark, split_tables, batches_of_one_f
 
 
 def test_earlier_copy_in_later_batch_wins(spark, batches_of_one_file, tmp_path):
-    import datetime as dt
-
-    import pyarrow as pa
-    import pyarrow.compute as pc
     from pyspark.sql import functions as F
 
     from hatelens.models import level_heads as H
@@ -106,7 +147,7 @@ def test_earlier_copy_in_later_batch_wins(spark, batches_of_one_file, tmp_path):
     comments = items.filter(pc.and_(pc.equal(items["platform"], "tiktok"), pc.equal(items["event_type"], "comment")))
     comments = comments.slice(0, 20)
     earlier = comments.set_column(comments.schema.get_field_index("received_at"), "received_at",
-                                  pc.subtract(comments["received_at"], pa.scalar(dt.timedelta(seconds=1))))
+                                  pc.subtract(comments["received_at"], pa.scalar(dt.timedelta(days=40))))
     landed = tmp_path / "landed"
     folder = landed / "chat_items.parquet"
     folder.mkdir(parents=True)
