@@ -20,13 +20,26 @@ MOST_HOT = 500
 MOST_BROADCAST_IDS = 1_000_000
 
 
+#: Documents that Arrow hands to Python at once. They are far longer than the rows its default is meant for.
+MOST_ROWS_PER_BATCH = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the memory that batches of long texts take in executors and their Python workers."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= MOST_ROWS_PER_BATCH:
+        spark.conf.set(setting, str(MOST_ROWS_PER_BATCH))
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table (documents, benchmark, labels, conversations) with its own columns."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the columns an operator reads, so that other columns can neither clash nor be scanned."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
@@ -40,6 +53,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

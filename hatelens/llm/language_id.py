@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatelens.llm.common import held_out, read_corpus_table, slices
+from hatelens.llm.common import held_out, read_corpus_table, slices, use_small_batches
 
 FEATURES = 1 << 16
 
@@ -139,6 +139,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     The sample has up to about 600 documents of each language, chosen by a hash of their id; a
     repeated row counts each time. Without any labelled text the model answers ``und``.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.col("lang").cast("string").alias("lang"))
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
