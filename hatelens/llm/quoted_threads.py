@@ -51,17 +51,20 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     links = stored(passages.where("level = 1").distinct().join(written, ["thread_id", "passage"])
                    .where("source < number").groupBy("thread_id", "number").agg(F.max("source").alias("reply_to")), "replies")
 
-    # Each round doubles the distance that a message looks back.
-    paths = links.select("thread_id", "number", F.col("reply_to").alias("opening"), F.lit(1).alias("depth"))
-    while True:
-        further = paths.select("thread_id", F.col("number").alias("opening"), F.col("opening").alias("before"),
+    # Each round doubles the distance that a message looks back; messages that reached an opening sit out.
+    paths = reached = None
+    moving = links.select("thread_id", "number", F.col("reply_to").alias("opening"), F.lit(1).alias("depth"))
+    while paths is None or not moving.isEmpty():
+        known = moving if reached is None else reached.unionByName(moving)
+        further = known.select("thread_id", F.col("number").alias("opening"), F.col("opening").alias("before"),
                                F.col("depth").alias("more"))
-        longer = stored(paths.join(further, ["thread_id", "opening"], "left").select(
+        paths = stored(moving.join(further, ["thread_id", "opening"], "left").select(
             "thread_id", "number", F.coalesce("before", "opening").alias("opening"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("before").isNotNull().alias("moved")), "paths")
-        paths = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            break
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("before").isNotNull().alias("moves")), "paths")
+        moving = paths.where("moves").drop("moves")
+        ended = paths.where("NOT moves").drop("moves")
+        reached = ended if reached is None else reached.unionByName(ended)
+    paths = reached
 
     quoted = passages.where("level > 0").groupBy("thread_id", "number").agg(F.count(F.lit(1)).alias("quoted"))
     own = F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["text"]), "\n")
