@@ -116,3 +116,66 @@ def per_class_counts(df: DataFrame, keys: list[str]) -> DataFrame:
                  F.col(f"tp_{t}_{lv}").alias("tp"))
         for t in range(len(TARGETS)) for lv in range(N_LEVELS)])
     return grouped.select(*keys, F.inline(cells))
+
+
+def suspect_levels(rows: DataFrame) -> DataFrame:
+    """Gold levels that the newest checkpoint of ``rows`` (epoch, id, split, gold, scores) contradicts.
+
+    The bar of a level is its mean score over the comments whose gold level it is. Of the levels that
+    reach their bar, the one with the highest score is suggested, the lowest on ties. The bars are a
+    single row, which also picks the checkpoint when it is joined.
+    """
+    cells = [(t, lv, F.get("scores", F.lit(t * N_LEVELS + lv))) for t in range(len(TARGETS)) for lv in range(N_LEVELS)]
+    bars = (rows.groupBy("epoch").agg(F.array(*[F.avg(F.when(F.get("gold", F.lit(t)) == lv, score))
+                                                for t, lv, score in cells]).alias("bars"))
+            .orderBy(F.desc("epoch")).limit(1))
+
+    def best(target: int):
+        return F.array_max(F.array(*[
+            F.when(score >= F.get("bars", F.lit(t * N_LEVELS + lv)) - 1e-9, F.struct(score.alias("score"), F.lit(-lv).alias("minus")))
+            for t, lv, score in cells if t == target]))
+
+    found = rows.join(F.broadcast(bars), "epoch").select("id", "split", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("target"), F.get("gold", F.lit(t)).alias("gold"), best(t).alias("best"),
+                 F.get("scores", F.lit(t * N_LEVELS) + F.get("gold", F.lit(t))).alias("gold_score"))
+        for t, name in enumerate(TARGETS)])))
+    return found.where(-F.col("best.minus") != F.col("gold")).select(
+        "id", "split", "target", "gold", (-F.col("best.minus")).alias("suggested"), "gold_score",
+        F.col("best.score").alias("suggested_score"))
+
+
+def tuned_thresholds(rows: DataFrame, bins: int = 1024) -> DataFrame:
+    """The threshold with the best F1 on dev for each epoch, target and level of the fifteen outputs.
+
+    ``rows`` has epoch, split, gold and scores. Every dev score is tried as a threshold; the highest of
+    equally good ones wins. Counts above a score are summed within narrow bins of scores and over the
+    bins above, so no task sorts all scores of an output.
+    """
+    bits = L.multi_hot(F.col("gold"))
+    cells = rows.select("epoch", "split", F.inline(F.arrays_zip(F.col("scores").alias("score"), bits.alias("bit"), F.array(
+        *[F.struct(F.lit(name).alias("target"), F.lit(lv).alias("level")) for name in TARGETS for lv in range(1, N_LEVELS)]
+    ).alias("output")))).select("epoch", "split", "output.*", "score", "bit")
+    keys = ["epoch", "target", "level"]
+
+    dev = (cells.where("split = 'dev'").groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("n"), F.sum("bit").alias("hits"))
+           .withColumn("bin", F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins)))
+    higher = Window.partitionBy(*keys).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = dev.groupBy(*keys, "bin").agg(F.sum("n").alias("bin_n"), F.sum("hits").alias("bin_hits")).select(
+        *keys, "bin", F.coalesce(F.sum("bin_n").over(higher), F.lit(0)).alias("n_above"),
+        F.coalesce(F.sum("bin_hits").over(higher), F.lit(0)).alias("hits_above"),
+        F.sum("bin_hits").over(Window.partitionBy(*keys)).alias("positives"))
+    inside = Window.partitionBy(*keys, "bin").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    tried = dev.withColumns({"n": F.sum("n").over(inside), "hits": F.sum("hits").over(inside)}).join(totals, [*keys, "bin"])
+    f1 = M.safe_ratio(2 * (F.col("hits") + F.col("hits_above")), F.col("n") + F.col("n_above") + F.col("positives"))
+    best = tried.groupBy(*keys).agg(F.max(F.struct(f1.alias("f1"), "score")).alias("best")).select(
+        *keys, F.col("best.score").alias("threshold"), F.col("best.f1").alias("dev_f1"))
+
+    def f1_at(threshold):
+        predicted = F.col("score") >= threshold
+        return M.safe_ratio(2 * F.count_if(predicted & (F.col("bit") == 1)),
+                            F.count_if(predicted) + F.count_if(F.col("bit") == 1))
+
+    # Fifteen thresholds a checkpoint, whatever the number of comments.
+    test = (cells.where("split = 'test'").join(F.broadcast(best), keys).groupBy(*keys)
+            .agg(f1_at(F.col("threshold")).alias("test_f1"), f1_at(F.lit(0.5)).alias("test_f1_default")))
+    return best.join(test, keys, "left").fillna(0.0, ["test_f1", "test_f1_default"])

@@ -294,3 +294,53 @@ SELECT run_id, epoch, ['individual', 'groups', 'religion', 'race', 'politics'][i
        avg(score) AS mean_score, avg((g[i // 4 + 1] = i % 4)::INT) AS observed_rate
 FROM x GROUP BY ALL
 """
+
+
+def suspect_gold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments whose gold level the newest five-head checkpoint confidently contradicts, for annotators to check."""
+    return E.suspect_levels(_five_head(spark, data_dir))
+
+
+SUSPECT_GOLD_LABELS_SQL = FIVE_HEAD_CTE + """,
+cells AS (
+  SELECT id, split, t.target, t.ti, l.level, g[t.ti + 1] AS gold, scores[4 * t.ti + l.level + 1] AS score,
+         scores[4 * t.ti + g[t.ti + 1] + 1] AS gold_score
+  FROM pred, (VALUES ('individual', 0), ('groups', 1), ('religion', 2), ('race', 3), ('politics', 4)) t(target, ti),
+       (SELECT range::INT AS level FROM range(0, 4)) l
+  WHERE epoch = (SELECT max(epoch) FROM pred)),
+bars AS (SELECT target, level, avg(score) AS bar FROM cells WHERE gold = level GROUP BY ALL),
+best AS (
+  SELECT * FROM cells JOIN bars USING (target, level) WHERE score >= bar - 1e-9
+  QUALIFY row_number() OVER (PARTITION BY id, target ORDER BY score DESC, level) = 1)
+SELECT id, split, target, gold, level AS suggested, gold_score, score AS suggested_score FROM best WHERE level <> gold
+"""
+
+
+def tune_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per output of the fifteen-output model, the threshold with the best F1 on dev, compared with 0.5 on test."""
+    agreed = E.agreed_scores(tables.model_scores(spark, data_dir), E.SIGMOID_RUN, E.SIGMOID_SIZE)
+    return E.tuned_thresholds(E.with_gold(agreed, tables.corpus(spark, data_dir)))
+
+
+TUNE_LABEL_THRESHOLDS_SQL = f"""WITH {_GOLD_SQL},{_agreed_sql('sig', 'sigmoid15_b', 15)},
+cells AS (
+  SELECT epoch, split, t.target, l.level, scores[3 * t.ti + l.level] AS score, g[t.ti + 1] = l.level AS bit
+  FROM sig JOIN gold USING (id),
+       (VALUES ('individual', 0), ('groups', 1), ('religion', 2), ('race', 3), ('politics', 4)) t(target, ti),
+       (SELECT range::INT AS level FROM range(1, 4)) l),
+tried AS (SELECT DISTINCT epoch, target, level, score AS threshold FROM cells WHERE split = 'dev'),
+f AS (
+  SELECT epoch, target, level, threshold,
+         2 * count(*) FILTER (WHERE bit AND score >= threshold)
+           / (count(*) FILTER (WHERE score >= threshold) + count(*) FILTER (WHERE bit)) AS dev_f1
+  FROM tried JOIN cells USING (epoch, target, level) WHERE split = 'dev' GROUP BY ALL),
+best AS (
+  SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY epoch, target, level ORDER BY dev_f1 DESC, threshold DESC) = 1),
+test AS (SELECT * FROM cells WHERE split = 'test')
+SELECT b.epoch, b.target, b.level, b.threshold, b.dev_f1,
+       coalesce(2 * count(*) FILTER (WHERE bit AND score >= threshold)
+         / nullif(count(*) FILTER (WHERE score >= threshold) + count(*) FILTER (WHERE bit), 0), 0) AS test_f1,
+       coalesce(2 * count(*) FILTER (WHERE bit AND score >= 0.5)
+         / nullif(count(*) FILTER (WHERE score >= 0.5) + count(*) FILTER (WHERE bit), 0), 0) AS test_f1_default
+FROM best b LEFT JOIN test USING (epoch, target, level) GROUP BY ALL
+"""
