@@ -344,3 +344,31 @@ SELECT b.epoch, b.target, b.level, b.threshold, b.dev_f1,
          / nullif(count(*) FILTER (WHERE score >= 0.5) + count(*) FILTER (WHERE bit), 0), 0) AS test_f1_default
 FROM best b LEFT JOIN test USING (epoch, target, level) GROUP BY ALL
 """
+
+
+def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two saved checkpoints on the comments that both scored, to decide which one to serve.
+
+    A comment brings one F1 per checkpoint, so its pairs are made from a short list in its own row.
+    """
+    bits = E.bit_predictions(tables.model_scores(spark, data_dir), tables.corpus(spark, data_dir))
+    scored = bits.select("id", "split", F.struct(
+        "run_id", "epoch", M.bit_scores(F.col("pred_bits"), F.col("gold_bits"))["f1"].alias("f1")).alias("checkpoint"))
+    each = scored.groupBy("id", "split").agg(F.array_sort(F.collect_list("checkpoint")).alias("all"))
+    pairs = (each.select("split", "all", F.posexplode("all").alias("pos", "a"))
+             .select("split", "a", F.explode(F.slice("all", F.col("pos") + 2, F.size("all"))).alias("b")))
+    better, worse = F.col("a.f1") > F.col("b.f1"), F.col("a.f1") < F.col("b.f1")
+    return pairs.groupBy("split", F.col("a.run_id").alias("run_a"), F.col("a.epoch").alias("epoch_a"),
+                         F.col("b.run_id").alias("run_b"), F.col("b.epoch").alias("epoch_b")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("a.f1").alias("f1_a"), F.avg("b.f1").alias("f1_b"),
+        F.count_if(better).alias("a_better"), F.count_if(worse).alias("b_better"),
+        (F.stddev_samp(F.col("a.f1") - F.col("b.f1")) / F.sqrt(F.count(F.lit(1)))).alias("diff_stderr"))
+
+
+COMPARE_CHECKPOINTS_SQL = BITS_CTE + """,
+s AS (SELECT run_id, epoch, id, split, CASE WHEN np + ng = 0 THEN 0.0 ELSE 2.0 * h / (np + ng) END AS f1 FROM bt)
+SELECT a.split, a.run_id AS run_a, a.epoch AS epoch_a, b.run_id AS run_b, b.epoch AS epoch_b, count(*) AS rows,
+       avg(a.f1) AS f1_a, avg(b.f1) AS f1_b, count(*) FILTER (WHERE a.f1 > b.f1) AS a_better,
+       count(*) FILTER (WHERE a.f1 < b.f1) AS b_better, stddev_samp(a.f1 - b.f1) / sqrt(count(*)) AS diff_stderr
+FROM s a JOIN s b ON a.id = b.id AND (a.run_id, a.epoch) < (b.run_id, b.epoch) GROUP BY ALL
+"""

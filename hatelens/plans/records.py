@@ -416,3 +416,44 @@ WITH c AS (SELECT topic, "partition", "offset", any_value(value) AS value, count
 SELECT topic, "partition", "offset", copies,
        min("offset") OVER (PARTITION BY topic, "partition", value) AS first_offset FROM c
 """
+
+
+def unknown_chat_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of chat messages that no dictionary knows, with their use, to extend the slang dictionary.
+
+    Words are runs of letters, marks, digits and underscores with at least one letter, compared
+    exactly. Counts are first summed per word and channel, so a frequent word costs one row a
+    channel after that.
+    """
+    known = (tables.slang_terms(spark, data_dir).select(F.col("slang").alias("word"))
+             .union(tables.stop_words(spark, data_dir).select("word")))
+    lexicon = tables.word_lexicon(spark, data_dir).select("word")
+    known = known.union(lexicon).union(lexicon.select(F.explode(F.split("word", "_")))).distinct()
+
+    found = F.filter(F.regexp_extract_all("message", F.lit(r"([\p{L}\p{M}\p{N}_]+)"), F.lit(1)), lambda w: w.rlike(r"\p{L}"))
+    messages = _records(spark, data_dir).where("message IS NOT NULL").select(
+        "channel", found.alias("words"), _has_known_level("hate").cast("long").alias("hate"))
+    # Each word once for every occurrence and once for the record.
+    uses = messages.select("channel", "hate", F.inline(F.concat(
+        F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occurrence"), F.lit(0).alias("record"))),
+        F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occurrence"), F.lit(1).alias("record"))))))
+    by_channel = uses.groupBy("word", "channel").agg(
+        F.sum("occurrence").alias("occurrences"), F.sum("record").alias("records"),
+        F.sum(F.col("record") * F.col("hate")).alias("hate_records"))
+    return by_channel.join(known, "word", "left_anti").groupBy("word").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("channels"), F.sum("hate_records").alias("hate_records"))
+
+
+UNKNOWN_CHAT_WORDS_SQL = RECORDS_CTE + r""",
+hate AS (SELECT DISTINCT topic, "partition", "offset", 1 AS hate FROM kl WHERE known AND plevel = 'hate'),
+w AS (SELECT topic, "partition", "offset", unnest(regexp_extract_all(message, '[\p{L}\p{M}\p{N}_]+')) AS word
+      FROM r WHERE message IS NOT NULL),
+n AS (SELECT topic, "partition", "offset", word, count(*) AS n FROM w WHERE regexp_matches(word, '\p{L}') GROUP BY ALL),
+known_words AS (
+  SELECT slang AS word FROM slang_terms UNION SELECT word FROM stop_words UNION SELECT word FROM word_lexicon
+  UNION SELECT unnest(string_split(word, '_')) FROM word_lexicon)
+SELECT word, sum(n)::BIGINT AS occurrences, count(*) AS records, count(DISTINCT topic) AS channels,
+       count(hate) AS hate_records
+FROM n LEFT JOIN hate USING (topic, "partition", "offset") ANTI JOIN known_words USING (word) GROUP BY word
+"""
