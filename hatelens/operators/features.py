@@ -14,9 +14,6 @@ from hatelens.operators.ranking import global_rank
 # exact for comments of fewer than a billion words.
 _POS_SCALE = 10 ** 9
 
-# Vocabularies up to this many rows are broadcast to the token-side joins.
-BROADCAST_VOCAB_ROWS = 2_000_000
-
 
 def word_positions(corpus: DataFrame) -> DataFrame:
     """``id, pos, word`` for every word occurrence (rows without words give none)."""
@@ -40,18 +37,13 @@ def fit_vocabulary(train: DataFrame) -> DataFrame:
     return ranked.select("word", F.col("word_id").cast("int"), F.col("freq").cast("long"))
 
 
-def sized_for_join(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is within ``max_rows``; otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def texts_to_ids(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``id, word_ids``: known words' ids in text order; unknown words dropped, repeats kept.
 
     Rows with no known word keep an empty array (``posexplode_outer`` keeps
     them through the join and ``collect_list`` skips their nulls).
     """
-    vocab = sized_for_join(vocabulary.select("word", "word_id"), BROADCAST_VOCAB_ROWS)
+    vocab = vocabulary.select("word", "word_id")
     occ = corpus.select("id", F.posexplode_outer(words(F.col("content"))).alias("pos", "word"))
     known = occ.join(vocab, "word", "left")
     grouped = known.groupBy("id").agg(F.array_sort(F.collect_list(

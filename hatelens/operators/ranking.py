@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
-                    tie_key: str, buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order``, ranked 1..k.
 
-    Two stages: each group is first split into ``buckets`` sub-groups by a hash
-    of ``tie_key`` and trimmed to its local top ``k``; the final ranking then
-    sorts at most ``buckets * k`` rows per group. ``order`` must be a total
-    order (end it with ``tie_key``) so the result is deterministic.
+    Spark trims each group to its first ``k`` rows within every task before the shuffle
+    (``WindowGroupLimit`` in the plan), so the final ranking sorts at most ``k`` rows a group and
+    task. ``order`` must be a total order so that the result is deterministic.
     """
-    bucket = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(buckets))
-    local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    trimmed = (df.withColumn("_bucket", bucket)
-               .withColumn("_r", F.row_number().over(local))
-               .filter(F.col("_r") <= k).drop("_r", "_bucket"))
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (trimmed.withColumn(rank_col, F.row_number().over(final))
-            .filter(F.col(rank_col) <= k))
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).filter(F.col(rank_col) <= k)
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:

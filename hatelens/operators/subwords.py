@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hatelens.functions.words import words
-from hatelens.operators.features import BROADCAST_VOCAB_ROWS, sized_for_join
 from hatelens.operators.ranking import global_rank
 
 SPECIAL = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
@@ -57,10 +56,9 @@ def subword_vocabulary(train: DataFrame, min_word_freq: int = 2) -> DataFrame:
 
 def encode(corpus: DataFrame, vocabulary: DataFrame, length: int = 50) -> DataFrame:
     """``id, input_ids, attention_mask``: ``[CLS]`` + first pieces + ``[SEP]``, padded to ``length``."""
-    word_vocab = sized_for_join(vocabulary.filter(F.col("kind") == "word").select(
-        F.col("piece").alias("word"), F.col("piece_id").alias("word_piece")), BROADCAST_VOCAB_ROWS)
-    char_vocab = sized_for_join(vocabulary.filter(F.col("kind") == "char").select(
-        "piece", F.col("piece_id").alias("char_piece")), BROADCAST_VOCAB_ROWS)
+    word_vocab = vocabulary.filter(F.col("kind") == "word").select(
+        F.col("piece").alias("word"), F.col("piece_id").alias("word_piece"))
+    char_vocab = vocabulary.filter(F.col("kind") == "char").select("piece", F.col("piece_id").alias("char_piece"))
     occ = _occurrences(corpus).join(word_vocab, "word", "left")
     whole = (occ.filter(F.col("word_piece").isNotNull())
              .select("id", "pos", F.lit(0).alias("j"), F.col("word_piece").alias("piece_id")))

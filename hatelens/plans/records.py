@@ -146,13 +146,11 @@ def _has_known_level(level: str) -> F.Column:
 def top_flagged_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per channel, the ``k`` authors with the most records carrying a known hate label.
 
-    Counts are aggregated per (channel, author) first; the ranking trims each
-    channel per hash bucket, so a hot channel is never ranked in one task.
+    Counts are aggregated per (channel, author) first, so the ranking sees one row an author.
     """
     hate = _records(spark, data_dir).filter(F.col("username").isNotNull() & _has_known_level("hate"))
     counts = hate.groupBy("channel", "username").agg(F.count(F.lit(1)).alias("hate_records"))
-    ranked = top_k_per_group(counts, ["channel"], [F.col("hate_records").desc(), F.col("username").asc()],
-                             k, tie_key="username")
+    ranked = top_k_per_group(counts, ["channel"], [F.col("hate_records").desc(), F.col("username").asc()], k)
     return ranked.select("channel", F.col("rank").cast("int"), "username", "hate_records")
 
 
@@ -434,10 +432,10 @@ def unknown_chat_words(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = _records(spark, data_dir).where("message IS NOT NULL").select(
         "channel", found.alias("words"), _has_known_level("hate").cast("long").alias("hate"))
     # Each word once for every occurrence and once for the record.
-    uses = messages.select("channel", "hate", F.inline(F.concat(
+    uses = messages.select("channel", "hate", F.inline_outer(F.concat(
         F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occurrence"), F.lit(0).alias("record"))),
         F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occurrence"), F.lit(1).alias("record"))))))
-    by_channel = uses.groupBy("word", "channel").agg(
+    by_channel = uses.where("word IS NOT NULL").groupBy("word", "channel").agg(
         F.sum("occurrence").alias("occurrences"), F.sum("record").alias("records"),
         F.sum(F.col("record") * F.col("hate")).alias("hate_records"))
     return by_channel.join(known, "word", "left_anti").groupBy("word").agg(

@@ -147,5 +147,5 @@ def top_tokens_by_level(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     counts = (per_levels.select("token", "n", F.inline(per_target))
               .groupBy("target", "level", "token").agg(F.sum("n").alias("occurrences")))
     ranked = top_k_per_group(counts, ["target", "level"],
-                             [F.col("occurrences").desc(), F.col("token").asc()], k, tie_key="token")
+                             [F.col("occurrences").desc(), F.col("token").asc()], k)
     return ranked.select("target", F.col("level").cast("int"), F.col("rank").cast("int"), "token", "occurrences")
