@@ -1,11 +1,14 @@
 """Run one job from the command line.
 
-    python -m hatelens JOB DATA_DIR [--master local[8]] [--checkpoint-dir DIR] [--out PATH] [--show N]
+    python -m hatelens JOB DATA_DIR [--master local[8]] [--checkpoint-dir DIR] [--job-dir DIR] [--out PATH] [--show N]
 
 ``JOB`` is the name of a job function in ``hatelens.plans`` or
 ``hatelens.streaming`` (for example ``clean_corpus_text`` or
 ``running_label_totals``); ``DATA_DIR`` holds the input tables. The result is
 written as Parquet to ``--out`` (a path that must not exist yet) or shown.
+
+Saved models are found again by later runs with the same ``--checkpoint-dir``. A stream job keeps
+its output and progress in ``--job-dir``; run again with the same folder, it continues there.
 """
 
 from __future__ import annotations
@@ -41,16 +44,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
+    parser.add_argument("--job-dir", default=None)
     parser.add_argument("--out", default=None)
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     job = find_job(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}")
-    spark = build_session(master=args.master)
-    if args.checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = job(spark, args.data_dir)
+    options = {"out_dir": args.job_dir} if args.job_dir else {}
+    if not set(options) <= set(inspect.signature(job).parameters):
+        parser.error(f"{args.job} keeps nothing in a job folder")
+    spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
+    result = job(spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -16,8 +16,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "hatelens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on.
+
+    Sessions with the same ``checkpoint_dir`` find each other's saved models.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -32,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "hatelens",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
