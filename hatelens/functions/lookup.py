@@ -1,0 +1,72 @@
+"""Dictionaries of any size inside a plan, without a join.
+
+Entries are spread over a fixed number of buckets by hash, and each bucket is one string. The plan
+holds them as a single literal, so planning takes as long for a million words as for a thousand, and
+finding a token means searching one short string.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 1 << 12
+
+# These part buckets, entries, and keys from values. Tokens hold no white space, so none of them.
+BUCKET_END, ENTRY_START, KEY_END = "\r", "\n", "\t"
+
+# Characters of a plan's description that Spark keeps for each query it has run.
+PLAN_TEXT = 50_000
+
+
+def bound_plan_text(spark: SparkSession) -> None:
+    """Keep plan descriptions short: they spell out every dictionary, and a long session would fill its heap with them."""
+    setting = "spark.sql.maxPlanStringLength"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(PLAN_TEXT))
+
+
+def _bucket_number(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A dictionary from tokens to optional values, packed into one string."""
+
+    packed: str = ""
+
+    @classmethod
+    def from_table(cls, entries: DataFrame, key: str, value: str | None = None) -> "Lookup":
+        """Pack a table with one row per ``key``; keys with white space other than spaces can't match and are left out.
+
+        The driver receives the packed dictionary whole, so this is for the words of a language, not for
+        tables that grow with the texts.
+        """
+        bound_plan_text(entries.sparkSession)
+        written = F.coalesce(F.hex(F.col(value)), F.lit("")) if value else F.lit("")
+        rows = (entries.filter(F.col(key).isNotNull() & ~F.col(key).rlike(r"[\t\r\n]"))
+                .select(_bucket_number(F.col(key)).alias("bucket"),
+                        F.concat(F.lit(ENTRY_START), F.col(key), F.lit(KEY_END), written).alias("entry"))
+                .groupBy("bucket").agg(F.array_join(F.array_sort(F.collect_list("entry")), "").alias("entries")))
+        buckets = [""] * BUCKETS
+        for row in rows.collect():
+            buckets[row.bucket] = row.entries
+        return cls(BUCKET_END.join(buckets) if any(buckets) else "")
+
+    def _bucket(self, token: Column) -> Column:
+        # Splitting a literal is done once, while the plan is optimized.
+        return F.get(F.split(F.lit(self.packed), BUCKET_END, -1), _bucket_number(token))
+
+    def holds(self, token: Column) -> Column:
+        """Whether ``token`` is a key, compared exactly."""
+        if not self.packed:
+            return F.lit(False)
+        return F.contains(self._bucket(token), F.concat(F.lit(ENTRY_START), token, F.lit(KEY_END)))
+
+    def value(self, token: Column) -> Column:
+        """The value of a token that is a key; null values read as empty."""
+        rest = F.split_part(self._bucket(token), F.concat(F.lit(ENTRY_START), token, F.lit(KEY_END)), F.lit(2))
+        return F.unhex(F.split_part(rest, F.lit(ENTRY_START), F.lit(1))).cast("string")

@@ -4,19 +4,19 @@ Cleaning is: tokenize, join multi-syllable words found in a lexicon, expand
 slang tokens, drop stop words. Nothing is lower-cased, stripped of accents or
 Unicode-normalised: case and composed versus decomposed forms matter.
 
-Dictionaries are applied as literal hash sets and maps inside one projection,
-so cleaning needs no shuffle and runs inside whole-stage code generation.
-``TextDictionaries.from_tables`` checks each dictionary's size before turning
-it into literals.
+Dictionaries are looked up inside one projection (see ``functions.lookup``), so
+cleaning needs no shuffle, whatever their size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hatelens.functions.lookup import Lookup
+
 # A token is a run of letters, marks, digits and '_' or any other single
 # character that is not white space or a separator.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+|[^\s\p{Z}]"
@@ -25,9 +25,6 @@ WORD_TOKEN_PATTERN = r"^[\p{L}\p{M}\p{N}_]+$"
 # Runs of Unicode white space, no-break spaces included.
 WHITESPACE_PATTERN = r"(?U)[\s\p{Z}]+"
 
-# Largest dictionary turned into literals; larger ones must be split or joined.
-MAX_LITERAL_ENTRIES = 500_000
-
 
 def tokenize(text: Column) -> Column:
     """Tokens of ``text`` in order; null text has none."""
@@ -39,178 +36,103 @@ def whitespace_split(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE_PATTERN), lambda x: x != "")
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value`` (backslashes and quotes escaped)."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_set(values) -> str:
-    """``(v1, v2, ...)``: a literal list for ``IN``, which Spark plans as a hash set."""
-    return "(" + ", ".join(sql_string(v) for v in sorted(set(values))) + ")"
-
-
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-# Dictionary steps are written as SQL expressions and parsed once on the JVM:
-# building thousands of literals through the Column API costs one Python-to-JVM
-# call each, which dwarfs the work itself on small batches.
-
-
-def in_set_expr(column: str, values) -> Column:
-    """True where ``column`` equals one of ``values`` exactly."""
-    values = list(values)
-    if not values:
-        return F.lit(False)
-    return F.expr(f"{quoted(column)} IN {sql_set(values)}")
-
-
-def count_in(tokens: str, values) -> Column:
-    """How many elements of the array column ``tokens`` are in ``values``."""
-    values = list(values)
-    if not values:
-        return F.lit(0)
-    return F.expr(f"size(filter({quoted(tokens)}, _t -> _t IN {sql_set(values)}))")
-
-
-def segment(df: DataFrame, tokens: str, out: str, lexicon, max_len: int = 3,
-            member: Callable[[str, int], str] | None = None) -> DataFrame:
+def segment(df: DataFrame, tokens: str, out: str, lexicon: Lookup, max_len: int = 3) -> DataFrame:
     """Add column ``out``: greedy left-to-right longest-match segmentation of ``tokens``.
 
     At each position the longest run of ``max_len`` .. 2 adjacent word tokens
     whose '_'-joined text is in the lexicon becomes one token, and scanning
     continues after it; otherwise the token passes through alone.
 
-    ``member(run_text_sql, k)`` gives the SQL test that the run of ``k`` tokens
-    starting at position ``i`` is a lexicon word; by default it is an ``IN``
-    test against ``lexicon`` as literals.
-
     Expressions referenced inside a Spark lambda are evaluated on every call,
     so the scan works on materialized columns only: first the tokens, then one
     ``struct<len, text>`` per position (the longest match there), and finally an
     ``aggregate`` whose step touches nothing but its own element.
     """
     tok_name, cand_name = f"_{out}_tok", f"_{out}_cand"
-    tok = quoted(tok_name)
-    if member is None:
-        lex = sql_set(lexicon) if lexicon else None
-        member = (lambda run, k: f"{run} IN {lex}") if lex else None
-    word = sql_string(WORD_TOKEN_PATTERN)
-    cases = []
-    if member is not None:
-        for k in range(max_len, 1, -1):
-            run = f"slice({tok}, _i + 1, {k})"
-            cases.append(
-                f"WHEN _i + {k} <= size({tok}) AND forall({run}, _w -> _w RLIKE {word}) "
-                f"AND {member(f'array_join({run}, {chr(39)}_{chr(39)})', k)} "
-                f"THEN named_struct('len', {k}, 'text', array_join({run}, '_'))")
-    candidates = (f"transform({tok}, (_t, _i) -> CASE {' '.join(cases)} "
-                  f"ELSE named_struct('len', 1, 'text', _t) END)")
-    scan = (f"aggregate({quoted(cand_name)}, named_struct('out', cast(array() AS array<string>), 'skip', 0), "
-            f"(_acc, _e) -> CASE WHEN _acc.skip > 0 THEN named_struct('out', _acc.out, 'skip', _acc.skip - 1) "
-            f"ELSE named_struct('out', array_append(_acc.out, _e.text), 'skip', _e.len - 1) END, _acc -> _acc.out)")
-    return (df.withColumn(tok_name, F.col(tokens))
-            .withColumn(cand_name, F.expr(candidates))
-            .withColumn(out, F.expr(scan))
-            .drop(tok_name, cand_name))
+    tok = F.col(tok_name)
+
+    def match(length: int, text: Column) -> Column:
+        return F.struct(F.lit(length).alias("len"), text.alias("text"))
 
+    def joined(i: Column, k: int) -> Column:
+        run = F.slice(tok, i + 1, k)
+        text = F.array_join(run, "_")
+        whole = (i + k <= F.size(tok)) & F.forall(run, lambda w: w.rlike(WORD_TOKEN_PATTERN))
+        return F.when(whole & lexicon.holds(text), match(k, text))
 
-def word_runs(tokens: str, max_len: int = 3) -> Column:
-    """``array<struct<i, k, text>>``: every run of 2..``max_len`` word tokens, '_'-joined."""
-    tok = quoted(tokens)
-    word = sql_string(WORD_TOKEN_PATTERN)
-    parts = []
-    for k in range(2, max_len + 1):
-        run = f"slice({tok}, _i + 1, {k})"
-        parts.append(f"filter(transform({tok}, (_t, _i) -> CASE WHEN _i + {k} <= size({tok}) "
-                     f"AND forall({run}, _w -> _w RLIKE {word}) "
-                     f"THEN named_struct('i', _i, 'k', {k}, 'text', array_join({run}, '_')) END), _x -> _x IS NOT NULL)")
-    return F.expr(f"concat({', '.join(parts)})")
+    def longest(token: Column, i: Column) -> Column:
+        return F.coalesce(*[joined(i, k) for k in range(max_len, 1, -1)], match(1, token))
+
+    def step(state: Column, element: Column) -> Column:
+        skipped = F.struct(state["out"].alias("out"), (state["skip"] - 1).alias("skip"))
+        taken = F.struct(F.array_append(state["out"], element["text"]).alias("out"), (element["len"] - 1).alias("skip"))
+        return F.when(state["skip"] > 0, skipped).otherwise(taken)
+
+    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("skip"))
+    return (df.withColumn(tok_name, F.col(tokens))
+            .withColumn(cand_name, F.transform(tok, longest))
+            .withColumn(out, F.aggregate(cand_name, start, step, lambda state: state["out"]))
+            .drop(tok_name, cand_name))
 
 
-def expand(tokens: str, slang: dict[str, str | None]) -> Column:
+def expand(tokens: str, slang: Lookup) -> Column:
     """Replace slang tokens of the array column ``tokens`` by their expansion words, once.
 
     Matching is exact and case-sensitive; keys holding a space never match a
     token. Expansion words are the non-empty pieces of the expansion split on
-    spaces, so a null or blank expansion removes the token. The map lookup is
-    guarded by the hash-set test, so only actual slang tokens search the map.
+    spaces, so a null or blank expansion removes the token.
     """
-    keys = sorted(k for k in slang if " " not in k)
-    if not keys:
-        return F.col(tokens)
-    pairs = ", ".join(f"{sql_string(k)}, {sql_string(slang[k]) if slang[k] is not None else 'CAST(NULL AS STRING)'}"
-                      for k in keys)
-    return F.expr(
-        f"flatten(transform({quoted(tokens)}, _t -> CASE WHEN _t IN {sql_set(keys)} "
-        f"THEN filter(coalesce(split(try_element_at(map({pairs}), _t), ' '), cast(array() AS array<string>)), _w -> _w != '') "
-        f"ELSE array(_t) END))")
-
-
-def drop_stop_words(tokens: str, stop_words) -> Column:
-    """Drop elements of the array column ``tokens`` equal to a stop word, keeping order and repeats."""
-    stop_words = list(stop_words)
-    if not stop_words:
-        return F.col(tokens)
-    return F.expr(f"filter({quoted(tokens)}, _t -> NOT _t IN {sql_set(stop_words)})")
-
-
-@dataclass
+    return F.flatten(F.transform(tokens, lambda t: F.when(
+        slang.holds(t), F.filter(F.split(slang.value(t), " "), lambda w: w != "")).otherwise(F.array(t))))
+
+
+@dataclass(frozen=True)
 class TextDictionaries:
-    """The three cleaning dictionaries, as literals."""
+    """The three cleaning dictionaries; one that is left out is empty."""
 
-    lexicon: list[str] = field(default_factory=list)
-    slang: dict[str, str | None] = field(default_factory=dict)
-    stop_words: list[str] = field(default_factory=list)
+    lexicon: Lookup = Lookup()
+    slang: Lookup = Lookup()
+    stop_words: Lookup = Lookup()
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame | None = None, slang: DataFrame | None = None,
-                    stop_words: DataFrame | None = None,
-                    max_entries: int = MAX_LITERAL_ENTRIES) -> "TextDictionaries":
-        """Load dictionary tables after checking that each is small enough.
+                    stop_words: DataFrame | None = None) -> "TextDictionaries":
+        """Load dictionary tables.
 
         ``slang`` must already hold one row per key (see
         ``operators.dictionaries.slang_dictionary``).
         """
-        out = cls()
-        if lexicon is not None:
-            out.lexicon = [r[0] for r in _bounded(lexicon.select("word").distinct(), max_entries, "lexicon")]
-        if slang is not None:
-            out.slang = {r[0]: r[1] for r in _bounded(slang.select("slang", "expansion"), max_entries, "slang")}
-        if stop_words is not None:
-            out.stop_words = [r[0] for r in _bounded(stop_words.select("word").distinct(), max_entries, "stop words")]
-        return out
+        def words(table: DataFrame | None) -> Lookup:
+            return Lookup.from_table(table.select("word").distinct(), "word") if table is not None else Lookup()
+
+        expansions = Lookup.from_table(slang, "slang", "expansion") if slang is not None else Lookup()
+        return cls(words(lexicon), expansions, words(stop_words))
 
     def with_segmented(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
         """Add ``out``: the token column ``tokens`` with lexicon words joined."""
-        df = df.withColumn(out, F.col(tokens))
-        return segment(df, out, out, self.lexicon) if self.lexicon else df
+        return segment(df, tokens, out, self.lexicon) if self.lexicon.packed else df.withColumn(out, F.col(tokens))
 
     def with_slang(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
         """Add ``out``: the token column ``tokens`` with slang expanded."""
-        return df.withColumn(out, expand(tokens, self.slang))
+        return df.withColumn(out, expand(tokens, self.slang) if self.slang.packed else F.col(tokens))
 
     def with_stops_removed(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        """Add ``out``: the token column ``tokens`` without stop words."""
-        return df.withColumn(out, drop_stop_words(tokens, self.stop_words))
+        """Add ``out``: the token column ``tokens`` without stop words, order and repeats kept."""
+        return df.withColumn(out, F.filter(tokens, lambda t: ~self.stop_words.holds(t)))
 
     def with_hit_count(self, df: DataFrame, tokens: str, out: str, which: str) -> DataFrame:
         """Add ``out``: how many elements of ``tokens`` are slang keys (``which="slang"``) or stop words."""
-        values = list(self.slang) if which == "slang" else self.stop_words
-        return df.withColumn(out, count_in(tokens, values))
+        words = self.slang if which == "slang" else self.stop_words
+        return df.withColumn(out, F.size(F.filter(tokens, words.holds)))
 
     def with_expanded_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add ``out``: tokens of ``text`` segmented and slang-expanded, before stop words."""
         df = spread(df).withColumn(out, tokenize(F.col(text)))
-        if self.lexicon:
-            df = segment(df, out, out, self.lexicon)
-        return df.withColumn(out, expand(out, self.slang))
+        return self.with_slang(self.with_segmented(df, out, out), out, out)
 
     def with_clean_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add ``out``: tokens segmented, slang-expanded and stripped of stop words."""
-        df = self.with_expanded_tokens(df, text, out)
-        return df.withColumn(out, drop_stop_words(out, self.stop_words))
+        return self.with_stops_removed(self.with_expanded_tokens(df, text, out), out, out)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -225,15 +147,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
-
-
-class DictionaryTooLarge(ValueError):
-    """A dictionary is too large to apply as literals; use ``JoinedDictionaries``."""
-
-
-def _bounded(df: DataFrame, limit: int, what: str):
-    """Collect a dictionary only after its row count is known to be within ``limit``."""
-    n = df.count()
-    if n > limit:
-        raise DictionaryTooLarge(f"{what} dictionary has {n} entries, above {limit}")
-    return df.collect()

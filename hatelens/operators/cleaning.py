@@ -1,133 +1,22 @@
-"""Corpus text cleaning with dictionaries loaded from tables.
-
-Two ways to apply the dictionaries, with the same results:
-
-* ``TextDictionaries`` (``functions.text``): dictionaries within a checked
-  size become literal hash sets and a map inside one projection; no shuffle.
-* ``JoinedDictionaries``: dictionaries of any size stay DataFrames. Candidate
-  word runs and tokens are exploded with their positions, joined to the
-  dictionaries (the planner broadcasts a small side and shuffles a large one)
-  and regrouped per row key. Each group is one text, so its size is bounded
-  by the text's length.
-
-``load_dictionaries`` picks the literal form and falls back to joins when a
-dictionary is over the bound.
-"""
+"""Corpus text cleaning with dictionaries loaded from tables."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hatelens.functions import text as X
-from hatelens.functions.text import DictionaryTooLarge, TextDictionaries
-from hatelens.operators.dictionaries import slang_dictionary, stop_word_set
-
-
-@dataclass
-class JoinedDictionaries:
-    """Cleaning dictionaries kept as DataFrames and applied with joins."""
-
-    lexicon: DataFrame | None
-    slang: DataFrame | None
-    stop_words: DataFrame | None
-    key: str = "_row"
-
-    def _keyed(self, df: DataFrame) -> tuple[DataFrame, str]:
-        if self.key in df.columns:
-            return df, self.key
-        # A stable per-row key: checkpointing fixes the generated ids, so every
-        # pass over the rows sees the same ones.
-        return df.withColumn(self.key, F.monotonically_increasing_id()).checkpoint(eager=True), self.key
-
-    def _segment(self, df: DataFrame, tokens: str, key: str) -> DataFrame:
-        if self.lexicon is None:
-            return df
-        runs = (df.select(key, F.explode_outer(X.word_runs(tokens)).alias("r")).filter(F.col("r").isNotNull())
-                .select(key, F.col("r.i").alias("i"), F.col("r.k").alias("k"), F.col("r.text").alias("word")))
-        hits = runs.join(self.lexicon.select("word").distinct(), "word", "left_semi")
-        matched = hits.groupBy(key).agg(F.collect_list(F.struct("i", "k")).alias("_hits"))
-        withm = (df.join(matched, key, "left")
-                 .withColumn("_hits", F.coalesce("_hits", F.array().cast("array<struct<i:int,k:int>>"))))
-        def member(run: str, k: int) -> str:
-            return f"array_contains(_hits, named_struct('i', _i, 'k', {k}))"
-        return X.segment(withm, tokens, tokens, None, member=member).drop("_hits")
-
-    def _expand_and_filter(self, df: DataFrame, tokens: str, key: str, drop_stops: bool) -> DataFrame:
-        occ = (df.select(key, F.posexplode_outer(tokens).alias("pos", "token")).filter(F.col("pos").isNotNull()))
-        if self.slang is not None:
-            d = self.slang.select(F.col("slang").alias("token"), "expansion", F.lit(True).alias("_is_key"))
-            occ = occ.join(d.filter(~F.col("token").contains(" ")), "token", "left")
-            pieces = F.when(F.col("_is_key").isNotNull(),
-                            F.filter(F.coalesce(F.split("expansion", " "), F.array().cast("array<string>")),
-                                     lambda w: w != "")).otherwise(F.array("token"))
-        else:
-            pieces = F.array("token")
-        words = (occ.select(key, "pos", F.posexplode_outer(pieces).alias("sub", "word"))
-                 .filter(F.col("sub").isNotNull()))
-        if drop_stops and self.stop_words is not None:
-            words = words.join(self.stop_words.select(F.col("word")).distinct(), "word", "left_anti")
-        regrouped = words.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "sub", "word"))).alias("_w"))
-        return (df.drop(tokens).join(regrouped, key, "left")
-                .withColumn(tokens, F.coalesce(F.transform("_w", lambda x: x["word"]), F.array().cast("array<string>")))
-                .drop("_w"))
-
-    def _run(self, df: DataFrame, text: str, out: str, drop_stops: bool) -> DataFrame:
-        keyed, key = self._keyed(df)
-        added = key not in df.columns
-        toks = keyed.withColumn(out, X.tokenize(F.col(text)))
-        toks = self._segment(toks, out, key)
-        result = self._expand_and_filter(toks, out, key, drop_stops)
-        return result.drop(key) if added else result
-
-    def _per_token(self, df: DataFrame, tokens: str, out: str, slang: bool, stops: bool) -> DataFrame:
-        keyed, key = self._keyed(df)
-        added = key not in df.columns
-        work = JoinedDictionaries(None, self.slang if slang else None, self.stop_words if stops else None, key)
-        result = work._expand_and_filter(keyed.withColumn(out, F.col(tokens)), out, key, drop_stops=stops)
-        return result.drop(key) if added else result
-
-    def with_segmented(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        keyed, key = self._keyed(df)
-        result = self._segment(keyed.withColumn(out, F.col(tokens)), out, key)
-        return result.drop(key) if key not in df.columns else result
-
-    def with_slang(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        return self._per_token(df, tokens, out, slang=True, stops=False)
-
-    def with_stops_removed(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        return self._per_token(df, tokens, out, slang=False, stops=True)
-
-    def with_hit_count(self, df: DataFrame, tokens: str, out: str, which: str) -> DataFrame:
-        keyed, key = self._keyed(df)
-        words = (self.slang.select(F.col("slang").alias("token")) if which == "slang"
-                 else self.stop_words.select(F.col("word").alias("token"))).distinct()
-        occ = keyed.select(key, F.explode_outer(tokens).alias("token")).filter(F.col("token").isNotNull())
-        hits = occ.join(words, "token", "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias(out))
-        result = keyed.join(hits, key, "left").withColumn(out, F.coalesce(out, F.lit(0)))
-        return result.drop(key) if key not in df.columns else result
-
-    def with_expanded_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        return self._run(df, text, out, drop_stops=False)
-
-    def with_clean_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        return self._run(df, text, out, drop_stops=True)
+from hatelens.functions.text import TextDictionaries
+from hatelens.operators.dictionaries import slang_dictionary
 
 
 def load_dictionaries(lexicon: DataFrame | None, slang_terms: DataFrame | None,
-                      stop_words: DataFrame | None, max_entries: int = X.MAX_LITERAL_ENTRIES):
-    """Dictionaries for cleaning: literal sets when each is within ``max_entries``, else joins."""
+                      stop_words: DataFrame | None) -> TextDictionaries:
+    """Dictionaries for cleaning; the first line of a repeated slang key wins."""
     slang = slang_dictionary(slang_terms) if slang_terms is not None else None
-    stops = stop_word_set(stop_words) if stop_words is not None else None
-    try:
-        return TextDictionaries.from_tables(lexicon=lexicon, slang=slang, stop_words=stops, max_entries=max_entries)
-    except DictionaryTooLarge:
-        return JoinedDictionaries(lexicon=lexicon, slang=slang, stop_words=stops)
+    return TextDictionaries.from_tables(lexicon=lexicon, slang=slang, stop_words=stop_words)
 
 
-def with_clean_text(df: DataFrame, text: str, out: str, dicts) -> DataFrame:
+def with_clean_text(df: DataFrame, text: str, out: str, dicts: TextDictionaries) -> DataFrame:
     """Add ``out``: tokens segmented, slang expanded, stop words dropped, joined by spaces."""
     tmp = f"_{out}_tokens"
     return (dicts.with_clean_tokens(df, text, tmp)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hatelens.functions import text as X
+from hatelens.functions.lookup import Lookup
 from hatelens.plans import text as TX
 from tests import brute
 
@@ -20,7 +21,10 @@ STOP = ["không", "chúng", "chung_ta", "a "]
 
 
 def clean(spark, texts):
-    d = X.TextDictionaries(lexicon=LEXICON, slang=SLANG, stop_words=STOP)
+    d = X.TextDictionaries.from_tables(
+        lexicon=spark.createDataFrame([(w,) for w in LEXICON], "word string"),
+        slang=spark.createDataFrame(list(SLANG.items()), "slang string, expansion string"),
+        stop_words=spark.createDataFrame([(w,) for w in STOP], "word string"))
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, content string")
     out = d.with_clean_tokens(df, "content", "toks").orderBy("id").collect()
     return [" ".join(r["toks"]) for r in out]
@@ -54,11 +58,20 @@ def test_whitespace_split_includes_no_break_space(spark):
     assert df.select(X.whitespace_split(F.col("t"))).first()[0] == ["a", "b", "c", "d"]
 
 
-def test_sql_literals_escape_quotes_and_backslashes(spark):
-    values = ["it's", "back\\slash", "plain"]
-    df = spark.createDataFrame([(v,) for v in values + ["other"]], "w string")
-    got = df.select(X.in_set_expr("w", values).alias("m")).collect()
-    assert [r["m"] for r in got] == [True, True, True, False]
+def test_lookup_finds_exactly_its_keys(spark):
+    entries = {"it's": "a 'b'", "back\\slash": "c\td\ne", "plain": None, "": "empty", "\x1f": "x", "$1.*": "$2", "😀": "ô"}
+    table = spark.createDataFrame([*entries.items(), ("two\nlines", "never"), (None, "never")], "k string, v string")
+    lookup = Lookup.from_table(table, "k", "v")
+    others = ["other", "plai", "plain ", "lain", "two", "lines", "*"]
+    df = spark.createDataFrame([(w,) for w in [*entries, *others]], "w string")
+    got = {r.w: r.v if r.m else "absent" for r in df.select(
+        "w", lookup.holds(F.col("w")).alias("m"), lookup.value(F.col("w")).alias("v")).collect()}
+    assert got == {**{k: v or "" for k, v in entries.items()}, **{w: "absent" for w in others}}
+
+
+def test_empty_lookup_holds_nothing(spark):
+    lookup = Lookup.from_table(spark.createDataFrame([], "word string"), "word")
+    assert spark.range(1).select(lookup.holds(F.lit("a"))).first()[0] is False
 
 
 @pytest.fixture(scope="module")
@@ -136,17 +149,3 @@ def test_segment_sentences_never_joins_across_sentences(spark, tmp_path):
         tmp_path / "word_lexicon.parquet")
     got = {r.id: r.text for r in TX.segment_sentences(spark, str(tmp_path)).collect()}
     assert got == {1: "xin_chao . ban hom_nay", 2: "hom nay xin_chao !"}
-
-
-@pytest.mark.parametrize("job", ["segment_words", "segment_sentences", "expand_slang", "remove_stop_words",
-                                 "clean_corpus_text", "slang_hit_count", "stop_word_hit_count", "top_tokens_by_level"])
-def test_join_path_equals_literal_path(spark, odd_dir, job):
-    """Dictionaries over the literal bound are applied with joins, with the same results."""
-    fn = getattr(TX, job)
-    literal = sorted(map(tuple, fn(spark, odd_dir).collect()), key=repr)
-    spark.conf.set("hatelens.dictionary.maxLiteralEntries", "10")
-    try:
-        joined = sorted(map(tuple, fn(spark, odd_dir).collect()), key=repr)
-    finally:
-        spark.conf.unset("hatelens.dictionary.maxLiteralEntries")
-    assert joined == literal
