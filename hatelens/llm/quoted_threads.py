@@ -1,14 +1,14 @@
 """Conversations from messages that quote each other.
 
 Quote marks give each line its level. The paragraphs of each level are normalised and hashed, and
-the hashes of quoted paragraphs are joined to the message that first wrote them. A message answers
-the latest message that it quotes directly. Following those links to their start sorts messages
+the hashes of quoted paragraphs are matched to the latest earlier message that wrote them. A message
+answers the latest message that it quotes directly. Following those links to their start sorts messages
 into conversations, in which each answer comes after what it answers and nothing is said twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hatelens.llm.common import stored
@@ -47,9 +47,12 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     passages = stored(levels.select("thread_id", "number", "level", F.explode(_paragraphs(F.col("level"))).alias("passage"))
                       .select("thread_id", "number", "level", F.xxhash64(_normal(F.col("passage"))).alias("passage")), "passages")
 
-    written = passages.where("level = 0").groupBy("thread_id", "passage").agg(F.min("number").alias("source"))
-    links = stored(passages.where("level = 1").distinct().join(written, ["thread_id", "passage"])
-                   .where("source < number").groupBy("thread_id", "number").agg(F.max("source").alias("reply_to")), "replies")
+    # One ordered pass over a passage's writers and quoters: pairs of them would grow with the square of a common phrase.
+    earlier = Window.partitionBy("thread_id", "passage").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+    uses = passages.where("level < 2 AND thread_id IS NOT NULL AND number IS NOT NULL").withColumn(
+        "source", F.max(F.when(F.col("level") == 0, F.col("number"))).over(earlier))
+    links = stored(uses.where("level = 1 AND source IS NOT NULL")
+                   .groupBy("thread_id", "number").agg(F.max("source").alias("reply_to")), "replies")
 
     # Each round doubles the distance that a message looks back; messages that reached an opening sit out.
     paths = reached = None

@@ -182,3 +182,13 @@ def test_quotes_become_conversations(spark):
         ("t", 1, 1, None, 0, "Shall we meet?\n\nAt noon?", 0), ("t", 1, 2, 1, 1, "Yes.", 1), ("t", 1, 4, 2, 2, "Good.", 2),
         ("t", 3, 3, None, 0, "New subject", 0), ("t", 5, 5, None, 0, "Hm.", 1), ("u", 1, 1, None, 0, "", 0)]
     assert quoted_threads.link_quotes(messages.limit(0)).count() == 0
+
+
+def test_repeated_passage_links_to_its_latest_writer(spark):
+    # Made-up chat turns.
+    rows = [("t", 1, "Noon?"), ("t", 2, "> Noon?\nYes."), ("t", 3, "> Yes.\nBring tea?"), ("t", 4, "> Bring tea?\nYes."),
+            ("t", 5, "> Yes.\nYes."), (None, 1, "Yes."), (None, 2, "> Yes."), ("t", None, "> Yes.")]
+    messages = spark.createDataFrame([(*row, "a") for row in rows], "thread_id string, number long, text string, role string")
+    found = {(r.thread_id, r.number): (r.opening, r.reply_to, r.depth) for r in quoted_threads.link_quotes(messages).collect()}
+    assert found == {("t", 1): (1, None, 0), ("t", 2): (1, 1, 1), ("t", 3): (1, 2, 2), ("t", 4): (1, 3, 3), ("t", 5): (1, 4, 4),
+                     (None, 1): (1, None, 0), (None, 2): (2, None, 0), ("t", None): (None, None, 0)}
