@@ -4,7 +4,8 @@ Four kinds of spans with a firm format (e-mail addresses, IP addresses, card and
 always reported. Looser candidates, such as spelled-out addresses or phone numbers without a country
 code, are put to labelers: formats, gazetteers and the words around a span each vote for,
 against or not at all. Expectation-maximisation estimates how reliable each labeler is from the
-votes alone, and the resulting probabilities train a logistic classifier that decides.
+votes, with the firm spans as known personal data, and the resulting probabilities train a logistic
+classifier that decides.
 """
 
 from __future__ import annotations
@@ -77,6 +78,23 @@ def firm_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _ending_vote(address: str) -> str:
+    return "+" if re.split(r"[^A-Za-z0-9-]+", address.lower().rstrip(")]"))[-1] in DOMAIN_ENDINGS else "-"
+
+
+def _surrounding_votes(text: str, start: int, end: int) -> str:
+    """The votes of the context and border labelers."""
+    before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+    near = "+" if CONTACT_WORDS.search(before) else "-" if OTHER_WORDS.search(before) else "0"
+    return near + ("-" if re.match(r"\s*[%$€=*/^]", after) or re.search(r"[%$€=*/^#]\s*$", before) else "0")
+
+
+def known_votes(text: str, firm: list[tuple[str, int, int]]) -> list[tuple[str, str]]:
+    """Kind and votes of the firm e-mail addresses and phone numbers, without votes on the format that they were found by."""
+    return [(kind, "0" + (_ending_vote(text[start:end]) if kind == "email" else "0") + _surrounding_votes(text, start, end))
+            for kind, start, end in firm if kind in ("email", "phone")]
+
+
 def loose_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str]]:
     """Other spans that may be personal data, each with its votes and shape as a short code.
 
@@ -90,17 +108,14 @@ def loose_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple
             if any(start < b and a < end for _, a, b in taken):
                 continue
             digits = re.sub("[^0-9]", "", match[0])
-            before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
             if kind == "email":
                 shaped = "+" if re.search(r"[(\[](?:at|dot)[)\]]", match[0], re.I) else "-" if match[0].count(" ") > 3 else "0"
-                listed = "+" if re.split(r"[^A-Za-z0-9-]+", match[0].lower().rstrip(")]"))[-1] in DOMAIN_ENDINGS else "-"
+                listed = _ending_vote(match[0])
             else:
                 shaped = "+" if 9 <= len(digits) <= 12 else "-"
                 listed = "+" if match[0][0] in "(0" else "-" if digits[:2] in ("19", "20") else "0"
-            near = "+" if CONTACT_WORDS.search(before) else "-" if OTHER_WORDS.search(before) else "0"
-            border = "-" if re.match(r"\s*[%$€=*/^]", after) or re.search(r"[%$€=*/^#]\s*$", before) else "0"
             separators = "".join(sorted(set(re.sub(r"[\w]", "", match[0]))))[:4]
-            found.append((kind, start, end, f"{shaped}{listed}{near}{border}{min(len(digits), 16) // 4}{separators}"))
+            found.append((kind, start, end, f"{shaped}{listed}{_surrounding_votes(text, start, end)}{min(len(digits), 16) // 4}{separators}"))
     return found
 
 
@@ -110,50 +125,56 @@ def _span_text(spans: list[tuple[str, int, int]]) -> str:
 
 
 CANDIDATES = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("code", pa.string())]))
+KNOWN = pa.list_(pa.struct([("kind", pa.string()), ("code", pa.string())]))
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        firm, loose = [], []
+        firm, loose, known = [], [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             firm.append(firm_spans(text))
             loose.append([dict(zip(("kind", "start", "end", "code"), c)) for c in loose_candidates(text, firm[-1])])
+            known.append([dict(zip(("kind", "code"), k)) for k in known_votes(text, firm[-1])])
         counts = [pa.array([sum(s[0] == kind for s in spans) for spans in firm], pa.int64()) for kind in KINDS]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *counts, pa.array([_span_text(spans) for spans in firm]), pa.array(loose, CANDIDATES)],
-            ["doc_id", *[f"n_{kind}" for kind in KINDS], "firm", "loose"])
+            [batch.column("doc_id"), *counts, pa.array([_span_text(spans) for spans in firm]), pa.array(loose, CANDIDATES),
+             pa.array(known, KNOWN)],
+            ["doc_id", *[f"n_{kind}" for kind in KINDS], "firm", "loose", "known"])
 
 
-def vote_reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def vote_reliabilities(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The probability that each row of votes (1, -1 or 0) marks personal data.
 
-    Expectation-maximisation over two classes in which labelers vote independently; ``counts`` is
-    how often each row occurs. Majorities are the starting point.
+    Expectation-maximisation over how often each labeler is right when it votes; ``counts`` is how
+    often each row occurs. Majorities are the starting point. Rows that are ``known`` to be personal
+    data stay so, and no labeler counts against its own vote, so the two classes can't swap.
     """
-    truth = 1 / (1 + np.exp(-votes.sum(axis=1, dtype=float)))
+    truth = np.where(known, 1, 1 / (1 + np.exp(-votes.sum(axis=1, dtype=float))))
+    cast = (np.abs(votes) * counts[:, None]).sum(axis=0)
     for _ in range(rounds):
-        share = np.clip((truth * counts).sum() / counts.sum(), 0.01, 0.99)
-        odds = np.full(len(votes), np.log(share / (1 - share)))
-        for value in (-1, 0, 1):
-            cast = votes == value
-            yes = (cast * (truth * counts)[:, None]).sum(axis=0) + 1
-            no = (cast * ((1 - truth) * counts)[:, None]).sum(axis=0) + 1
-            odds += cast @ np.log(yes / ((truth * counts).sum() + 3) / (no / (((1 - truth) * counts).sum() + 3)))
-        truth = 1 / (1 + np.exp(-odds))
+        share = np.clip((truth * counts)[~known].sum() / counts[~known].sum(), 0.01, 0.99)
+        right = (np.where(votes > 0, truth[:, None], 1 - truth[:, None]) * np.abs(votes) * counts[:, None]).sum(axis=0)
+        right = np.clip((right + 2) / (cast + 3), 0.5, 0.99)
+        odds = np.log(share / (1 - share)) + votes @ np.log(right / (1 - right))
+        truth = np.where(known, 1, 1 / (1 + np.exp(-odds)))
     return truth
 
 
-def accepted_codes(groups: list[tuple[str, str, int]]) -> set[tuple[str, str]]:
-    """Train the span classifier on counted (kind, code) groups and return those it accepts."""
+def accepted_codes(groups: list[tuple[str, str, int]], known: list[tuple[str, str, int]]) -> set[tuple[str, str]]:
+    """Train the span classifier on counted (kind, code) groups and return those it accepts.
+
+    ``known`` has the counted votes of spans that are personal data for certain.
+    """
     accepted = set()
     for kind in KINDS:
         own = [(code, n) for k, code, n in groups if k == kind]
         if not own:
             continue
+        sure = [(code, n) for k, code, n in known if k == kind]
+        votes = np.array([[{"+": 1, "-": -1, "0": 0}[v] for v in code[:4]] for code, _ in own + sure])
+        truth = vote_reliabilities(votes, np.array([n for _, n in own + sure], float), np.arange(len(votes)) >= len(own))[:len(own)]
         counts = np.array([n for _, n in own], float)
-        votes = np.array([[{"+": 1, "-": -1, "0": 0}[v] for v in code[:4]] for code, _ in own])
-        truth = vote_reliabilities(votes, counts)
         names = sorted({f"{i}{c}" for code, _ in own for i, c in enumerate(code[:5])} | {c for code, _ in own for c in code[5:]})
         features = np.array([[1.0] + [float(name in {f"{i}{c}" for i, c in enumerate(code[:5])} | set(code[5:]))
                                       for name in names] for code, _ in own])
@@ -163,9 +184,7 @@ def accepted_codes(groups: list[tuple[str, str, int]]) -> set[tuple[str, str]]:
             slope = features.T @ (counts * (truth - chance)) - 0.1 * weights
             curve = (features * (counts * chance * (1 - chance))[:, None]).T @ features + 0.1 * np.eye(len(weights))
             weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
-        for (code, _), score, vote in zip(own, features @ weights, votes):
-            if score > 0 and vote.sum() > 0:
-                accepted.add((kind, code))
+        accepted |= {(kind, code) for (code, _), score in zip(own, features @ weights) if score > 0}
     return accepted
 
 
@@ -179,10 +198,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = stored(id_and_text(docs).mapInArrow(
         _found, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, firm string, "
-        "loose array<struct<kind: string, start: bigint, end: bigint, code: string>>"), "personal-data")
+        "loose array<struct<kind: string, start: bigint, end: bigint, code: string>>, "
+        "known array<struct<kind: string, code: string>>"), "personal-data")
     # Codes have few values by construction, whatever the number of candidates.
-    groups = found.select(F.explode("loose").alias("c")).groupBy("c.kind", "c.code").count().collect()
-    accepted = accepted_codes([(row["kind"], row["code"], row["count"]) for row in groups])
+    groups, known = ([(row["kind"], row["code"], row["count"]) for row in found.select(F.explode(column).alias("c"))
+                      .groupBy("c.kind", "c.code").count().orderBy("kind", "code").collect()] for column in ("loose", "known"))
+    accepted = accepted_codes(groups, known)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,6 +148,15 @@ def test_loose_personal_data(spark):
     assert found[20].spans == "" and len(found) == len(texts) + 1
 
 
+def test_known_addresses_teach_which_labelers_to_trust(spark):
+    # Made-up contact details.
+    hidden = "ask name (at) firm (dot) pl for more"
+    texts = [hidden, "version 3 of look at the dot matrix", *[f"ask someone{i}@example.pl" for i in range(20)],
+             *[f"mail someone{i} (at) example (dot) com" for i in range(5)]]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert found[0] == f"email:4:{hidden.index(' for')}" and found[1] == "" and found[22].startswith("email:5:")
+
+
 def test_firm_credentials_match_plain_regexes(spark):
     patterns = {
         "assign": (r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
