@@ -34,6 +34,9 @@ HIDDEN_EMAIL = re.compile(
     r"(?<![\w.])[A-Za-z0-9._-]{2,64} ?(?:@|\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{2,63}"
     r"(?: ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]{2,63}){1,3}(?!\w)", re.IGNORECASE)
 NUMBER_GROUPS = re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ .-]{1,2}[0-9]{2,5}){2,4}(?![\w-])")
+#: Numbers of 8 to 15 digits in two groups or unbroken.
+LONG_GROUPS = re.compile(r"(?<![\w.+-])\(?(?:%s|[0-9]{8,15}\)?)(?![\w-])" % "|".join(
+    rf"[0-9]{{{n}}}\)?[ .-]{{1,2}}[0-9]{{{max(2, 8 - n)},{15 - n}}}" for n in range(2, 14)))
 
 #: Top-level domains of most addresses.
 DOMAIN_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "it", "uk", "vn", "eu", "ch", "at"}
@@ -42,6 +45,9 @@ CONTACT_WORDS = re.compile(r"\b(?:e-?mail|mail|contact|write|phone|tel|call|fax|
 OTHER_WORDS = re.compile(r"\b(?:version|isbn|issn|page|pages|chapter|figure|table|order|serial|build|rfc|pp|vol)\b", re.I)
 CONTEXT = 40
 
+#: The highest probability of a candidate on which no labeler votes: without evidence, a number is just a number.
+MOST_LIKELY_UNASKED = 0.4
+
 
 def passes_luhn(digits: str) -> bool:
     doubled = [int(d) * 2 for d in digits[-2::-2]]
@@ -102,8 +108,9 @@ def loose_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple
     (+, - or 0); the rest is the shape: the number of digits in steps and the separators.
     """
     found = []
-    for kind, pattern in (("email", HIDDEN_EMAIL), ("phone", NUMBER_GROUPS)):
-        for match in pattern.finditer(text):
+    ungrouped = NUMBER_GROUPS.sub(lambda match: "\n" * len(match[0]), text)
+    for kind, pattern, searched in (("email", HIDDEN_EMAIL, text), ("phone", NUMBER_GROUPS, text), ("phone", LONG_GROUPS, ungrouped)):
+        for match in pattern.finditer(searched):
             start, end = match.span()
             if any(start < b and a < end for _, a, b in taken):
                 continue
@@ -112,7 +119,7 @@ def loose_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple
                 shaped = "+" if re.search(r"[(\[](?:at|dot)[)\]]", match[0], re.I) else "-" if match[0].count(" ") > 3 else "0"
                 listed = _ending_vote(match[0])
             else:
-                shaped = "+" if 9 <= len(digits) <= 12 else "-"
+                shaped = "-" if not 9 <= len(digits) <= 12 else "0" if match[0].isdigit() else "+"
                 listed = "+" if match[0][0] in "(0" else "-" if digits[:2] in ("19", "20") else "0"
             separators = "".join(sorted(set(re.sub(r"[\w]", "", match[0]))))[:4]
             found.append((kind, start, end, f"{shaped}{listed}{_surrounding_votes(text, start, end)}{min(len(digits), 16) // 4}{separators}"))
@@ -153,7 +160,7 @@ def vote_reliabilities(votes: np.ndarray, counts: np.ndarray, known: np.ndarray,
     truth = np.where(known, 1, 1 / (1 + np.exp(-votes.sum(axis=1, dtype=float))))
     cast = (np.abs(votes) * counts[:, None]).sum(axis=0)
     for _ in range(rounds):
-        share = np.clip((truth * counts)[~known].sum() / counts[~known].sum(), 0.01, 0.99)
+        share = np.clip((truth * counts)[~known].sum() / counts[~known].sum(), 0.01, MOST_LIKELY_UNASKED)
         right = (np.where(votes > 0, truth[:, None], 1 - truth[:, None]) * np.abs(votes) * counts[:, None]).sum(axis=0)
         right = np.clip((right + 2) / (cast + 3), 0.5, 0.99)
         odds = np.log(share / (1 - share)) + votes @ np.log(right / (1 - right))

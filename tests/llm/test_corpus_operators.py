@@ -157,6 +157,13 @@ def test_known_addresses_teach_which_labelers_to_trust(spark):
     assert found[0] == f"email:4:{hidden.index(' for')}" and found[1] == "" and found[22].startswith("email:5:")
 
 
+def test_phone_numbers_in_one_or_two_groups(spark):
+    # Made-up phone numbers.
+    texts = ["call 0301234567", "phone 030 12345678 today", "tel (030) 1234567", "call 030 123 4567", "order 2019123456", "page 1234567"]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(6)] == ["phone:5:15", "phone:6:18", "phone:4:17", "phone:5:17", "", ""]
+
+
 def test_firm_credentials_match_plain_regexes(spark):
     patterns = {
         "assign": (r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
