@@ -20,8 +20,8 @@ FIRM = ("assign", "access", "hex")
 
 IDENTIFIER = r"""(?i:client_?id|key_?id|account|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"https?://[A-Za-z0-9.-]+"
-#: A word of 20 to 80 characters with a small letter, a capital and a digit.
-WEAK = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{0,79}[a-z])(?=[A-Za-z0-9+/_-]{0,79}[A-Z])(?=[A-Za-z0-9+/_-]{0,79}[0-9])[A-Za-z0-9+/_-]{20,80}(?![A-Za-z0-9+/_-])"
+#: A whole word of at least 20 characters; it is a candidate if it has a small letter, a capital and a digit.
+WEAK = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
@@ -30,13 +30,21 @@ SCOPE = 500
 
 
 def _lengths(pattern: str, text: str = "text") -> Column:
-    """Lengths of the stretches before each match, of the matches, and of what they hold in group 2."""
+    """Lengths of the stretches before each match, of the matches, and of their values.
+
+    The value is group 2 of an assignment, else the match; that of a long word without mixed characters is empty.
+    """
     regex = F.lit(pattern)
     group = 2 if pattern == ASSIGN else 0
+
+    def value_length(value: Column) -> Column:
+        mixed = value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]")
+        return F.when(mixed, F.length(value)).otherwise(0) if pattern == WEAK else F.length(value)
+
     found = F.struct(
         F.transform(F.split(text, pattern, -1), F.length).alias("gaps"),
         F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("matches"),
-        F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length).alias("values"))
+        F.transform(F.regexp_extract_all(text, regex, F.lit(group)), value_length).alias("values"))
     return F.when(F.col(text).rlike(pattern), found)
 
 
@@ -108,7 +116,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     spans = stored(lengths.select(
         "doc_id", "doc_key", firm.alias("firm"),
         F.concat(_spans("identifier", "identifier"), _spans("access", "access")).alias("identifiers"),
-        _spans("endpoint", "endpoint").alias("endpoints"), _spans("weak", "weak").alias("candidates")), "spans")
+        _spans("endpoint", "endpoint").alias("endpoints"), _spans("weak", "weak", least=1).alias("candidates")), "spans")
     apart = F.filter("candidates", lambda w: ~F.exists(
         "firm", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     linked = linked_secrets(spans.withColumn("weak", apart))

@@ -208,3 +208,11 @@ def test_repeated_passage_links_to_its_latest_writer(spark):
     found = {(r.thread_id, r.number): (r.opening, r.reply_to, r.depth) for r in quoted_threads.link_quotes(messages).collect()}
     assert found == {("t", 1): (1, None, 0), ("t", 2): (1, 1, 1), ("t", 3): (1, 2, 2), ("t", 4): (1, 3, 3), ("t", 5): (1, 4, 4),
                      (None, 1): (1, None, 0), (None, 2): (2, None, 0), ("t", None): (None, None, 0)}
+
+
+def test_long_weak_secret(spark):
+    # Made-up parts of a credential.
+    weak = "Zx81kQp93LmN47vTz0Ab" * 5
+    texts = [f"account=robot7 {weak}== https://api.example.com", f"account=robot7 {weak.lower()} https://api.example.com {weak}"]
+    spans = {r.doc_id: r.spans for r in credentials.find_credentials(documents(spark, texts)).collect()}
+    assert spans[0] == "linked:15:115" and spans[1] == "linked:140:240"
