@@ -3,11 +3,13 @@
 An item of n characters may differ by an error budget of n / 20 edits. Cut into one piece more
 than that budget, at least one piece must occur unchanged in any such copy (pigeonhole), so an
 Aho-Corasick automaton over all pieces finds every candidate in one pass over the text. Myers'
-bit-parallel edit distance then decides on the window around each hit.
+bit-parallel edit distance then decides on the window around each hit. Short items must occur
+unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,8 +23,11 @@ from hatelens.llm.common import id_and_text, read_corpus_table
 #: Characters of an item for each edit that a copy may have.
 CHARS_PER_EDIT = 20
 
-#: Shorter items are too common as phrases to prove a leak.
-LEAST_CHARS = 40
+#: Shorter items may not differ at all: with edits, they would match other phrases.
+LEAST_CHARS_WITH_EDITS = 40
+
+#: Two letters or digits inside one word. Scripts written without spaces have no such borders.
+INSIDE_WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]{2}")
 
 #: Characters of benchmark text that one automaton holds; a larger benchmark is searched in blocks of this size.
 BLOCK_CHARS = 8_000_000
@@ -35,6 +40,15 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def edit_budget(item: str) -> int:
+    return len(item) // CHARS_PER_EDIT if len(item) >= LEAST_CHARS_WITH_EDITS else 0
+
+
+def is_whole(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] neither starts nor ends inside a word."""
+    return not any(INSIDE_WORD.fullmatch(text, max(0, at - 1), at + 1) for at in (start, end))
+
+
 def least_edits(pattern: str, text: str) -> int:
     """Smallest edit distance between ``pattern`` and any part of ``text`` (Myers, one big integer a column)."""
     masks: dict[str, int] = defaultdict(int)
@@ -63,10 +77,10 @@ class LeakFinder:
     """Finds the items (item_id, text) of one block of a benchmark in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item_id, text) for item_id, text in items if len(text) >= LEAST_CHARS]
+        self.items = [(item_id, text) for item_id, text in items if text]
         places = defaultdict(list)
         for number, (_, text) in enumerate(self.items):
-            pieces = len(text) // CHARS_PER_EDIT + 1
+            pieces = edit_budget(text) + 1
             borders = [len(text) * i // pieces for i in range(pieces + 1)]
             for start, end in zip(borders, borders[1:]):
                 places[text[start:end]].append((number, start))
@@ -82,12 +96,15 @@ class LeakFinder:
         starts = defaultdict(list)
         for end, (length, where) in self.pieces.iter(text) if self.items else ():
             for number, start in where:
-                starts[number].append(end + 1 - length - start)
+                if edit_budget(self.items[number][1]):
+                    starts[number].append(end + 1 - length - start)
+                elif number not in starts and is_whole(text, end + 1 - length, end + 1):
+                    starts[number] = []
         found = []
         for number, candidates in starts.items():
             item_id, item = self.items[number]
-            budget = len(item) // CHARS_PER_EDIT
-            best, done = budget + 1, -1
+            budget = edit_budget(item)
+            best, done = budget + 1 if budget else 0, -1
             for start in sorted(candidates):
                 if start - budget < done and start + len(item) + budget <= done:
                     continue
@@ -112,8 +129,9 @@ def _finder(items: list[tuple[int, str]]):
 def leaked_items(text: Column, benchmark: DataFrame) -> Column:
     """The benchmark's items (item_id, text) that a text holds, as an array of item_id, edits and item_chars.
 
-    Case and white space don't count. Items under 40 characters, empty and null ones match
-    nothing; items that repeat are reported each. Null and empty texts hold nothing.
+    Case and white space don't count. Items under 40 characters match only unchanged and as whole
+    words, empty and null ones not at all; items that repeat are reported each. Null and empty texts
+    hold nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("text IS NOT NULL")

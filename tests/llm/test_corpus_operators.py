@@ -216,3 +216,12 @@ def test_long_weak_secret(spark):
     texts = [f"account=robot7 {weak}== https://api.example.com", f"account=robot7 {weak.lower()} https://api.example.com {weak}"]
     spans = {r.doc_id: r.spans for r in credentials.find_credentials(documents(spark, texts)).collect()}
     assert spans[0] == "linked:15:115" and spans[1] == "linked:140:240"
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    texts = ["Who wrote  Faust?", "who wrote fausto", "xwho wrote faust", "who wrote faus", "我想问今天天气怎么样呢", *ODD_TEXTS]
+    benchmark = spark.createDataFrame([(1, "Who wrote Faust"), (2, "今天天气怎么样"), (3, " "), (4, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits, r.item_chars) for r in benchmark_leaks.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 1, 0, 15), (4, 2, 0, 7)}
+    left = {r.doc_id for r in benchmark_leaks.drop_leaking_documents(documents(spark, texts), benchmark).collect()}
+    assert not left & {0, 4} and {1, 2, 3} <= left
