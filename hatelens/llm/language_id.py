@@ -26,8 +26,8 @@ FEATURES = 1 << 16
 #: Training documents of each language: the bound of the sample that reaches the driver.
 SAMPLE_PER_LANGUAGE = 600
 
-#: The most frequent languages that are learned, a bound on the model's size.
-MOST_LANGUAGES = 100
+#: Languages up to which a model's table is dense. The weights of more are mostly zero and stored without zeros.
+MOST_DENSE = 100
 
 #: Characters of a text that are hashed at once, a bound on memory.
 CHUNK = 1_000_000
@@ -102,7 +102,7 @@ def train_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, pas
             grown = n + gradient ** 2
             pull[features] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / alpha * w
             squares[features] = grown
-    return weights(pull, squares)
+    return np.concatenate([weights(pull[i:i + 4096], squares[i:i + 4096]) for i in range(0, FEATURES, 4096)])
 
 
 def fitted_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
@@ -113,12 +113,42 @@ def fitted_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return min(np.geomspace(0.05, 20, 121), key=loss) if len(labels) else 1.0
 
 
+class DenseTable:
+    """A row of weights for each feature."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+
+    def total(self, features: np.ndarray) -> np.ndarray:
+        """The sum of the rows of ``features``, which may repeat."""
+        if len(features) > FEATURES:
+            return np.bincount(features, minlength=FEATURES).astype(np.float32) @ self.weights
+        return self.weights[features].sum(axis=0, dtype=np.float64)
+
+
+class SparseTable:
+    """The same without the zeros."""
+
+    def __init__(self, weights: np.ndarray):
+        rows, self.columns = np.nonzero(weights)
+        self.values, self.width = weights[rows, self.columns], weights.shape[1]
+        self.columns = self.columns.astype(np.int32)
+        self.lengths = np.bincount(rows, minlength=FEATURES)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def total(self, features: np.ndarray) -> np.ndarray:
+        used, counts = np.unique(features, return_counts=True)
+        lengths = self.lengths[used]
+        places = np.arange(lengths.sum()) + np.repeat(self.starts[used] - np.cumsum(lengths) + lengths, lengths)
+        return np.bincount(self.columns[places], self.values[places] * np.repeat(counts, lengths), self.width)
+
+
 @dataclass
 class LanguageModel:
     """Learned languages and, for each feature, its IDF times its weight in each language, by temperature."""
 
     languages: list[str]
-    table: np.ndarray
+    table: DenseTable | SparseTable
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for null and texts without a letter."""
@@ -126,15 +156,14 @@ class LanguageModel:
             return UNKNOWN, 0.0
         total, length = np.zeros(len(self.languages)), 0
         for features in ngram_features(text):
-            total += np.bincount(features, minlength=FEATURES).astype(np.float32) @ self.table \
-                if len(features) > FEATURES else self.table[features].sum(axis=0, dtype=np.float64)
+            total += self.table.total(features)
             length += len(features)
         chances = probabilities(total / length)
         return self.languages[chances.argmax()], float(chances.max())
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from documents (doc_id, text, lang) with a language, without the held-out ones.
+    """Learn every language of documents (doc_id, text, lang), without the held-out ones.
 
     The sample has up to about 600 documents of each language, chosen by a hash of their id; a
     repeated row counts each time. Without any labelled text the model answers ``und``.
@@ -143,9 +172,9 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.col("lang").cast("string").alias("lang"))
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    totals = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    totals = docs.groupBy("lang").count().collect()
     if not totals:
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
+        return LanguageModel([], DenseTable(np.zeros((FEATURES, 0), np.float32)))
     languages = sorted(row["lang"] for row in totals)
 
     documents = sum(row["count"] for row in totals)
@@ -168,7 +197,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     weights = train_ftrl(fitted, len(languages))
     scores = np.array([values @ weights[features] for features, values, _ in rows[::5]])
     temperature = fitted_temperature(scores, np.array([label for _, _, label in rows[::5]]))
-    return LanguageModel(languages, (weights * idf[:, None] * 100 / temperature).astype(np.float32))
+    table = (weights * idf[:, None] * 100 / temperature).astype(np.float32)
+    return LanguageModel(languages, DenseTable(table) if len(languages) <= MOST_DENSE else SparseTable(table))
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:

@@ -225,3 +225,13 @@ def test_short_benchmark_items_match_as_whole_words(spark):
     assert found == {(0, 1, 0, 15), (4, 2, 0, 7)}
     left = {r.doc_id for r in benchmark_leaks.drop_leaking_documents(documents(spark, texts), benchmark).collect()}
     assert not left & {0, 4} and {1, 2, 3} <= left
+
+
+def test_every_language_is_learned(spark):
+    random.seed(7)
+    rows = [(i, "".join(random.choices([chr(0x4E00 + 5 * (i % 103) + j) for j in range(5)], k=60)), f"l{i % 103}") for i in range(103 * 8)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.languages) == 103 and all(model.predict(text)[0] == lang for _, text, lang in rows)
+    weights = np.where(np.random.default_rng(1).random((language_id.FEATURES, 3)) < 0.1, 1.5, 0).astype(np.float32)
+    features = np.array([5, 7, 7, 60_000, *range(200)], np.uint16)
+    assert np.allclose(language_id.SparseTable(weights).total(features), language_id.DenseTable(weights).total(features))
