@@ -12,7 +12,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatelens.llm.common import WHITE_SPACE, id_and_text, join_groups, read_corpus_table, stored, without_ids
+from hatelens.llm.common import (WHITE_SPACE, has_clear_ids, id_and_text, join_groups, read_corpus_table, stored,
+                                 unused_name, with_size_checked, without_ids)
 from hatelens.session import work_dir
 
 
@@ -75,8 +76,13 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """``docs`` with one row per text, all columns kept; rows without an id stay."""
+    """``docs`` with one row per text, all columns kept, also where ids repeat or are missing."""
     found = deduplicate(docs, index)
-    left = without_ids(docs, stored(found.where(~F.col("kept")).select("doc_id"), "exact-duplicates"))
-    repeated = found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    if has_clear_ids(found):
+        return without_ids(docs, stored(found.where(~F.col("kept")).select("doc_id"), "exact-duplicates"))
+    # Such an id doesn't tell which row goes, but together with the digest of its text it does.
+    name = unused_name(docs, "row_key")
+    dropped = found.where(~F.col("kept")).select(F.concat_ws(":", "text_sha256", "doc_id").alias(name)).distinct()
+    marked = docs.withColumn(name, F.concat_ws(":", text_digest(F.col("text")), F.col("doc_id").cast("long")))
+    return (marked.join(with_size_checked(stored(dropped, "exact-duplicates")), name, "left_anti")
+            .dropDuplicates([name]).drop(name))

@@ -9,13 +9,13 @@ temperature on documents of the sample that the training left out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ MOST_DENSE = 100
 CHUNK = 1_000_000
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 #: For each character of the basic plane itself if it is a letter, else a space; others count as letters.
 LETTERS = np.array([i if chr(i).isalpha() else 32 for i in range(1 << 16)], np.uint32)

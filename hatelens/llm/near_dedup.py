@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hatelens.llm.common import id_and_text, join_groups, read_corpus_table, slices, stored, with_ids, without_ids
+from hatelens.llm.common import (has_clear_ids, id_and_text, join_groups, read_corpus_table, slices, stored, unused_name,
+                                 with_ids, with_size_checked, without_ids)
 from hatelens.llm.components import linked_components
 
 BIN_BITS, BANDS, ROWS = 8, 42, 6
@@ -193,6 +194,15 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept."""
-    found = near_duplicate_groups(docs, shingle_words)
-    return without_ids(docs, stored(found.where(~F.col("kept")).select("doc_id"), "near-duplicates"))
+    """``docs`` with one document of each near-duplicate group, all columns kept.
+
+    That is the one with the smallest id. Where ids repeat or are missing, rows are numbered first, so that each counts for itself.
+    """
+    if has_clear_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"))):
+        found = near_duplicate_groups(docs, shingle_words)
+        return without_ids(docs, stored(found.where(~F.col("kept")).select("doc_id"), "near-duplicates"))
+    name = unused_name(docs, "row_number")
+    numbered = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicate_groups(numbered.select(F.col(name).alias("doc_id"), "text"), shingle_words)
+    dropped = stored(found.where(~F.col("kept")).select(F.col("doc_id").alias(name)), "near-duplicates")
+    return numbered.join(with_size_checked(dropped), name, "left_anti").drop(name)

@@ -10,6 +10,7 @@ classifier that decides.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 import string
@@ -101,6 +102,18 @@ def known_votes(text: str, firm: list[tuple[str, int, int]]) -> list[tuple[str,
             for kind, start, end in firm if kind in ("email", "phone")]
 
 
+def merged_ranges(spans: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda span: span[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def loose_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str]]:
     """Other spans that may be personal data, each with its votes and shape as a short code.
 
@@ -108,11 +121,13 @@ def loose_candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple
     (+, - or 0); the rest is the shape: the number of digits in steps and the separators.
     """
     found = []
+    starts, ends = merged_ranges(taken)
     ungrouped = NUMBER_GROUPS.sub(lambda match: "\n" * len(match[0]), text)
     for kind, pattern, searched in (("email", HIDDEN_EMAIL, text), ("phone", NUMBER_GROUPS, text), ("phone", LONG_GROUPS, ungrouped)):
         for match in pattern.finditer(searched):
             start, end = match.span()
-            if any(start < b and a < end for _, a, b in taken):
+            after = bisect.bisect_right(ends, start)
+            if after < len(starts) and starts[after] < end:
                 continue
             digits = re.sub("[^0-9]", "", match[0])
             if kind == "email":

@@ -23,8 +23,8 @@ SPACE = "▁"
 #: Taken off the lowest score of the vocabulary for a character that no entry covers.
 UNKNOWN_PENALTY = 10.0
 
-#: Words whose counts a Python worker remembers before it starts anew (about 50 MB).
-MOST_REMEMBERED = 400_000
+#: Words whose counts a Python worker remembers before it starts anew, and their greatest length (at most 100 MB).
+MOST_REMEMBERED, LONGEST_REMEMBERED = 400_000, 32
 
 
 class PieceCounter:
@@ -69,12 +69,18 @@ class PieceCounter:
         if None in found:
             if len(self.counts) > MOST_REMEMBERED:
                 self.counts.clear()
-            for word in words:
-                if word not in self.counts:
-                    self.counts[word] = self.word_pieces(SPACE + word)
-            found = map(self.counts.__getitem__, words)
+            for i, count in enumerate(found):
+                if count is None:
+                    found[i] = self._new_count(words[i])
         return sum(found)
 
+    def _new_count(self, word: str) -> int:
+        if len(word) > LONGEST_REMEMBERED:
+            return self.word_pieces(SPACE + word)
+        if word not in self.counts:
+            self.counts[word] = self.word_pieces(SPACE + word)
+        return self.counts[word]
+
 
 @functools.lru_cache(maxsize=1)
 def _counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words in each of the two generations that a Python worker remembers (about 50 MB each).
-GENERATION = 250_000
+#: Words in each of the two generations that a Python worker remembers, and their greatest length (at most 100 MB each).
+GENERATION, LONGEST_REMEMBERED = 250_000, 32
 
 BORDER = "<|endoftext|>"
 PUNCTUATION = ".,;:!?"
@@ -24,6 +25,11 @@ class WordIds:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer.from_str(tokenizer_json)
+        self.plain.encode_special_tokens = True  # special tokens in a text are ordinary text to this one
+        self.special = {token.content: number.to_bytes(4, "little") for number, token in
+                        self.tokenizer.get_added_tokens_decoder().items()}
+        self.marks = re.compile("(%s)" % "|".join(map(re.escape, self.special)))
         self.model = self.tokenizer.model
         self.border = self.tokenizer.token_to_id(BORDER)
         self.ids: dict[str, bytes] = {}
@@ -31,15 +37,23 @@ class WordIds:
 
     def encode(self, text: str) -> bytes:
         """The ids that the tokenizer gives for the whole text, as little-endian 32-bit integers."""
-        if "<|" not in text:
-            text = text.encode("utf-8", "replace").lower().decode()
-        words = text.replace("\n", " ").split(" ")
+        if "<|" in text:  # only special tokens as they are written stand for themselves
+            return b"".join(self.special[part] if i % 2 else self._encode_plain(part)
+                            for i, part in enumerate(self.marks.split(text)))
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
+        words = text.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ")
         found = list(map(self.ids.get, words))
         if None in found:
             if len(self.ids) > GENERATION:
                 self.older, self.ids = self.ids, {}
-            self._learn({word for word in words if word not in self.ids})
-            found = map(self.ids.__getitem__, words)
+            new = {word for word, ids in zip(words, found) if ids is None}
+            self._learn(new)
+            found = list(map(self.ids.__getitem__, words))
+            for word in new:
+                if len(word) > LONGEST_REMEMBERED:
+                    del self.ids[word]
         return b"".join(found)
 
     def _learn(self, words: set[str]) -> None:
@@ -48,7 +62,7 @@ class WordIds:
             if word in self.older:
                 self.ids[word] = self.older[word]
                 continue
-            stem = word.rstrip(PUNCTUATION)
+            stem = word.rstrip(PUNCTUATION) if len(word) <= LONGEST_REMEMBERED else word
             if len(stem) < len(word) and stem[-1:].isascii() and stem[-1:].isalpha():
                 composed.append((word, stem, word[len(stem):]))
                 unknown.update(composed[-1][1:])
@@ -66,7 +80,7 @@ class WordIds:
             elif word.isascii() and word.isalpha():
                 self.ids[word] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word)])
             elif "<|" in word:
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                ids = self.plain.encode(word, add_special_tokens=False).ids
                 self.ids[word] = np.array(ids, "<u4").tobytes()
             else:
                 others.append(word)

@@ -78,3 +78,11 @@ def test_near_duplicates_match_brute_force(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80), (90, 80)], "a long, b long")
     assert {(r.child, r.parent) for r in linked_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(90, 80)}
+
+
+def test_texts_survive_where_ids_repeat_or_are_missing(spark):
+    rows = [(3, "x"), (7, "x"), (7, "only copy of y"), (2, "a b"), (2, "a  b"), (None, "x"), (None, "only copy of z"), (5, "a b")]
+    for operator in (lambda docs: drop_exact_duplicates(docs, new_index(spark)), drop_near_duplicates):
+        left = operator(documents(spark, rows))
+        assert left.columns == ["doc_id", "text", "keep_id", "key"]
+        assert sorted(" ".join(r.text.split()) for r in left.collect()) == ["a b", "only copy of y", "only copy of z", "x"]
