@@ -15,6 +15,8 @@ Absent or mistyped fields decode to null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +64,15 @@ def with_parsed_value(records: DataFrame) -> DataFrame:
     """Add ``raw`` (value as UTF-8 text), ``v`` (parsed VARIANT) and ``is_object``.
 
     Spark's parser stops after the first JSON value. Parsed as an array's only element, with more
-    of an object after it, a value with anything behind it is invalid. Of a repeated key the last
-    value counts.
+    of an object after it, a value with anything behind it is invalid, unless that closes the array
+    and goes on like an object. Such a value is invalid inside an array of arrays. Of a repeated key
+    the last value counts.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col("value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), F.col("raw"), F.lit('],"end":1}')))
-    alone = F.variant_get("w", "$.v[1]", "variant").isNull()
+    alone = (F.variant_get("w", "$.v[1]", "variant").isNull()
+             & F.try_parse_json(F.concat(F.lit("[["), F.col("raw"), F.lit("],1]"))).isNotNull())
     return (records.withColumn("raw", raw).withColumn("w", wrapped)
             .withColumn("v", F.when(alone, F.variant_get("w", "$.v[0]", "variant"))).drop("w")
             .withColumn("is_object", F.col("v").isNotNull() & F.col("raw").rlike(_JSON_OBJECT_START)))
@@ -78,12 +82,22 @@ def _whole(number: Column) -> Column:
     return F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def event_micros(v: Column) -> Column:
     """Epoch microseconds of the JSON timestamp, truncated.
 
     Null when it is not a JSON number or names no time in the years 1 to 9999.
     """
     exact = typed(v, "$.timestamp", "decimal(38,18)", is_number(json_type(v, "$.timestamp")))
+    micros = computed_once(exact, _exact_micros)
+    return computed_once(micros, lambda us: F.when(us.between(FIRST_MICROS, LAST_MICROS), us))
+
+
+def _exact_micros(exact: Column) -> Column:
     # Whole and fraction are scaled apart: their product in one decimal would be rounded.
     whole = _whole(exact).cast("decimal(20,0)")
     fraction = (exact - whole).cast("decimal(19,18)")
@@ -91,8 +105,7 @@ def event_micros(v: Column) -> Column:
     def scaled(factor: int) -> Column:
         return whole * F.lit(factor) + _whole(fraction * F.lit(factor).cast("decimal(7,0)"))
 
-    micros = F.when(exact >= MILLIS_THRESHOLD, scaled(1000)).otherwise(scaled(1_000_000)).try_cast("long")
-    return F.when(micros.between(FIRST_MICROS, LAST_MICROS), micros)
+    return F.when(exact >= MILLIS_THRESHOLD, scaled(1000)).otherwise(scaled(1_000_000)).try_cast("long")
 
 
 def decoded_fields(v: Column) -> list[Column]:

@@ -1,12 +1,7 @@
 """Stream sources and restart-safe sinks.
 
-Sinks:
-  * ``run_append``: Parquet file sink; its commit log makes it exactly-once.
-  * ``run_changelog``: for stateful aggregations in update mode. Each
-    micro-batch's updated rows are written under ``batch_id=<n>``; the current
-    result is the latest row per key.
-  * ``run_batches``: general ``foreachBatch`` with the same per-batch folders,
-    for jobs that write several outputs from one batch.
+A job handles each micro-batch as a static DataFrame and writes its rows under ``batch_id=<n>``. It
+runs until all landed files are handled, or on a timed trigger until its query is stopped.
 
 A micro-batch replayed after a failure writes a new ``attempt=<time>-<id>``
 folder beside the old one instead of deleting anything; readers take the
@@ -23,6 +18,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
@@ -51,35 +47,27 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _finish(query) -> None:
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query has handled what has landed, and fail if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def run_append(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-               available_now: bool = True) -> None:
-    """Append a stream to Parquet at ``path`` (exactly-once through the sink's commit log)."""
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start(path)
-    if available_now:
-        _finish(q)
+def start_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+                  interval: str | None = None) -> StreamingQuery:
+    """Start a query that runs ``handle(batch_df, batch_id)`` for every micro-batch.
+
+    With an ``interval`` such as "10 seconds" it looks for new rows that often until it is stopped;
+    without one it ends once it has handled what has landed.
+    """
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def run_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
-                output_mode: str = "append", available_now: bool = True) -> None:
-    """Run ``handle(batch_df, batch_id)`` for every micro-batch."""
-    writer = (df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-              .foreachBatch(handle))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    if available_now:
-        _finish(q)
+def run_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Run ``handle(batch_df, batch_id)`` for every micro-batch of what has landed."""
+    finish(start_batches(df, checkpoint, handle))
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -92,43 +80,45 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: list[s
     writer.parquet(target)
 
 
-def _committed_attempts(spark: SparkSession, path: str) -> list[str]:
-    """The newest committed attempt folder of every batch under ``path``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders directly under ``path`` whose names start with ``prefix``, in order of name."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    chosen = []
-    for batch in fs.listStatus(root):
-        if not batch.isDirectory() or not batch.getPath().getName().startswith(f"{BATCH_COL}="):
-            continue
-        attempts = sorted((a.getPath() for a in fs.listStatus(batch.getPath())
-                           if a.isDirectory() and a.getPath().getName().startswith(f"{ATTEMPT_COL}=")),
-                          key=lambda p: p.getName(), reverse=True)
-        for a in attempts:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")):
-                chosen.append(a.toString())
-                break
-    return chosen
+    return sorted(f.getPath().toString() for f in fs.listStatus(root)
+                  if f.isDirectory() and f.getPath().getName().startswith(prefix))
+
+
+def _committed_attempt(spark: SparkSession, batch_folder: str) -> list[str]:
+    """The newest committed attempt of a batch, in a list; an empty one when there is none."""
+    for attempt in reversed(_folders(spark, batch_folder, f"{ATTEMPT_COL}=")):
+        if _is_file(spark, f"{attempt}/_SUCCESS"):
+            return [attempt]
+    return []
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The highest batch id under ``path``, -1 when none was written yet."""
+    return max((int(folder.rsplit("=", 1)[1]) for folder in _folders(spark, path, f"{BATCH_COL}=")), default=-1)
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
+    """One batch's newest committed attempt with its ``batch_id``, None when it has none."""
+    attempt = _committed_attempt(spark, f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+    return spark.read.schema(schema).parquet(*attempt).withColumn(BATCH_COL, F.lit(batch_id).cast("long")) if attempt else None
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every batch's newest committed attempt under ``path``, with ``batch_id`` (empty when none yet)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType()),
                                          T.StructField(ATTEMPT_COL, T.StringType())])
-    paths = _committed_attempts(spark, path)
+    paths = [attempt for folder in _folders(spark, path, f"{BATCH_COL}=") for attempt in _committed_attempt(spark, folder)]
     if not paths:
         return spark.createDataFrame([], full).drop(ATTEMPT_COL)
     return spark.read.schema(full).option("basePath", path).parquet(*paths).drop(ATTEMPT_COL)
 
 
-def run_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> None:
-    """Run a stateful aggregation in update mode, logging each batch's updated rows."""
-    run_batches(df, checkpoint, lambda b, i: write_batch(b, path, i), output_mode="update",
-                available_now=available_now)
-
-
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The most recent row of each key in an update log (null keys compare equal)."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())

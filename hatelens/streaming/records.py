@@ -1,17 +1,25 @@
 """Streaming jobs over topic records: relay, archive, routing and running totals.
 
-Every job reads ``topic_records`` as a stream, keeps one row per record
-identity (topic, partition, offset) and runs to completion on what has landed
-(``availableNow``); started again with the same folder it continues from its
-checkpoint without counting or writing anything twice. Each job returns its
-current result as a batch DataFrame.
+Every job reads topic records as a stream and handles each record identity (topic, partition,
+offset) once, however often and late it lands. What has landed is remembered as ranges of offsets.
+
+Each job comes in two forms. A function such as ``running_label_totals`` runs over the landed table
+until nothing is left and returns the result; started again with the same folder it continues without
+counting or writing anything twice. A function such as ``label_totals_job`` returns a ``RecordJob``,
+which runs on any source of landed records, on a timed trigger if wanted, and hands the rows that each
+micro-batch changed to a destination of the caller's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from hatelens.labels import LEVEL_NAMES, TARGETS
 from hatelens.plans.records import RECORDS_CTE, malformed_records, record_json
@@ -19,21 +27,18 @@ from hatelens.session import work_dir
 from hatelens.sources import records as R
 from hatelens.sources import tables
 from hatelens.streaming import core
+from hatelens.streaming.state import KeyedLog, LandedOffsets
+
+#: Takes the rows that a micro-batch changed, and its number. A batch that is replayed after a failure is handed over again.
+Publish = Callable[[DataFrame, int], None]
 
-def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct topic records as a stream, however late or out of order they land.
 
-    Each record's identity stays in the state store for good: a copy can come at any time, and a
-    watermark would also drop records that are merely late.
+def raw_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed topic records as a stream, copies included.
 
     ``max_files_per_trigger`` defaults to the session setting
     ``hatelens.stream.maxFilesPerTrigger`` when that is set.
     """
-    return raw_topic_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(R.RECORD_KEYS)
-
-
-def raw_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic records as a stream, copies included."""
     if max_files_per_trigger is None:
         configured = spark.conf.get("hatelens.stream.maxFilesPerTrigger", None)
         max_files_per_trigger = int(configured) if configured else None
@@ -41,10 +46,59 @@ def raw_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
                                max_files_per_trigger)
 
 
+@dataclass(frozen=True)
+class RecordJob:
+    """What a job does with the new records of each micro-batch, and its result so far.
+
+    ``base`` is the job's own folder. A job that is started again with it continues there.
+    """
+
+    spark: SparkSession
+    base: str
+    handle: Callable[[DataFrame, int], None]
+    result: Callable[[], DataFrame]
+
+    def landed(self) -> LandedOffsets:
+        return LandedOffsets(self.spark, f"{self.base}/offsets")
+
+    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Run on a stream of landed records (topic, partition, offset, broker_time, value).
+
+        With an ``interval`` such as "10 seconds" the query looks for new records that often until it
+        is stopped; without one it ends by itself.
+        """
+        landed = self.landed()
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            self.handle(landed.unseen(batch, batch_id), batch_id)
+            landed.add(batch, batch_id)
+
+        return core.start_batches(records, f"{self.base}/checkpoint", run, interval)
+
+    def finish(self, data_dir: str) -> DataFrame:
+        """Handle all that has landed in the table of ``data_dir`` and return the result."""
+        core.finish(self.start(raw_topic_stream(self.spark, data_dir)))
+        return self.result()
+
+
 def _base(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return (out_dir or work_dir(spark, job)).rstrip("/")
 
 
+def landed_offset_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stretches of every topic and partition that landed without a gap, with the offsets missing before each.
+
+    Undecodable records count too. The ranges are updated after every micro-batch.
+    """
+    job = RecordJob(spark, _base(spark, "landed_offset_ranges", out_dir), lambda records, batch_id: None, lambda: None)
+    job.finish(data_dir)
+    before = F.lag("last_offset").over(Window.partitionBy("topic", "partition").orderBy("first_offset"))
+    return job.landed().ranges().select(
+        "topic", "partition", "first_offset", "last_offset", (F.col("first_offset") - before - 1).alias("missing_before"),
+        (F.col("landed") - (F.col("last_offset") - F.col("first_offset") + 1)).alias("extra_copies"),
+        "first_broker_time", "last_broker_time")
+
+
 def known_labels(records: DataFrame) -> DataFrame:
     """One row per known label occurrence: ``channel, target, level``."""
     return (records.select("channel", F.explode_outer(R.record_labels(F.col("predict"))).alias("l"))
@@ -52,31 +106,46 @@ def known_labels(records: DataFrame) -> DataFrame:
             .select("channel", F.col("l.target").alias("target"), F.col("l.level").alias("level")))
 
 
-def _changelog_result(spark: SparkSession, agg: DataFrame, keys: list[str], base: str) -> DataFrame:
-    core.run_changelog(agg, f"{base}/changelog", f"{base}/checkpoint")
-    log = core.read_batches(spark, f"{base}/changelog", agg.schema)
-    return core.latest_per_key(log, keys)
+def totals_job(spark: SparkSession, base: str, keys: str, sums: str, counted: Callable[[DataFrame], DataFrame],
+               publish: Publish | None = None) -> RecordJob:
+    """Running totals: ``counted`` gives those of a batch's decoded records, by ``keys`` that may be null."""
+    key_names, sum_names = (T.StructType.fromDDL(ddl).names for ddl in (keys, sums))
+    log = KeyedLog(spark, f"{base}/totals", f"{keys}, {sums}", key_names)
+    same = reduce(lambda a, b: a & b, (F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key_names))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        new = counted(R.decode_records(records)).persist()
+        old = log.current(batch_id).alias("old").join(new.alias("new"), same, "left_semi")
+        changed = log.write(new.unionByName(old).groupBy(*key_names).agg(*[F.sum(name).alias(name) for name in sum_names]), batch_id)
+        new.unpersist()
+        if publish:
+            publish(changed, batch_id)
+
+    return RecordJob(spark, base, handle, log.current)
 
 
 def label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running count of every predicted label string (unknown and empty strings included)."""
-    base = _base(spark, "label_counts", out_dir)
-    recs = R.decode_records(topic_stream(spark, data_dir))
-    labels = recs.select(F.posexplode_outer("predict").alias("pos", "label")).filter(F.col("pos").isNotNull())
-    agg = labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
-    return _changelog_result(spark, agg, ["label"], base)
+    def counted(records: DataFrame) -> DataFrame:
+        labels = records.select(F.posexplode_outer("predict").alias("pos", "label")).filter(F.col("pos").isNotNull())
+        return labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+
+    return totals_job(spark, _base(spark, "label_counts", out_dir), "label string", "count bigint", counted).finish(data_dir)
+
+
+def label_totals_job(spark: SparkSession, out_dir: str, publish: Publish | None = None) -> RecordJob:
+    """Running totals of known labels by target and level, with sums over each and over both (null keys)."""
+    return totals_job(spark, out_dir.rstrip("/"), "target string, level string", "total bigint", lambda records: known_labels(
+        records).cube("target", "level").agg(F.count(F.lit(1)).alias("total")), publish)
 
 
 def running_label_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running totals of known labels per (target, level), per target, per level and overall.
 
-    One cube aggregation keeps at most 24 state rows however long the stream
-    runs. The grand total is always present, as 0 before any known label.
+    At most 24 totals are kept however long the stream runs. The grand total is always present,
+    as 0 before any known label.
     """
-    base = _base(spark, "running_label_totals", out_dir)
-    labels = known_labels(R.decode_records(topic_stream(spark, data_dir)))
-    agg = labels.cube("target", "level").agg(F.count(F.lit(1)).alias("total"))
-    totals = _changelog_result(spark, agg, ["target", "level"], base)
+    totals = label_totals_job(spark, _base(spark, "running_label_totals", out_dir)).finish(data_dir)
     zero = spark.createDataFrame([(None, None, 0)], "target string, level string, total bigint")
     present = totals.filter(F.col("target").isNull() & F.col("level").isNull()).select(
         F.col("target").alias("t"), F.col("level").alias("l"))
@@ -112,10 +181,9 @@ def target_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def channel_label_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running known-label totals per channel, target and level."""
-    base = _base(spark, "channel_label_totals", out_dir)
-    labels = known_labels(R.decode_records(topic_stream(spark, data_dir)))
-    agg = labels.groupBy("channel", "target", "level").agg(F.count(F.lit(1)).alias("total"))
-    return _changelog_result(spark, agg, ["channel", "target", "level"], base)
+    return totals_job(spark, _base(spark, "channel_label_totals", out_dir), "channel string, target string, level string",
+                      "total bigint", lambda records: known_labels(records).groupBy("channel", "target", "level").agg(
+                          F.count(F.lit(1)).alias("total"))).finish(data_dir)
 
 
 def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,16 +192,17 @@ def channel_minute_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
     A record counts in its own minute however late it lands, and a record with a wrong clock
     changes no other minute.
     """
-    base = _base(spark, "channel_minute_totals", out_dir)
-    recs = R.decode_records(topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
-    levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
-    agg = (recs.select("channel", "event_time",
-                       F.exists(levels, lambda lv: lv.isin("offensive", "hate")).alias("f"),
-                       F.array_contains(levels, "hate").alias("h"))
-           .groupBy("channel", F.window("event_time", "1 minute").alias("w"))
-           .agg(F.count(F.lit(1)).alias("records"), F.count_if("f").alias("flagged"), F.count_if("h").alias("hate"))
-           .select("channel", F.col("w.start").alias("minute"), "records", "flagged", "hate"))
-    return _changelog_result(spark, agg, ["channel", "minute"], base)
+    def counted(records: DataFrame) -> DataFrame:
+        levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
+        return (records.filter(F.col("event_time").isNotNull())
+                .select("channel", "event_time", F.exists(levels, lambda lv: lv.isin("offensive", "hate")).alias("f"),
+                        F.array_contains(levels, "hate").alias("h"))
+                .groupBy("channel", F.window("event_time", "1 minute").alias("w"))
+                .agg(F.count(F.lit(1)).alias("records"), F.count_if("f").alias("flagged"), F.count_if("h").alias("hate"))
+                .select("channel", F.col("w.start").alias("minute"), "records", "flagged", "hate"))
+
+    return totals_job(spark, _base(spark, "channel_minute_totals", out_dir), "channel string, minute timestamp",
+                      "records bigint, flagged bigint, hate bigint", counted).finish(data_dir)
 
 
 def windowed_channel_hate_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -142,15 +211,18 @@ def windowed_channel_hate_rate(spark: SparkSession, data_dir: str, out_dir: str
 
     Late records count in their own window. Results are updated after every micro-batch.
     """
-    base = _base(spark, "windowed_channel_hate_rate", out_dir)
-    recs = R.decode_records(topic_stream(spark, data_dir)).filter(F.col("event_time").isNotNull())
-    levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
-    agg = (recs.select("channel", "event_time", F.array_contains(levels, "hate").alias("h"))
-           .groupBy("channel", F.window("event_time", window).alias("w"))
-           .agg(F.count(F.lit(1)).alias("records"), F.count_if("h").alias("hate_records"))
-           .select("channel", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "records", "hate_records"))
-    result = _changelog_result(spark, agg, ["channel", "window_start"], base)
+    def counted(records: DataFrame) -> DataFrame:
+        levels = F.transform(R.record_labels(F.col("predict")), lambda x: x["level"])
+        return (records.filter(F.col("event_time").isNotNull())
+                .select("channel", "event_time", F.array_contains(levels, "hate").alias("h"))
+                .groupBy("channel", F.window("event_time", window).alias("w"))
+                .agg(F.count(F.lit(1)).alias("records"), F.count_if("h").alias("hate_records"))
+                .select("channel", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "records", "hate_records"))
+
+    result = totals_job(spark, _base(spark, "windowed_channel_hate_rate", out_dir),
+                        "channel string, window_start timestamp, window_end timestamp", "records bigint, hate_records bigint",
+                        counted).finish(data_dir)
     return result.withColumn("hate_share", F.col("hate_records") / F.col("records"))
 
 
@@ -177,9 +249,18 @@ def relay_topic_records(spark: SparkSession, data_dir: str, out_dir: str | None
         core.write_batch(malformed_records(batch), f"{base}/quarantine", batch_id)
         batch.unpersist()
 
-    core.run_batches(topic_stream(spark, data_dir), f"{base}/checkpoint", handle)
     schema = relayed_records(spark.createDataFrame([], tables.TOPIC_RECORDS_SCHEMA)).schema
-    return core.read_batches(spark, f"{base}/relayed", schema).drop(core.BATCH_COL, "value")
+    return RecordJob(spark, base, handle, lambda: core.read_batches(spark, f"{base}/relayed", schema)).finish(data_dir).drop(
+        core.BATCH_COL, "value")
+
+
+def appending_job(spark: SparkSession, base: str, table: str, schema: T.StructType, partition_by: str,
+                  rows: Callable[[DataFrame], DataFrame]) -> RecordJob:
+    """A job that appends rows made from each batch's decoded records to a partitioned table."""
+    path = f"{base}/{table}"
+    return RecordJob(
+        spark, base, lambda records, batch_id: core.write_batch(rows(R.decode_records(records)), path, batch_id, [partition_by]),
+        lambda: core.read_batches(spark, path, schema).drop(core.BATCH_COL))
 
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -190,13 +271,11 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def archive_records_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive every record unchanged into Parquet partitioned by channel (exactly-once file sink)."""
-    base = _base(spark, "archive_records_by_channel", out_dir)
-    recs = R.decode_records(topic_stream(spark, data_dir)).select(
-        "partition", "offset", "broker_time", R.utc_date(F.col("event_us")).alias("event_date"), "raw", "channel")
-    core.run_append(recs, f"{base}/archive", f"{base}/checkpoint", partition_by=["channel"])
-    back = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{base}/archive")
-    return back.select("channel", "partition", "offset", "broker_time", "event_date", "raw")
+    """Archive every record unchanged into Parquet partitioned by channel."""
+    job = appending_job(spark, _base(spark, "archive_records_by_channel", out_dir), "archive", ARCHIVE_SCHEMA, "channel",
+                        lambda records: records.select("partition", "offset", "broker_time", R.utc_date(F.col("event_us")).alias(
+                            "event_date"), "raw", "channel"))
+    return job.finish(data_dir).select("channel", "partition", "offset", "broker_time", "event_date", "raw")
 
 
 TIMESERIES_SCHEMA = T.StructType([
@@ -209,13 +288,11 @@ TIMESERIES_SCHEMA = T.StructType([
 
 def timeseries_table_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decoded records with a numeric timestamp in a table partitioned by UTC event date."""
-    base = _base(spark, "timeseries_table_sink", out_dir)
-    recs = (R.decode_records(topic_stream(spark, data_dir)).filter(F.col("event_us").isNotNull())
-            .select("event_time", "channel", "partition", "offset", "username", "message",
-                    F.col("predict").alias("labels"), R.utc_date(F.col("event_us")).alias("event_date")))
-    core.run_append(recs, f"{base}/table", f"{base}/checkpoint", partition_by=["event_date"])
-    back = spark.read.schema(TIMESERIES_SCHEMA).parquet(f"{base}/table")
-    return back.select("event_date", "event_time", "channel", "partition", "offset", "username", "message", "labels")
+    job = appending_job(spark, _base(spark, "timeseries_table_sink", out_dir), "table", TIMESERIES_SCHEMA, "event_date",
+                        lambda records: records.filter(F.col("event_us").isNotNull()).select(
+                            "event_time", "channel", "partition", "offset", "username", "message",
+                            F.col("predict").alias("labels"), R.utc_date(F.col("event_us")).alias("event_date")))
+    return job.finish(data_dir).select("event_date", "event_time", "channel", "partition", "offset", "username", "message", "labels")
 
 
 ROUTED_SCHEMA = T.StructType([
@@ -228,15 +305,13 @@ ROUTED_SCHEMA = T.StructType([
 def route_records_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route each channel's records to its own destination from one query, then report per destination.
 
-    The destination of a channel is its partition folder of one file sink (with
+    The destination of a channel is its partition folder of one table (with
     Kafka it would be the record's ``topic`` column). The report reads every
     destination back: records, first and last offset and broker time.
     """
-    base = _base(spark, "route_records_by_channel", out_dir)
-    recs = R.decode_records(topic_stream(spark, data_dir)).select("partition", "offset", "broker_time", "raw", "channel")
-    core.run_append(recs, f"{base}/routed", f"{base}/checkpoint", partition_by=["channel"])
-    back = spark.read.schema(ROUTED_SCHEMA).parquet(f"{base}/routed")
-    return back.groupBy("channel").agg(
+    job = appending_job(spark, _base(spark, "route_records_by_channel", out_dir), "routed", ROUTED_SCHEMA, "channel",
+                        lambda records: records.select("partition", "offset", "broker_time", "raw", "channel"))
+    return job.finish(data_dir).groupBy("channel").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.min("broker_time").alias("first_broker_time"), F.max("broker_time").alias("last_broker_time"))
 
@@ -305,3 +380,14 @@ SELECT channel, window_start, window_start + INTERVAL 5 MINUTE AS window_end, co
        count(*) FILTER (WHERE ht) AS hate_records, count(*) FILTER (WHERE ht) / count(*) AS hate_share
 FROM w GROUP BY ALL
 """
+
+LANDED_OFFSET_RANGES_SQL = """
+WITH o AS (SELECT topic, "partition", "offset", count(*) AS n, min(broker_time) AS lo, max(broker_time) AS hi
+           FROM topic_records GROUP BY ALL),
+r AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM o),
+g AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, sum(n)::BIGINT AS landed,
+             min(lo) AS first_broker_time, max(hi) AS last_broker_time FROM r GROUP BY topic, "partition", run)
+SELECT topic, "partition", first_offset, last_offset,
+       first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1 AS missing_before,
+       landed - (last_offset - first_offset + 1) AS extra_copies, first_broker_time, last_broker_time FROM g
+"""

@@ -8,11 +8,12 @@ import pytest
 
 from hatelens.plans import corpus, dictionaries, evaluation, features, records, text
 from hatelens.streaming import chat as chat_streams
+from hatelens.streaming import incidents
 from hatelens.streaming import records as record_streams
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = [corpus, dictionaries, text, features, evaluation, records, record_streams, chat_streams]
+MODULES = [corpus, dictionaries, text, features, evaluation, records, record_streams, chat_streams, incidents]
 
 
 def jobs_with_sql():

@@ -59,7 +59,7 @@ def topic_files(tmp_path_factory):
 
 @pytest.mark.parametrize("name", [
     "archive_records_by_channel", "relay_topic_records", "running_label_totals", "channel_minute_totals",
-    "windowed_channel_hate_rate", "timeseries_table_sink"])
+    "windowed_channel_hate_rate", "timeseries_table_sink", "landed_offset_ranges"])
 def test_no_record_is_too_late(spark, topic_files, batches_of_one_file, tmp_path, name):
     whole, _, parts = topic_files
     folder = tmp_path / "landed" / "topic_records.parquet"
