@@ -1,22 +1,10 @@
-"""Text cleaning as Column expressions.
-
-Cleaning is: tokenize, join multi-syllable words found in a lexicon, expand
-slang tokens, drop stop words. Nothing is lower-cased, stripped of accents or
-Unicode-normalised: case and composed versus decomposed forms matter.
-
-Dictionaries are looked up inside one projection (see ``functions.lookup``), so
-cleaning needs no shuffle, whatever their size.
-"""
+"""Splitting texts into tokens, as Column expressions."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hatelens.functions.lookup import Lookup
-
 # A token is a run of letters, marks, digits and '_' or any other single
 # character that is not white space or a separator.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+|[^\s\p{Z}]"
@@ -34,116 +22,3 @@ def tokenize(text: Column) -> Column:
 def whitespace_split(text: Column) -> Column:
     """Non-empty pieces of ``text`` split on Unicode white space (null as empty)."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE_PATTERN), lambda x: x != "")
-
-
-def segment(df: DataFrame, tokens: str, out: str, lexicon: Lookup, max_len: int = 3) -> DataFrame:
-    """Add column ``out``: greedy left-to-right longest-match segmentation of ``tokens``.
-
-    At each position the longest run of ``max_len`` .. 2 adjacent word tokens
-    whose '_'-joined text is in the lexicon becomes one token, and scanning
-    continues after it; otherwise the token passes through alone.
-
-    Expressions referenced inside a Spark lambda are evaluated on every call,
-    so the scan works on materialized columns only: first the tokens, then one
-    ``struct<len, text>`` per position (the longest match there), and finally an
-    ``aggregate`` whose step touches nothing but its own element.
-    """
-    tok_name, cand_name = f"_{out}_tok", f"_{out}_cand"
-    tok = F.col(tok_name)
-
-    def match(length: int, text: Column) -> Column:
-        return F.struct(F.lit(length).alias("len"), text.alias("text"))
-
-    def joined(i: Column, k: int) -> Column:
-        run = F.slice(tok, i + 1, k)
-        text = F.array_join(run, "_")
-        whole = (i + k <= F.size(tok)) & F.forall(run, lambda w: w.rlike(WORD_TOKEN_PATTERN))
-        return F.when(whole & lexicon.holds(text), match(k, text))
-
-    def longest(token: Column, i: Column) -> Column:
-        return F.coalesce(*[joined(i, k) for k in range(max_len, 1, -1)], match(1, token))
-
-    def step(state: Column, element: Column) -> Column:
-        skipped = F.struct(state["out"].alias("out"), (state["skip"] - 1).alias("skip"))
-        taken = F.struct(F.array_append(state["out"], element["text"]).alias("out"), (element["len"] - 1).alias("skip"))
-        return F.when(state["skip"] > 0, skipped).otherwise(taken)
-
-    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("skip"))
-    return (df.withColumn(tok_name, F.col(tokens))
-            .withColumn(cand_name, F.transform(tok, longest))
-            .withColumn(out, F.aggregate(cand_name, start, step, lambda state: state["out"]))
-            .drop(tok_name, cand_name))
-
-
-def expand(tokens: str, slang: Lookup) -> Column:
-    """Replace slang tokens of the array column ``tokens`` by their expansion words, once.
-
-    Matching is exact and case-sensitive; keys holding a space never match a
-    token. Expansion words are the non-empty pieces of the expansion split on
-    spaces, so a null or blank expansion removes the token.
-    """
-    return F.flatten(F.transform(tokens, lambda t: F.when(
-        slang.holds(t), F.filter(F.split(slang.value(t), " "), lambda w: w != "")).otherwise(F.array(t))))
-
-
-@dataclass(frozen=True)
-class TextDictionaries:
-    """The three cleaning dictionaries; one that is left out is empty."""
-
-    lexicon: Lookup = Lookup()
-    slang: Lookup = Lookup()
-    stop_words: Lookup = Lookup()
-
-    @classmethod
-    def from_tables(cls, lexicon: DataFrame | None = None, slang: DataFrame | None = None,
-                    stop_words: DataFrame | None = None) -> "TextDictionaries":
-        """Load dictionary tables.
-
-        ``slang`` must already hold one row per key (see
-        ``operators.dictionaries.slang_dictionary``).
-        """
-        def words(table: DataFrame | None) -> Lookup:
-            return Lookup.from_table(table.select("word").distinct(), "word") if table is not None else Lookup()
-
-        expansions = Lookup.from_table(slang, "slang", "expansion") if slang is not None else Lookup()
-        return cls(words(lexicon), expansions, words(stop_words))
-
-    def with_segmented(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        """Add ``out``: the token column ``tokens`` with lexicon words joined."""
-        return segment(df, tokens, out, self.lexicon) if self.lexicon.packed else df.withColumn(out, F.col(tokens))
-
-    def with_slang(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        """Add ``out``: the token column ``tokens`` with slang expanded."""
-        return df.withColumn(out, expand(tokens, self.slang) if self.slang.packed else F.col(tokens))
-
-    def with_stops_removed(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
-        """Add ``out``: the token column ``tokens`` without stop words, order and repeats kept."""
-        return df.withColumn(out, F.filter(tokens, lambda t: ~self.stop_words.holds(t)))
-
-    def with_hit_count(self, df: DataFrame, tokens: str, out: str, which: str) -> DataFrame:
-        """Add ``out``: how many elements of ``tokens`` are slang keys (``which="slang"``) or stop words."""
-        words = self.slang if which == "slang" else self.stop_words
-        return df.withColumn(out, F.size(F.filter(tokens, words.holds)))
-
-    def with_expanded_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        """Add ``out``: tokens of ``text`` segmented and slang-expanded, before stop words."""
-        df = spread(df).withColumn(out, tokenize(F.col(text)))
-        return self.with_slang(self.with_segmented(df, out, out), out, out)
-
-    def with_clean_tokens(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        """Add ``out``: tokens segmented, slang-expanded and stripped of stop words."""
-        return self.with_stops_removed(self.with_expanded_tokens(df, text, out), out, out)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A large input already has far more partitions than cores and is returned
-    unchanged; a small one (a single file or row group) is spread round-robin.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hatelens.functions import text as X
 from hatelens.labels import TARGETS
-from hatelens.operators.cleaning import load_dictionaries, with_clean_text
+from hatelens.operators.cleaning import expanded, kept, load_dictionaries, segmented, with_words
 from hatelens.operators.corpus import valid_corpus
 from hatelens.operators.ranking import top_k_per_group
 from hatelens.sources import tables
@@ -27,8 +27,7 @@ def _dicts(spark: SparkSession, data_dir: str, lexicon=True, slang=True, stop=Tr
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each comment with lexicon words of 2-3 syllables joined by '_'."""
     d = _dicts(spark, data_dir, slang=False, stop=False)
-    toks = tables.corpus(spark, data_dir).select("id", X.tokenize(F.col("content")).alias("raw"))
-    return d.with_segmented(toks, "raw", "tokens").select("id", "tokens")
+    return with_words(tables.corpus(spark, data_dir), "content", "words", d).select("id", segmented("words").alias("tokens"))
 
 
 def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +38,21 @@ def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: ``id, text``.
     """
     d = _dicts(spark, data_dir, slang=False, stop=False)
-    sentences = F.split(F.coalesce(F.col("content"), F.lit("")), SENTENCE_BREAK)
-    # A line break never occurs inside a token and is not a word token, so as a
-    # marker between sentences it stops segmentation from joining across them.
-    marked = F.flatten(F.transform(sentences, lambda s: F.array_append(X.tokenize(s), F.lit("\n"))))
-    toks = tables.corpus(spark, data_dir).select("id", marked.alias("raw"))
-    seg = d.with_segmented(toks, "raw", "seg")
-    return seg.select("id", F.array_join(F.filter("seg", lambda t: t != "\n"), " ").alias("text"))
+
+    def marked(text: F.Column) -> F.Column:
+        # A line break never occurs inside a token and is not a word token, so as a
+        # marker between sentences it stops segmentation from joining across them.
+        sentences = F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK)
+        return F.flatten(F.transform(sentences, lambda s: F.array_append(X.tokenize(s), F.lit("\n"))))
+
+    words = with_words(tables.corpus(spark, data_dir), "content", "words", d, marked)
+    return words.select("id", F.array_join(F.filter(segmented("words"), lambda t: t != "\n"), " ").alias("text"))
 
 
 def expand_slang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens with slang replaced once by the words of its expansion."""
     d = _dicts(spark, data_dir, lexicon=False, stop=False)
-    toks = tables.corpus(spark, data_dir).select("id", X.tokenize(F.col("content")).alias("raw"))
-    return d.with_slang(toks, "raw", "tokens").select("id", "tokens")
+    return with_words(tables.corpus(spark, data_dir), "content", "words", d).select("id", expanded("words").alias("tokens"))
 
 
 EXPAND_SLANG_SQL = r"""
@@ -71,9 +71,8 @@ SELECT a.id, coalesce(g.tokens, []::VARCHAR[]) AS tokens FROM annotated_comments
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content split on white space with exact stop-word matches dropped, joined by spaces."""
     d = _dicts(spark, data_dir, lexicon=False, slang=False)
-    words = tables.corpus(spark, data_dir).select("id", X.whitespace_split(F.col("content")).alias("w"))
-    kept = d.with_stops_removed(words, "w", "kept")
-    return kept.select("id", F.array_join("kept", " ").alias("text"))
+    words = with_words(tables.corpus(spark, data_dir), "content", "words", d, X.whitespace_split)
+    return words.select("id", F.array_join(kept("words"), " ").alias("text"))
 
 
 REMOVE_STOP_WORDS_SQL = r"""
@@ -89,18 +88,18 @@ SELECT a.id, coalesce(k.text, '') AS text FROM annotated_comments a LEFT JOIN k
 def clean_corpus_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean every comment (segmentation, slang, stop words) and write ``id, split, clean_text``."""
     d = _dicts(spark, data_dir)
-    cleaned = with_clean_text(tables.corpus(spark, data_dir), "content", "clean_text", d).select(
-        "id", "split", "clean_text")
+    cleaned = with_words(tables.corpus(spark, data_dir), "content", "words", d).select(
+        "id", "split", F.array_join(kept("words"), " ").alias("clean_text"))
     return write_parquet(cleaned, output_path(spark, "clean_corpus_text", "clean", out_dir))
 
 
 def slang_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: raw tokens and how many of them are slang keys."""
     d = _dicts(spark, data_dir, lexicon=False, stop=False)
-    toks = tables.corpus(spark, data_dir).select("split", X.tokenize(F.col("content")).alias("t"))
-    counted = d.with_hit_count(toks, "t", "hits", "slang")
-    return counted.groupBy("split").agg(
-        F.sum(F.size("t")).cast("long").alias("tokens"), F.sum("hits").cast("long").alias("slang_hits"))
+    words = with_words(tables.corpus(spark, data_dir), "content", "words", d)
+    return words.groupBy("split").agg(
+        F.sum(F.size("words")).cast("long").alias("tokens"),
+        F.sum(F.size(F.filter("words", lambda w: w["slang"]))).cast("long").alias("slang_hits"))
 
 
 SLANG_HIT_COUNT_SQL = r"""
@@ -115,10 +114,10 @@ SELECT split, sum(n)::BIGINT AS tokens, sum(hits)::BIGINT AS slang_hits FROM x G
 def stop_word_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: tokens after segmentation and slang expansion, and how many are stop words."""
     d = _dicts(spark, data_dir)
-    toks = d.with_expanded_tokens(tables.corpus(spark, data_dir), "content", "t")
-    counted = d.with_hit_count(toks, "t", "hits", "stop")
-    return counted.groupBy("split").agg(
-        F.sum(F.size("t")).cast("long").alias("tokens"), F.sum("hits").cast("long").alias("dropped"))
+    words = with_words(tables.corpus(spark, data_dir), "content", "words", d)
+    tokens = F.size(expanded("words"))
+    return words.groupBy("split").agg(
+        F.sum(tokens).cast("long").alias("tokens"), F.sum(tokens - F.size(kept("words"))).cast("long").alias("dropped"))
 
 
 def top_tokens_by_level(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -128,10 +127,10 @@ def top_tokens_by_level(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     ranking trims per hash bucket first, so no group of tokens lands whole in one task.
     """
     d = _dicts(spark, data_dir)
-    cleaned = d.with_clean_tokens(valid_corpus(tables.corpus(spark, data_dir)), "content", "toks")
+    cleaned = with_words(valid_corpus(tables.corpus(spark, data_dir)), "content", "words", d)
     # Count each token once per level vector first; fanning out to the five
     # targets then works on aggregated rows, not on every token occurrence.
-    per_levels = (cleaned.select("levels", F.explode_outer("toks").alias("token"))
+    per_levels = (cleaned.select("levels", F.explode_outer(kept("words")).alias("token"))
                   .filter(F.col("token").isNotNull())
                   .groupBy("levels", "token").agg(F.count(F.lit(1)).alias("n")))
     per_target = F.filter(

@@ -48,10 +48,12 @@ def test_jobs_without_a_folder_refuse_one(tmp_path):
 def test_sessions_with_one_checkpoint_folder_share_models(tmp_path):
     code = ("import sys; from hatelens.session import build_session; from hatelens.models import registry; "
             "from pyspark.ml import PipelineModel; from hatelens.models.stages import TextCleaner; "
+            "from hatelens.operators.cleaning import dictionary_entries; "
             "spark = build_session('local[1]', checkpoint_dir=sys.argv[1]); "
             "found = registry.latest_model_dir(spark, 'tables', 'cleaner'); "
             "print('found' if found and PipelineModel.load(found).stages else 'saved'); "
-            "registry.save(PipelineModel(stages=[TextCleaner()]), registry.new_model_dir(spark, 'tables', 'cleaner'))")
+            "words = dictionary_entries(stop_words=spark.createDataFrame([('a',)], 'word string')); "
+            "registry.save(PipelineModel(stages=[TextCleaner(words)]), registry.new_model_dir(spark, 'tables', 'cleaner'))")
     runs = [subprocess.run([sys.executable, "-c", code, str(tmp_path)], capture_output=True, text=True, check=True).stdout
             for _ in range(2)]
     assert [run.split()[-1] for run in runs] == ["saved", "found"]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hatelens.functions import text as X
-from hatelens.functions.lookup import Lookup
+from hatelens.operators.cleaning import dictionary_entries, kept, with_words
 from hatelens.plans import text as TX
 from tests import brute
 
@@ -21,12 +21,12 @@ STOP = ["không", "chúng", "chung_ta", "a "]
 
 
 def clean(spark, texts):
-    d = X.TextDictionaries.from_tables(
+    d = dictionary_entries(
         lexicon=spark.createDataFrame([(w,) for w in LEXICON], "word string"),
         slang=spark.createDataFrame(list(SLANG.items()), "slang string, expansion string"),
         stop_words=spark.createDataFrame([(w,) for w in STOP], "word string"))
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, content string")
-    out = d.with_clean_tokens(df, "content", "toks").orderBy("id").collect()
+    out = with_words(df, "content", "words", d).select("id", kept("words").alias("toks")).orderBy("id").collect()
     return [" ".join(r["toks"]) for r in out]
 
 
@@ -58,20 +58,13 @@ def test_whitespace_split_includes_no_break_space(spark):
     assert df.select(X.whitespace_split(F.col("t"))).first()[0] == ["a", "b", "c", "d"]
 
 
-def test_lookup_finds_exactly_its_keys(spark):
-    entries = {"it's": "a 'b'", "back\\slash": "c\td\ne", "plain": None, "": "empty", "\x1f": "x", "$1.*": "$2", "😀": "ô"}
-    table = spark.createDataFrame([*entries.items(), ("two\nlines", "never"), (None, "never")], "k string, v string")
-    lookup = Lookup.from_table(table, "k", "v")
-    others = ["other", "plai", "plain ", "lain", "two", "lines", "*"]
-    df = spark.createDataFrame([(w,) for w in [*entries, *others]], "w string")
-    got = {r.w: r.v if r.m else "absent" for r in df.select(
-        "w", lookup.holds(F.col("w")).alias("m"), lookup.value(F.col("w")).alias("v")).collect()}
-    assert got == {**{k: v or "" for k, v in entries.items()}, **{w: "absent" for w in others}}
-
-
-def test_empty_lookup_holds_nothing(spark):
-    lookup = Lookup.from_table(spark.createDataFrame([], "word string"), "word")
-    assert spark.range(1).select(lookup.holds(F.lit("a"))).first()[0] is False
+def test_entries_match_exactly(spark):
+    slang = {"it's": "a 'b'", "back": "c\\d e", "plain": None, "$": "$2", "😀": "ô"}
+    d = dictionary_entries(slang=spark.createDataFrame([*slang.items(), (None, "never")], "slang string, expansion string"))
+    df = spark.createDataFrame([("plain plai $ 😀 back Back",), (None,), ("",), ("plain plai $ 😀 back Back",)], "content string")
+    got = [[w.expanded for w in r.words] for r in with_words(df, "content", "words", d).collect()]
+    long = [[], ["plai"], ["$2"], ["ô"], ["c\\d", "e"], ["Back"]]
+    assert sorted(got) == sorted([long, long, [], []])
 
 
 @pytest.fixture(scope="module")
