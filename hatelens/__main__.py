@@ -22,8 +22,8 @@ from hatelens.session import build_session
 
 JOB_MODULES = [
     "hatelens.plans.corpus", "hatelens.plans.dictionaries", "hatelens.plans.text", "hatelens.plans.features",
-    "hatelens.plans.evaluation", "hatelens.plans.models", "hatelens.plans.records",
-    "hatelens.streaming.records", "hatelens.streaming.chat",
+    "hatelens.plans.evaluation", "hatelens.plans.models", "hatelens.plans.records", "hatelens.plans.imports", "hatelens.plans.scoring",
+    "hatelens.streaming.records", "hatelens.streaming.incidents", "hatelens.streaming.chat",
 ]
 
 

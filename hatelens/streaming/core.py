@@ -98,6 +98,11 @@ def _committed_attempt(spark: SparkSession, batch_folder: str) -> list[str]:
     return []
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it leaves out joins with it."""
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).limit(0)
+
+
 def last_batch(spark: SparkSession, path: str) -> int:
     """The highest batch id under ``path``, -1 when none was written yet."""
     return max((int(folder.rsplit("=", 1)[1]) for folder in _folders(spark, path, f"{BATCH_COL}=")), default=-1)
@@ -115,7 +120,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
                                          T.StructField(ATTEMPT_COL, T.StringType())])
     paths = [attempt for folder in _folders(spark, path, f"{BATCH_COL}=") for attempt in _committed_attempt(spark, folder)]
     if not paths:
-        return spark.createDataFrame([], full).drop(ATTEMPT_COL)
+        return no_rows(spark, full).drop(ATTEMPT_COL)
     return spark.read.schema(full).option("basePath", path).parquet(*paths).drop(ATTEMPT_COL)
 
 

@@ -15,6 +15,7 @@ from hatelens.operators.intervals import merged_intervals
 from hatelens.plans.records import RECORDS_CTE
 from hatelens.session import work_dir
 from hatelens.sources import records as R
+from hatelens.sources.sinks import write_parquet
 from hatelens.streaming.records import Publish, RecordJob
 from hatelens.streaming.state import KeyedLog
 
@@ -52,25 +53,28 @@ def hate_incidents_job(spark: SparkSession, out_dir: str, gap_minutes: int = 30,
     authors = KeyedLog(spark, f"{base}/authors", AUTHORS, ["channel", "first_us", "username"])
     totals = {"records": F.sum, "targets": F.bit_or}
 
+    def written(part: DataFrame) -> DataFrame:
+        # Written rather than cached: plans over cached tables still spell out how they were made.
+        return write_parquet(part, work_dir(spark, "incident_parts"))
+
     def handle(records: DataFrame, batch_id: int) -> None:
-        new = hate_records(R.decode_records(records)).persist()
-        pieces = merged_intervals(new, ["channel"], "first_us", "last_us", gap, totals, block=DAY).persist()
+        new = written(hate_records(R.decode_records(records)))
+        pieces = merged_intervals(new, ["channel"], "first_us", "last_us", gap, totals, block=DAY)
         near = pieces.select(F.col("channel").alias("c"), (F.col("first_us") - gap).alias("low"), (F.col("last_us") + gap).alias("high"))
         old = incidents.current(batch_id).join(
             near, (F.col("channel") == F.col("c")) & (F.col("last_us") >= F.col("low")) & (F.col("first_us") <= F.col("high")),
-            "left_semi").persist()
-        merged = merged_intervals(old.drop("authors").unionByName(pieces), ["channel"], "first_us", "last_us", gap, totals).persist()
+            "left_semi")
+        old = written(old)
+        merged = written(merged_intervals(old.drop("authors").unionByName(pieces), ["channel"], "first_us", "last_us", gap, totals))
 
-        known = authors.current(batch_id).join(old.select("channel", "first_us"), ["channel", "first_us"], "left_semi").persist()
+        known = authors.current(batch_id).join(old.select("channel", "first_us"), ["channel", "first_us"], "left_semi")
         named = new.where(F.col("username").isNotNull()).select("channel", "first_us", "username")
-        held = _incident_of(known.unionByName(named), merged).distinct().persist()
+        held = written(_incident_of(known.unionByName(named), merged).distinct())
         counts = held.groupBy("channel", "first_us").agg(F.count(F.lit(1)).alias("authors"))
         changed = merged.join(counts, ["channel", "first_us"], "left").withColumn("authors", F.coalesce("authors", F.lit(0)))
 
         authors.write(held.join(known, authors.keys, "left_anti"), batch_id, removed=known.join(held, authors.keys, "left_anti"))
         changed = incidents.write(changed, batch_id, removed=old.join(merged, incidents.keys, "left_anti"))
-        for table in (new, pieces, old, merged, known, held):
-            table.unpersist()
         if publish:
             publish(changed, batch_id)
 

@@ -26,6 +26,7 @@ from hatelens.plans.records import RECORDS_CTE, malformed_records, record_json
 from hatelens.session import work_dir
 from hatelens.sources import records as R
 from hatelens.sources import tables
+from hatelens.sources.sinks import write_parquet
 from hatelens.streaming import core
 from hatelens.streaming.state import KeyedLog, LandedOffsets
 
@@ -114,10 +115,10 @@ def totals_job(spark: SparkSession, base: str, keys: str, sums: str, counted: Ca
     same = reduce(lambda a, b: a & b, (F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key_names))
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        new = counted(R.decode_records(records)).persist()
+        # Written rather than cached: plans over cached tables still spell out how they were made.
+        new = write_parquet(counted(R.decode_records(records)), work_dir(spark, "new_totals"))
         old = log.current(batch_id).alias("old").join(new.alias("new"), same, "left_semi")
         changed = log.write(new.unionByName(old).groupBy(*key_names).agg(*[F.sum(name).alias(name) for name in sum_names]), batch_id)
-        new.unpersist()
         if publish:
             publish(changed, batch_id)
 

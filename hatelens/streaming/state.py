@@ -7,6 +7,8 @@ of folders however long the stream runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +50,8 @@ class KeyedLog:
 
     def _read(self, folders: list[tuple[str, int]]) -> DataFrame:
         found = [core.read_batch(self.spark, table, batch, self.stored) for table, batch in folders]
-        rows = self.spark.createDataFrame([], self.stored).withColumn(core.BATCH_COL, F.lit(0).cast("long"))
-        for part in found:
-            rows = rows.unionByName(part) if part is not None else rows
-        return rows
+        nothing = core.no_rows(self.spark, self.stored).withColumn(core.BATCH_COL, F.lit(0).cast("long"))
+        return reduce(DataFrame.unionByName, [part for part in found if part is not None] or [nothing])
 
     def current(self, before: int | None = None) -> DataFrame:
         """The current row of each key before batch ``before``, or after the latest batch."""
