@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hatelens.functions import labels as L
-from hatelens.labels import LEVEL_COLUMNS
+from hatelens.labels import LEVEL_COLUMNS, N_LEVELS
 from hatelens.operators import corpus as C
 from hatelens.sources import tables
 from hatelens.sources.sinks import output_path, write_parquet
@@ -221,3 +225,46 @@ SELECT id, list_filter([
 ], lambda x: x IS NOT NULL) AS labels
 FROM annotated_comments WHERE {_VALID_SQL}
 """
+
+
+@F.pandas_udf(T.StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Texts in Unicode form NFC."""
+    return texts.map(lambda text: text if text is None else unicodedata.normalize("NFC", text))
+
+
+def repair_corpus_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge repeated comments, settle their levels and keep each text in one split; written as a table.
+
+    Texts are equal when their NFC forms are. Each target gets its most frequent level, the highest
+    on ties. A text stays in test if any of its rows is there, else in dev, else in train, so that the
+    test split loses nothing. Invalid rows and those without content are left out.
+    """
+    rows = tables.corpus(spark, data_dir).where(L.valid_levels() & (F.col("content") != "")).withColumn("content", composed("content"))
+
+    def votes(target: str) -> F.Column:
+        return F.array(*[F.struct(F.count_if(F.col(target) == level).alias("rows"), F.lit(level).alias("level")) for level in range(N_LEVELS)])
+
+    merged = rows.groupBy("content").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("rows"), *[votes(target).alias(target) for target in LEVEL_COLUMNS],
+        *[F.bool_or(F.col("split") == split).alias(f"in_{split}") for split in ("test", "dev")])
+    winner = {target: F.array_max(target) for target in LEVEL_COLUMNS}
+    disputed = F.greatest(*[winner[target]["rows"] < F.col("rows") for target in LEVEL_COLUMNS])
+    repaired = merged.select(
+        "id", "content", *[winner[target]["level"].alias(target) for target in LEVEL_COLUMNS],
+        F.when(F.col("in_test"), "test").when(F.col("in_dev"), "dev").otherwise("train").alias("split"), "rows", disputed.alias("disputed"))
+    return write_parquet(repaired, output_path(spark, "repair_corpus_splits", "repaired", out_dir))
+
+
+REPAIR_CORPUS_SPLITS_SQL = f"""
+WITH v AS (SELECT * REPLACE (nfc_normalize(content) AS content) FROM annotated_comments WHERE content <> '' AND {_VALID_SQL}),
+n AS (SELECT content, target, level, count(*) AS n
+      FROM (UNPIVOT v ON individual, groups, religion, race, politics INTO NAME target VALUE level) GROUP BY ALL),
+w AS (SELECT content, target, arg_max(level, n * 4 + level) AS level, count(*) > 1 AS disputed FROM n GROUP BY ALL),
+p AS (SELECT content, bool_or(disputed) AS disputed, {", ".join(f"max(level) FILTER (WHERE target = '{t}') AS {t}" for t in LEVEL_COLUMNS)}
+      FROM w GROUP BY content),
+g AS (SELECT content, min(id) AS id, count(*) AS rows,
+             CASE WHEN bool_or(split = 'test') THEN 'test' WHEN bool_or(split = 'dev') THEN 'dev' ELSE 'train' END AS split
+      FROM v GROUP BY content)
+SELECT id, content, individual, groups, religion, race, politics, split, rows, disputed FROM g JOIN p USING (content)
+"""

@@ -47,6 +47,14 @@ CHAT_ITEMS_SCHEMA = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+CHAT_RATINGS_SCHEMA = T.StructType([
+    T.StructField("rating_id", T.LongType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    *CORPUS_SCHEMA.fields[2:7],
+    T.StructField("split", T.StringType()),
+])
+
 TOPIC_RECORDS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -77,6 +85,7 @@ SCHEMAS = {
     "annotated_comments": CORPUS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
     "chat_items": CHAT_ITEMS_SCHEMA,
+    "chat_ratings": CHAT_RATINGS_SCHEMA,
     "topic_records": TOPIC_RECORDS_SCHEMA,
     "slang_terms": SLANG_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
@@ -109,6 +118,10 @@ def chat_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chat_items")
 
 
+def chat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "chat_ratings")
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records")
 

@@ -17,6 +17,7 @@ The current records are the earliest published copy of each item.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,9 @@ from hatelens.session import work_dir
 from hatelens.sources import tables
 from hatelens.streaming import core
 
+#: Adds ``levels`` to rows by the text in ``content``.
+Scorer = Callable[[DataFrame], DataFrame]
+
 KEYS = ["platform", "item_id"]
 RECORD_COLUMNS = ["platform", "channel", "item_id", "event_time", "user_id", "username", "message"]
 
@@ -119,7 +123,7 @@ def ingest_chat_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     return current_records(core.read_batches(spark, out, RECORDS_SCHEMA)).select(*RECORD_COLUMNS)
 
 
-def score_records(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_records(score: Scorer, rows: DataFrame) -> DataFrame:
     """Attach rendered labels (null for a null message) and per-row scoring seconds.
 
     The batch is scored and materialized once; its wall time divided by its
@@ -128,7 +132,7 @@ def score_records(model: PipelineModel, rows: DataFrame) -> DataFrame:
     rows = rows.persist()
     n = rows.count()
     start = time.perf_counter()
-    scored = score_levels(model, rows.withColumn("content", F.coalesce("message", F.lit("")))).persist()
+    scored = score(rows.withColumn("content", F.coalesce("message", F.lit("")))).persist()
     scored.count()
     seconds = (time.perf_counter() - start) / max(n, 1)
     rows.unpersist()
@@ -157,13 +161,13 @@ def label_rows(scored: DataFrame) -> DataFrame:
             .select("channel", "target", F.element_at(level_names, F.col("lv")).alias("level")))
 
 
-def _run_scoring(spark: SparkSession, data_dir: str, base: str, model: PipelineModel, with_totals: bool) -> None:
+def _run_scoring(spark: SparkSession, data_dir: str, base: str, score: Scorer, with_totals: bool) -> None:
     out = f"{base}/scored"
     totals = f"{base}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _new_items(spark, batch, out, SCORED_SCHEMA, batch_id)
-        scored = score_records(model, rows)
+        scored = score_records(score, rows)
         core.write_batch(scored.select(*[f.name for f in SCORED_SCHEMA.fields]), out, batch_id, ["received_date"])
         if with_totals:
             previous = core.read_batches(spark, totals, TOTALS_SCHEMA).filter(F.col(core.BATCH_COL) < batch_id)
@@ -187,14 +191,21 @@ def _run_scoring(spark: SparkSession, data_dir: str, base: str, model: PipelineM
     core.run_batches(chat_stream(spark, data_dir), f"{base}/checkpoint", handle)
 
 
-def score_chat_stream(spark: SparkSession, data_dir: str, model: PipelineModel | None = None,
-                      out_dir: str | None = None) -> DataFrame:
-    """Score chat records as they arrive and publish them with labels and scoring seconds."""
+def _scorer(spark: SparkSession, data_dir: str, model: PipelineModel | None) -> Scorer:
     if model is None:
         from hatelens.plans.models import level_heads_model
         model = level_heads_model(spark, data_dir)
+    return lambda rows: score_levels(model, rows)
+
+
+def score_chat_stream(spark: SparkSession, data_dir: str, model: PipelineModel | None = None,
+                      out_dir: str | None = None, score: Scorer | None = None) -> DataFrame:
+    """Score chat records as they arrive and publish them with labels and scoring seconds.
+
+    A ``score`` of the caller's own, such as ``models.own_model.own_scorer`` makes, takes the place of the model.
+    """
     base = _base(spark, "score_chat_stream", out_dir)
-    _run_scoring(spark, data_dir, base, model, with_totals=False)
+    _run_scoring(spark, data_dir, base, score or _scorer(spark, data_dir, model), with_totals=False)
     return current_records(core.read_batches(spark, f"{base}/scored", SCORED_SCHEMA)).select(
         *RECORD_COLUMNS, "labels", "predict_seconds")
 
@@ -202,11 +213,8 @@ def score_chat_stream(spark: SparkSession, data_dir: str, model: PipelineModel |
 def live_label_totals_from_chat(spark: SparkSession, data_dir: str, model: PipelineModel | None = None,
                                 out_dir: str | None = None) -> DataFrame:
     """Score landed live chat and keep running label totals per channel, target and level."""
-    if model is None:
-        from hatelens.plans.models import level_heads_model
-        model = level_heads_model(spark, data_dir)
     base = _base(spark, "live_label_totals_from_chat", out_dir)
-    _run_scoring(spark, data_dir, base, model, with_totals=True)
+    _run_scoring(spark, data_dir, base, _scorer(spark, data_dir, model), with_totals=True)
     log = core.read_batches(spark, f"{base}/totals", TOTALS_SCHEMA)
     last = log.agg(F.max(core.BATCH_COL)).first()[0]
     if last is None:

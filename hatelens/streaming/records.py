@@ -12,8 +12,10 @@ micro-batch changed to a destination of the caller's.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +35,8 @@ from hatelens.streaming.state import KeyedLog, LandedOffsets
 #: Takes the rows that a micro-batch changed, and its number. A batch that is replayed after a failure is handed over again.
 Publish = Callable[[DataFrame, int], None]
 
+PROGRESS = "started_at timestamp, input_rows bigint, duration_ms bigint, state_rows bigint"
+
 
 def raw_topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic records as a stream, copies included.
@@ -62,30 +66,51 @@ class RecordJob:
     def landed(self) -> LandedOffsets:
         return LandedOffsets(self.spark, f"{self.base}/offsets")
 
-    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, records: DataFrame, interval: str | None = None, log_progress: bool = False) -> StreamingQuery:
         """Run on a stream of landed records (topic, partition, offset, broker_time, value).
 
         With an ``interval`` such as "10 seconds" the query looks for new records that often until it
-        is stopped; without one it ends by itself.
+        is stopped; without one it ends by itself. For ``log_progress`` see ``progress``.
         """
         landed = self.landed()
 
         def run(batch: DataFrame, batch_id: int) -> None:
+            started, clock = datetime.now(timezone.utc), time.perf_counter()
             self.handle(landed.unseen(batch, batch_id), batch_id)
             landed.add(batch, batch_id)
+            if log_progress:
+                rows, state = batch.count(), landed.ranges().count() + self.result().count()
+                row = (started, rows, round(1000 * (time.perf_counter() - clock)), state)
+                core.write_batch(self.spark.createDataFrame([row], PROGRESS), f"{self.base}/progress", batch_id)
 
         return core.start_batches(records, f"{self.base}/checkpoint", run, interval)
 
-    def finish(self, data_dir: str) -> DataFrame:
+    def finish(self, data_dir: str, log_progress: bool = False) -> DataFrame:
         """Handle all that has landed in the table of ``data_dir`` and return the result."""
-        core.finish(self.start(raw_topic_stream(self.spark, data_dir)))
+        core.finish(self.start(raw_topic_stream(self.spark, data_dir), log_progress=log_progress))
         return self.result()
 
+    def progress(self) -> DataFrame:
+        """One row for each micro-batch so far that read records, if the job was told to log them.
+
+        input_rows counts copies and undecodable records too; state_rows are the ranges of offsets
+        and the rows of the result that the job keeps.
+        """
+        log = core.read_batches(self.spark, f"{self.base}/progress", T.StructType.fromDDL(PROGRESS))
+        return log.where("input_rows > 0").select(core.BATCH_COL, "started_at", "input_rows", "duration_ms", "state_rows")
+
 
 def _base(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return (out_dir or work_dir(spark, job)).rstrip("/")
 
 
+def stream_progress_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How each micro-batch of the running label totals went: its start, input, running time and the state after it."""
+    job = label_totals_job(spark, _base(spark, "stream_progress_log", out_dir))
+    job.finish(data_dir, log_progress=True)
+    return job.progress()
+
+
 def landed_offset_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stretches of every topic and partition that landed without a gap, with the offsets missing before each.
 

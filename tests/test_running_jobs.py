@@ -131,3 +131,12 @@ def test_state_reads_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
         assert {r.key: r.n for r in log.current().collect()} == expected
         assert len(log.folders(batch + 1)) <= 3
     assert {r.key: r.n for r in log.current(before=5).collect()} == {"k3": 3, "k4": 4, "all": 4, None: 4}
+
+
+def test_progress_log_counts_every_row_once(spark, tmp_path):
+    rows = [record(i, i) for i in range(5)]
+    for part in (rows[:3], rows):
+        land(spark, tmp_path, part)
+        log = records.stream_progress_log(spark, str(tmp_path), out_dir=str(tmp_path / "out")).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.input_rows) for r in log] == [(0, 3), (1, 5)]
+    assert log[0].started_at < log[1].started_at and all(r.duration_ms >= 0 and r.state_rows > 1 for r in log)
