@@ -8,7 +8,7 @@ by an interval join on stretches of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hatelens.llm.common import id_and_text, read_corpus_table, stored
@@ -23,8 +23,6 @@ ENDPOINT = r"https?://[A-Za-z0-9.-]+"
 #: A whole word of at least 20 characters; it is a candidate if it has a small letter, a capital and a digit.
 WEAK = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
-SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
-
 #: Characters within which the parts of a credential belong together.
 SCOPE = 500
 
@@ -48,55 +46,55 @@ def _lengths(pattern: str, text: str = "text") -> Column:
     return F.when(F.col(text).rlike(pattern), found)
 
 
-def _spans(found: str, kind: str, rank: int = 0, least: int = 0) -> Column:
-    """Spans from the lengths of matches, without those whose value is shorter than ``least``."""
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.get(F.col(f"{found}.gaps"), i)
-        end = start + F.get(F.col(f"{found}.matches"), i)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(
-            F.get(F.col(f"{found}.values"), i) >= least, F.concat(state["spans"], F.array(span)))
-            .otherwise(state["spans"]).alias("spans"))
+def _numbered(found: str, kind: str) -> Column:
+    """The matches of a kind in order, each with the stretch before it."""
+    arrays = F.arrays_zip(f"{found}.gaps", f"{found}.matches", f"{found}.values")
+    return F.transform(F.coalesce(arrays, F.array()), lambda match, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("number"), match["gaps"].alias("gap"), match["matches"].alias("length"), match["values"].alias("value")))
+
+
+def match_positions(lengths: DataFrame, kinds: list[str]) -> DataFrame:
+    """Every match in its text: row_key, kind, start, end and the length of its value.
 
-    nothing = F.expr(f"CAST(array() AS {SPANS})")
-    return F.when(F.col(found).isNull(), nothing).otherwise(F.aggregate(
-        F.sequence(F.lit(0), F.size(F.col(f"{found}.matches")) - 1),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"]))
+    Starts are running sums over the matches of a text, so a text takes time in proportion to its matches.
+    """
+    # With a plain inline, the planner would compute the arrays a second time to filter empty ones.
+    matches = lengths.select("row_key", F.inline_outer(F.concat(*[_numbered(kind, kind) for kind in kinds]))).where("length IS NOT NULL")
+    so_far = Window.partitionBy("row_key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far)
+    return matches.withColumn("end", end).select("row_key", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value")
 
 
-def _rows_of(spans: DataFrame, column: str, part: str) -> DataFrame:
-    return spans.select("doc_key", F.explode(column).alias("span")).select(
-        "doc_key", F.lit(part).alias("part"), F.col("span.start").alias("start"), F.col("span.end").alias("end"))
+def weak_candidates(spans: DataFrame) -> DataFrame:
+    """Random-looking words that overlap no firm span: row_key, start and end."""
+    firm = F.col("kind").isin(*FIRM)
+    candidates = spans.where(firm | ((F.col("kind") == "weak") & (F.col("value") > 0)))
+    # Of the firm spans that start before a word ends, the one that reaches furthest tells whether any overlaps it.
+    earlier = Window.partitionBy("row_key").orderBy(F.when(firm, F.col("start")).otherwise(F.col("end")), firm).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    reach = F.max(F.when(firm, F.col("end"))).over(earlier)
+    return candidates.withColumn("reach", F.coalesce(reach, F.lit(0))).where(~firm & (F.col("reach") <= F.col("start"))).select(
+        "row_key", "start", "end")
 
 
 def linked_secrets(spans: DataFrame) -> DataFrame:
-    """Weak candidates with an identifier and an endpoint within SCOPE characters.
+    """Weak candidates with an identifier and an endpoint within SCOPE characters: row_key, start and end.
 
-    ``spans`` has doc_key and the arrays identifiers, endpoints and weak. Parts are reduced to the
-    first and last of each stretch of SCOPE characters, which is enough to tell whether one is
-    near, so a text full of parts doesn't pair them all. Returns doc_key and an array of spans.
+    Parts are reduced to the first and last of each stretch of SCOPE characters, which is enough to
+    tell whether one is near, so a text full of parts doesn't pair them all.
     """
-    whole = (spans.where("size(identifiers) > 0 AND size(endpoints) > 0 AND size(weak) > 0")
-             .dropDuplicates(["doc_key"]))
-    parts = _rows_of(whole, "identifiers", "identifier").unionByName(_rows_of(whole, "endpoints", "endpoint"))
-    stretches = parts.groupBy("doc_key", "part", F.floor(F.col("start") / SCOPE).alias("stretch")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last"))
-    weak = _rows_of(whole, "weak", "weak").drop("part")
+    part = F.when(F.col("kind").isin("identifier", "access"), "identifier").when(F.col("kind") == "endpoint", "endpoint")
+    stretches = spans.withColumn("part", part).where("part IS NOT NULL").groupBy(
+        "row_key", "part", F.floor(F.col("start") / SCOPE).alias("stretch")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
     place = F.floor(F.col("start") / SCOPE)
-    near = (weak.withColumn("stretch", F.explode(F.array(place - 1, place, place + 1)))
-            .join(stretches, ["doc_key", "stretch"])
+    near = (weak_candidates(spans).withColumn("stretch", F.explode(F.array(place - 1, place, place + 1)))
+            .join(stretches, ["row_key", "stretch"])
             .where((F.col("first") <= F.col("start") + SCOPE) & (F.col("last") >= F.col("start") - SCOPE)))
-    found = near.groupBy("doc_key", "start", "end").agg(F.count_distinct("part").alias("parts")).where("parts = 2")
-    span = F.struct("start", F.lit(len(FIRM)).alias("rank"), "end", F.lit("linked").alias("kind"))
-    return found.groupBy("doc_key").agg(F.collect_list(span).alias("linked"))
-
-
-def _equal_to(kind: str):
-    return lambda value: value == kind
+    return near.groupBy("row_key", "start", "end").agg(F.count_distinct("part").alias("parts")).where("parts = 2").drop("parts")
 
 
 def _written(spans: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
@@ -109,23 +107,24 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     """
     patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "identifier": IDENTIFIER, "endpoint": ENDPOINT, "weak": WEAK}
     texts = id_and_text(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Lengths are stored first: a later lambda would otherwise match the text again for each span.
-    lengths = stored(texts.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
+    # Lengths are stored first: later steps would otherwise match the text again, and number the rows anew.
+    lengths = stored(texts.select("doc_id", F.monotonically_increasing_id().alias("row_key"),
                                   *[_lengths(pattern).alias(name) for name, pattern in patterns.items()]), "match-lengths")
-    firm = F.concat(*[_spans(kind, kind, rank, 6 if kind == "assign" else 0) for rank, kind in enumerate(FIRM)])
-    spans = stored(lengths.select(
-        "doc_id", "doc_key", firm.alias("firm"),
-        F.concat(_spans("identifier", "identifier"), _spans("access", "access")).alias("identifiers"),
-        _spans("endpoint", "endpoint").alias("endpoints"), _spans("weak", "weak", least=1).alias("candidates")), "spans")
-    apart = F.filter("candidates", lambda w: ~F.exists(
-        "firm", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    linked = linked_secrets(spans.withColumn("weak", apart))
-    kinds = F.transform("firm", lambda s: s["kind"])
-    counts = [F.size(F.filter(kinds, _equal_to(kind))).cast("long").alias(f"n_{kind}") for kind in FIRM]
-    nothing = F.expr(f"CAST(array() AS {SPANS})")
-    return spans.join(linked, "doc_key", "left").select(
-        "doc_id", *counts, F.sha2(_written(F.col("firm")).cast("binary"), 256).alias("base_sha256"),
-        _written(F.concat("firm", F.coalesce("linked", nothing))).alias("spans"))
+    spans = stored(match_positions(lengths, list(patterns)), "spans")
+    firm = spans.where(F.col("kind").isin(*FIRM) & ((F.col("kind") != "assign") | (F.col("value") >= 6)))
+    reported = firm.select("row_key", "start", F.array_position(F.array(*map(F.lit, FIRM)), F.col("kind")).alias("rank"), "end", "kind").unionByName(
+        linked_secrets(spans.where((F.col("kind") != "assign") | (F.col("value") >= 6))).select(
+            "row_key", "start", F.lit(len(FIRM) + 1).cast("long").alias("rank"), "end", F.lit("linked").alias("kind")))
+    found = reported.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("all"))
+    in_order = F.coalesce("all", F.array().cast("array<struct<start: bigint, rank: bigint, end: bigint, kind: string>>"))
+    rows = lengths.select("doc_id", "row_key").join(found, "row_key", "left").withColumn("all", in_order)
+    counts = [F.size(F.filter("all", _is(kind))).cast("long").alias(f"n_{kind}") for kind in FIRM]
+    base = F.filter("all", lambda s: s["kind"] != "linked")
+    return rows.select("doc_id", *counts, F.sha2(_written(base).cast("binary"), 256).alias("base_sha256"), _written(F.col("all")).alias("spans"))
+
+
+def _is(kind: str):
+    return lambda span: span["kind"] == kind
 
 
 def find_corpus_credentials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import time
 
 from tokenizers import Tokenizer
 
-from hatelens.llm import language_id, packing, personal_data, token_counts
+from hatelens.llm import credentials, language_id, packing, personal_data, token_counts
 from hatelens.llm.word_tokens import LONGEST_REMEMBERED, WordIds
 
 
@@ -49,3 +49,14 @@ def test_personal_data_takes_time_in_proportion_to_the_text():
 
     seconds(1000)
     assert seconds(40_000) < 16 * seconds(5000)
+
+
+def test_credentials_in_a_text_full_of_matches(spark):
+    # Made-up credentials.
+    part = "0123456789abcdef0123456789 token=abcdef1 Zx81kQp93LmN47vTz0Ab "
+    docs = spark.createDataFrame([(1, "client_id=robot7 https://a.b " + part * 20_000), (1, part), (None, part)], "doc_id long, text string")
+    start = time.perf_counter()
+    rows = credentials.find_credentials(docs).collect()
+    assert time.perf_counter() - start < 60
+    assert sorted((r.n_assign, r.n_hex) for r in rows) == [(1, 1), (1, 1), (20_000, 20_000)]
+    assert sorted(r.spans.count("linked") for r in rows) == [0, 0, 7]
