@@ -114,7 +114,9 @@ def _pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """Pairs (a, b) of ``members`` (id, root) that may be linked though their roots differ.
 
     Two sets can only reach the similarity if they share one of their rarest shingles: of n
-    shingles, those that are left when percent of n are set aside, and one more. From their first
+    shingles, those that are left when percent of n are set aside, and one more. The smaller set needs
+    a larger overlap for its size, so it has about half as many such shingles (``few``). That keeps
+    texts of one template apart, whose rare shingles differ but which share most others. From their first
     common shingle on, both sets must also have enough shingles left for the overlap. Members of a
     shingle's largest component are compared with the others only, so a mass of near copies
     doesn't meet itself.
@@ -126,18 +128,22 @@ def _pairs_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
     own = F.col("n") - F.size("shared")
     depth = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - own
+    few = F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1 - own
     rare = shared.where(depth > 0).select(
-        "id", "root", "n", own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), depth.cast("int"))))
+        "id", "root", "n", own.alias("own"), few.alias("few"), F.posexplode(F.slice("shared", F.lit(1), depth.cast("int"))))
     rare = stored(rare.select(
-        "id", "root", "n", F.col("col.shingle"), (F.col("n") - F.col("own") - F.col("pos")).alias("left")), "rare-shingles")
+        "id", "root", "n", F.col("col.shingle"), (F.col("n") - F.col("own") - F.col("pos")).alias("left"),
+        (F.col("pos") < F.col("few")).alias("few")), "rare-shingles")
     main = (rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("members"))
             .groupBy("shingle").agg(F.max(F.struct("members", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
             .where("roots > 1").select("shingle", F.col("main.root").alias("main")))
     aside = rare.join(main, "shingle").where("root <> main").select(
         "shingle", F.col("id").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("m"),
-        F.col("left").alias("other_left"))
+        F.col("left").alias("other_left"), F.col("few").alias("other_few"))
     enough_left = (100 + percent) * F.least("left", "other_left") >= percent * (F.col("n") + F.col("m"))
-    return (rare.join(aside, "shingle")
+    smaller = rare.where("few").join(aside, "shingle").where("n <= m")
+    larger = rare.join(aside.where("other_few"), "shingle").where("n >= m")
+    return (smaller.unionByName(larger)
             .where((F.col("root") != F.col("other_root")) & _sizes_allow("n", "m", percent) & enough_left)
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 

@@ -86,3 +86,16 @@ def test_texts_survive_where_ids_repeat_or_are_missing(spark):
         left = operator(documents(spark, rows))
         assert left.columns == ["doc_id", "text", "keep_id", "key"]
         assert sorted(" ".join(r.text.split()) for r in left.collect()) == ["a b", "only copy of y", "only copy of z", "x"]
+
+
+def test_template_families_match_brute_force(spark):
+    random.seed(11)
+    base = [f"w{i}" for i in range(40)]
+    rows = []
+    for i in range(80):  # texts of one template that overlap by 60 to 95 %, of different lengths
+        text = base[:random.choice([36, 40])]
+        start = random.randrange(30)
+        text[start:start + random.randint(1, 5)] = [f"x{random.randrange(12)}" for _ in range(random.randint(1, 5))]
+        rows.append((i, " ".join(text)))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(spark, rows), 4).collect()}
+    assert found == brute_components(rows, 4, 80)
