@@ -48,7 +48,7 @@ class WordIds:
         if None in found:
             if len(self.ids) > GENERATION:
                 self.older, self.ids = self.ids, {}
-            new = {word for word, ids in zip(words, found) if ids is None}
+            new = {word for word in words if word not in self.ids}
             self._learn(new)
             found = list(map(self.ids.__getitem__, words))
             for word in new:

@@ -7,11 +7,12 @@ import time
 
 from tokenizers import Tokenizer
 
-from hatelens.llm import credentials, language_id, packing, personal_data, token_counts
+from hatelens.llm import credentials, language_id, packing, personal_data, token_counts, word_tokens
 from hatelens.llm.word_tokens import LONGEST_REMEMBERED, WordIds
 
 
-def test_ids_equal_the_tokenizers_for_text_that_looks_like_special_tokens():
+def test_ids_equal_the_tokenizers_for_text_that_looks_like_special_tokens(monkeypatch):
+    monkeypatch.setattr(word_tokens, "GENERATION", 20)  # so that words are forgotten and learned again
     tokenizer_json = packing.read_tokenizer()
     tokenizer, words = Tokenizer.from_str(tokenizer_json), WordIds(tokenizer_json)
     random.seed(1)
