@@ -4,36 +4,64 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words in each of the two generations that a Python worker remembers, and their greatest length (at most 100 MB each).
 GENERATION, LONGEST_REMEMBERED = 250_000, 32
 
-BORDER = "<|endoftext|>"
-PUNCTUATION = ".,;:!?"
+#: Latin letters, many of them in both cases.
+LATIN = "a-z\u00df-\u00f6\u00f8-\u024f\u1e00-\u1eff"
+
+#: Words of lower-case Latin letters and ASCII characters, and the pieces that the tokenizer cuts them into.
+SIMPLE_WORD = re.compile(f"[!-~{LATIN}]+")
+PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^{LATIN}0-9]+")
+
+
+class RecentWords(dict):
+    """Ids of recent words by word; ``encode`` gives those of any other.
+
+    When a generation of words is full, the one before it is forgotten. Long words are not remembered.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= GENERATION:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class WordIds:
     """Encodes texts word by word, for a tokenizer that ignores case and white space.
 
-    Such a tokenizer never joins ids across white space, nor between a letter and the punctuation
-    after it, so the ids of a text are those of its words one after the other. When a generation
-    of remembered words is full, the one before it is forgotten.
+    Such a tokenizer never joins ids across white space, so the ids of a text are those of its words
+    one after the other; within a word it never joins ids across the borders of ``PIECE``.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.plain = Tokenizer.from_str(tokenizer_json)
-        self.plain.encode_special_tokens = True  # special tokens in a text are ordinary text to this one
         self.special = {token.content: number.to_bytes(4, "little") for number, token in
                         self.tokenizer.get_added_tokens_decoder().items()}
         self.marks = re.compile("(%s)" % "|".join(map(re.escape, self.special)))
+        self.tokenizer.encode_special_tokens = True  # those within words are ordinary text
+        self.tokenizer.normalizer = Lowercase()  # letters and their accents are composed before, in whole texts
         self.model = self.tokenizer.model
-        self.border = self.tokenizer.token_to_id(BORDER)
-        self.ids: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.ids = RecentWords(self._encode_word)
 
     def encode(self, text: str) -> bytes:
         """The ids that the tokenizer gives for the whole text, as little-endian 32-bit integers."""
@@ -43,55 +71,18 @@ class WordIds:
         return self._encode_plain(text)
 
     def _encode_plain(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ")
-        found = list(map(self.ids.get, words))
-        if None in found:
-            if len(self.ids) > GENERATION:
-                self.older, self.ids = self.ids, {}
-            new = {word for word in words if word not in self.ids}
-            self._learn(new)
-            found = list(map(self.ids.__getitem__, words))
-            for word in new:
-                if len(word) > LONGEST_REMEMBERED:
-                    del self.ids[word]
-        return b"".join(found)
-
-    def _learn(self, words: set[str]) -> None:
-        composed, unknown = [], set()
-        for word in words:
-            if word in self.older:
-                self.ids[word] = self.older[word]
-                continue
-            stem = word.rstrip(PUNCTUATION) if len(word) <= LONGEST_REMEMBERED else word
-            if len(stem) < len(word) and stem[-1:].isascii() and stem[-1:].isalpha():
-                composed.append((word, stem, word[len(stem):]))
-                unknown.update(composed[-1][1:])
-            else:
-                unknown.add(word)
-        self._encode_words(unknown.difference(self.ids))
-        for word, stem, tail in composed:
-            self.ids[word] = self.ids[stem] + self.ids[tail]
-
-    def _encode_words(self, words: set[str]) -> None:
-        others = []
-        for word in words:
-            if word in self.older:
-                self.ids[word] = self.older[word]
-            elif word.isascii() and word.isalpha():
-                self.ids[word] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word)])
-            elif "<|" in word:
-                ids = self.plain.encode(word, add_special_tokens=False).ids
-                self.ids[word] = np.array(ids, "<u4").tobytes()
-            else:
-                others.append(word)
-        for i in range(0, len(others), 100):  # one call for many words, told apart by the end-of-text token
-            group = others[i:i + 100]
-            ids = np.array(self.tokenizer.encode(BORDER.join(group), add_special_tokens=False).ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.border).tolist(), len(ids)]
-            start = 0
-            for word, end in zip(group, ends):
-                self.ids[word] = ids[start:end].tobytes()
-                start = end + 1
+        words = unicodedata.normalize("NFC", text).encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ")
+        return b"".join(map(self.ids.__getitem__, words))
+
+    def _encode_word(self, word: str) -> bytes:
+        small = word if word.isascii() else word.lower()
+        if not SIMPLE_WORD.fullmatch(small):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        pieces = PIECE.findall(small)
+        if len(pieces) > 1:
+            return b"".join(map(self.ids.__getitem__, pieces))
+        piece = small if small.isascii() else self.as_bytes.pre_tokenize_str(small)[0][0]
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)])
 
 
 @functools.lru_cache(maxsize=1)

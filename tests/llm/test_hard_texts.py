@@ -17,7 +17,7 @@ def test_ids_equal_the_tokenizers_for_text_that_looks_like_special_tokens(monkey
     tokenizer, words = Tokenizer.from_str(tokenizer_json), WordIds(tokenizer_json)
     random.seed(1)
     parts = ["Hello", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", " ", "\n", "\t", "It's", "É", "abc.", "X!?", "<|startoftext|>",
-             "ß", "'S", "a" * 50 + ".", "你好" * 30]
+             "ß", "'S", "a" * 50 + ".", "你好" * 30, "W\u030a", "e\u0301", "'ll", "7", "ệ#", "İ", "\u212b", "Σ"]
     for _ in range(2000):
         text = "".join(random.choices(parts, k=random.randint(1, 8)))
         ids = tokenizer.encode(text, add_special_tokens=False).ids
