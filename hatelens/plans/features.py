@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from hatelens.functions.words import pad_right
 from hatelens.operators import dictionaries as D
 from hatelens.operators import features as FT
+from hatelens.operators import merges as M
 from hatelens.operators import subwords as SW
+from hatelens.session import work_dir
 from hatelens.sources import tables
+from hatelens.sources.sinks import output_path, write_parquet
 
 TRAIN_SPLIT = "train"
 
@@ -112,3 +115,15 @@ def subword_encode(spark: SparkSession, data_dir: str, length: int = 50, min_wor
     corpus = tables.corpus(spark, data_dir)
     vocab = SW.subword_vocabulary(corpus.filter(F.col("split") == TRAIN_SPLIT), min_word_freq)
     return SW.encode(corpus, vocab, length)
+
+
+def learn_subword_merges(spark: SparkSession, data_dir: str, merges: int = 500, out_dir: str | None = None) -> DataFrame:
+    """Byte-pair merges learned from the train words, so that unknown words can be encoded too.
+
+    Writes the merges, which are the tokenizer, and the pieces of every comment as tables under ``out_dir``.
+    """
+    base = (out_dir or work_dir(spark, "subword_merges")).rstrip("/")
+    learned = M.learn_merges(_vocabulary(spark, data_dir), lambda part: write_parquet(part, work_dir(spark, "merged_words")), merges)
+    tokenizer = write_parquet(learned.coalesce(1), output_path(spark, "subword_merges", "merges", base))
+    write_parquet(M.merged_pieces(tables.corpus(spark, data_dir), tokenizer), output_path(spark, "subword_merges", "pieces", base))
+    return tokenizer
