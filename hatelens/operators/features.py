@@ -68,14 +68,20 @@ def token_vectors(ids: DataFrame, matrix: DataFrame) -> DataFrame:
         "id", F.col("pos").cast("int"), "word_id", "vector")
 
 
-def pooled_vectors(token_rows: DataFrame) -> DataFrame:
-    """``id, features``: per-dimension mean then per-dimension maximum of a comment's vectors.
+def pooled_vectors(ids: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
+    """``id, features``: per-dimension mean then per-dimension maximum of a comment's word vectors.
 
-    ``Summarizer`` aggregates partially on the map side, so a comment's
-    vectors are never collected into one list.
+    ``vectors`` has the ``word_id`` and vector of words that have one; other known words count as
+    zeros without being joined. Texts without a known word are left out. ``Summarizer`` aggregates
+    partially on the map side, so a comment's vectors are never collected into one list.
     """
-    summary = Summarizer.metrics("mean", "max")
-    pooled = (token_rows.select("id", array_to_vector("vector").alias("v"))
-              .groupBy("id").agg(summary.summary(F.col("v")).alias("s")))
-    return pooled.select("id", F.concat(vector_to_array("s.mean", "float32"),
-                                        vector_to_array("s.max", "float32")).alias("features"))
+    known = ids.where(F.size("word_ids") > 0).select("id", "word_ids")
+    summary = Summarizer.metrics("sum", "max", "count").summary(F.col("v")).alias("s")
+    found = (known.select("id", F.explode("word_ids").alias("word_id")).join(vectors, "word_id")
+             .select("id", array_to_vector("vector").alias("v")).groupBy("id").agg(summary)
+             .select("id", vector_to_array("s.sum").alias("sum"), vector_to_array("s.max").alias("max"), F.col("s.count").alias("n")))
+    words = F.size("word_ids")
+    mean = F.transform("sum", lambda x: (x / words).cast("float"))
+    most = F.transform("max", lambda x: F.when(F.col("n") < words, F.greatest(x, F.lit(0.0))).otherwise(x).cast("float"))
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), 2 * dim)
+    return known.join(found, "id", "left").select("id", F.coalesce(F.concat(mean, most), zeros).alias("features"))

@@ -8,7 +8,6 @@ merges, as long as none of them can change which pair comes next.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +41,12 @@ def _joined(spelled: Column, left: Column, right: Column) -> Column:
                      F.concat(F.lit(_START), left, right, F.lit(_END)))
 
 
+def _merged(spelled: Column, merges: list[tuple[int, str, str]]) -> Column:
+    """Apply merges in order. They are one constant, so that Spark compiles the same code for any number of them."""
+    rules = F.array(*[F.struct(F.lit(left).alias("left"), F.lit(right).alias("right")) for _, left, right in merges])
+    return F.aggregate(rules, spelled, lambda s, rule: _joined(s, rule["left"], rule["right"]))
+
+
 def _top_pairs(spelled: DataFrame) -> list[tuple[int, str, str]]:
     """The most frequent pairs as (occurrences, left, right), the most frequent first, then by code points."""
     symbols = spelled.select("freq", _symbols(F.col("spelled")).alias("s")).where(F.size("s") > 1)
@@ -87,7 +92,7 @@ def learn_merges(vocabulary: DataFrame, store: Callable[[DataFrame], DataFrame],
     pending: list[tuple[int, str, str]] = []
     made: set[str] = set()
     while len(merges) < most:
-        current = spelled.select("freq", reduce(lambda s, m: _joined(s, F.lit(m[1]), F.lit(m[2])), pending, F.col("spelled")).alias("spelled"))
+        current = spelled.select("freq", _merged(F.col("spelled"), pending).alias("spelled")) if pending else spelled
         if len(pending) > MOST_PENDING:
             spelled, pending = store(current), []
             current = spelled

@@ -87,7 +87,10 @@ def lookup_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_comment_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean-then-max pooled word vectors of each comment with at least one known word."""
-    return FT.pooled_vectors(lookup_token_vectors(spark, data_dir))
+    vectors, dim = _vectors(spark, data_dir)
+    vocab = _vocabulary(spark, data_dir)
+    ids = FT.texts_to_ids(tables.corpus(spark, data_dir), vocab)
+    return FT.pooled_vectors(ids, vocab.join(vectors, "word").select("word_id", "vector"), dim)
 
 
 def word_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
