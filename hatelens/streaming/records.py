@@ -282,11 +282,17 @@ def relay_topic_records(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def appending_job(spark: SparkSession, base: str, table: str, schema: T.StructType, partition_by: str,
                   rows: Callable[[DataFrame], DataFrame]) -> RecordJob:
-    """A job that appends rows made from each batch's decoded records to a partitioned table."""
+    """A job that appends rows made from each batch's decoded records to a partitioned table.
+
+    Rows of the same partition are brought together first, so that a batch writes few files for each;
+    the planner splits large partitions over several tasks.
+    """
     path = f"{base}/{table}"
-    return RecordJob(
-        spark, base, lambda records, batch_id: core.write_batch(rows(R.decode_records(records)), path, batch_id, [partition_by]),
-        lambda: core.read_batches(spark, path, schema).drop(core.BATCH_COL))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        core.write_batch(rows(R.decode_records(records)).hint("rebalance", partition_by), path, batch_id, [partition_by])
+
+    return RecordJob(spark, base, handle, lambda: core.read_batches(spark, path, schema).drop(core.BATCH_COL))
 
 
 ARCHIVE_SCHEMA = T.StructType([

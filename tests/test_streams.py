@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hatelens.plans.records import encode_records_json
+from hatelens.sources import tables
 from hatelens.streaming import chat as chat_streams
 from hatelens.streaming import records as record_streams
 from tests.compare import assert_same
@@ -72,6 +73,20 @@ def test_no_record_is_too_late(spark, topic_files, batches_of_one_file, tmp_path
     assert_same(found, whole, getattr(record_streams, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("job", [record_streams.archive_records_by_channel])
+def test_channels_get_few_files(spark, tmp_path, job):
+    """Each of many channels gets one file of a batch, not one from every task."""
+    time = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"channel{i % 12}", 0, i, time, bytearray(b'{"timestamp": 1704067200000, "message": "made up"}')) for i in range(600)]
+    spark.createDataFrame(rows, tables.TOPIC_RECORDS_SCHEMA).write.parquet(str(tmp_path / "topic_records.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keeps tasks apart on few rows
+    try:
+        found = job(spark, str(tmp_path), out_dir=str(tmp_path / "out")).groupBy("channel").count().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == len(list((tmp_path / "out").glob("*/batch_id=*/attempt=*/channel=*/part-*.parquet"))) == 12
+
+
 def test_relay_publishes_json(spark, tmp_path):
     src = os.path.join(data_root(), "sf0.001")
     typed = record_streams.relay_topic_records(spark, src, out_dir=str(tmp_path / "relay"))
