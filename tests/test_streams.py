@@ -73,7 +73,7 @@ def test_no_record_is_too_late(spark, topic_files, batches_of_one_file, tmp_path
     assert_same(found, whole, getattr(record_streams, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("job", [record_streams.archive_records_by_channel])
+@pytest.mark.parametrize("job", [record_streams.archive_records_by_channel, record_streams.route_records_by_channel])
 def test_channels_get_few_files(spark, tmp_path, job):
     """Each of many channels gets one file of a batch, not one from every task."""
     time = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
