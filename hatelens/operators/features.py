@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from hatelens.operators.ranking import global_rank
 # exact for comments of fewer than a billion words.
 _POS_SCALE = 10 ** 9
 
+#: Comments whose word vectors are pooled in one go, on average.
+POOLED_TOGETHER = 10_000
+
 
 def word_positions(corpus: DataFrame) -> DataFrame:
     """``id, pos, word`` for every word occurrence (rows without words give none)."""
@@ -72,16 +77,36 @@ def pooled_vectors(ids: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
     """``id, features``: per-dimension mean then per-dimension maximum of a comment's word vectors.
 
     ``vectors`` has the ``word_id`` and vector of words that have one; other known words count as
-    zeros without being joined. Texts without a known word are left out. ``Summarizer`` aggregates
-    partially on the map side, so a comment's vectors are never collected into one list.
+    zeros. Texts without a known word are left out. Comments are pooled in blocks, and each block gets
+    the vector of each of its words once, so vectors are never copied for every use of a word. ``ids``
+    is read three times and should be a stored table.
     """
-    known = ids.where(F.size("word_ids") > 0).select("id", "word_ids")
-    summary = Summarizer.metrics("sum", "max", "count").summary(F.col("v")).alias("s")
-    found = (known.select("id", F.explode("word_ids").alias("word_id")).join(vectors, "word_id")
-             .select("id", array_to_vector("vector").alias("v")).groupBy("id").agg(summary)
-             .select("id", vector_to_array("s.sum").alias("sum"), vector_to_array("s.max").alias("max"), F.col("s.count").alias("n")))
-    words = F.size("word_ids")
-    mean = F.transform("sum", lambda x: (x / words).cast("float"))
-    most = F.transform("max", lambda x: F.when(F.col("n") < words, F.greatest(x, F.lit(0.0))).otherwise(x).cast("float"))
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), 2 * dim)
-    return known.join(found, "id", "left").select("id", F.coalesce(F.concat(mean, most), zeros).alias("features"))
+    known = ids.where(F.size("word_ids") > 0)
+    blocks = max(1, -(-known.count() // POOLED_TOGETHER))
+    known = known.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "word_ids")
+    used = (known.select(F.col("block").alias("used_in"), F.explode("word_ids").alias("word_id")).distinct()
+            .join(vectors, "word_id").select("used_in", "word_id", "vector"))
+    return known.groupBy("block").cogroup(used.groupBy("used_in")).applyInArrow(_pooled(dim), "id long, features array<float>")
+
+
+def _pooled(dim: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(comments: pa.Table, used: pa.Table) -> pa.Table:
+        words = comments["word_ids"].combine_chunks()
+        sizes = words.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        order = np.argsort(used["word_id"].to_numpy())
+        with_vector = used["word_id"].to_numpy()[order]
+        # One row for each dimension; the last column has the zeros of words without a vector.
+        table = np.zeros((dim, len(order) + 1))
+        table[:, :-1] = used["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)[order].T + 0.0  # no negative zeros
+        word_ids = words.flatten().to_numpy()
+        at = np.searchsorted(with_vector, word_ids)
+        at[np.append(with_vector, 0)[at] != word_ids] = len(order)
+        features = np.empty((len(sizes), 2 * dim), dtype=np.float32)
+        for i, values in enumerate(table):
+            found = values[at]
+            features[:, i] = np.add.reduceat(found, starts) / sizes
+            features[:, dim + i] = np.maximum.reduceat(found, starts)
+        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * (2 * dim)
+        return pa.table({"id": comments["id"], "features": pa.ListArray.from_arrays(offsets, features.ravel())})
+    return run

@@ -89,7 +89,7 @@ def pool_comment_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean-then-max pooled word vectors of each comment with at least one known word."""
     vectors, dim = _vectors(spark, data_dir)
     vocab = _vocabulary(spark, data_dir)
-    ids = FT.texts_to_ids(tables.corpus(spark, data_dir), vocab)
+    ids = write_parquet(FT.texts_to_ids(tables.corpus(spark, data_dir), vocab), work_dir(spark, "comment_word_ids"))
     return FT.pooled_vectors(ids, vocab.join(vectors, "word").select("word_id", "vector"), dim)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hatelens.operators import features as FT
 from hatelens.plans import features as FP
 from tests.conftest import data_root
 
@@ -65,6 +66,23 @@ def test_pooled_vectors(spark, setup):
     assert all(np.allclose(got[k], exp[k], atol=1e-5) for k in exp)
 
 
+def test_blocks_get_each_vector_once(spark, monkeypatch):
+    """Comments are pooled in blocks: the vectors that a block gets don't grow with the uses of their words."""
+    monkeypatch.setattr(FT, "POOLED_TOGETHER", 250)
+    ids = spark.createDataFrame([(i, [[1, 2, 1, 3], [3], [], [2]][i % 4]) for i in range(2000)], "id long, word_ids array<int>")
+    vectors = spark.createDataFrame([(2, [4.0, -1.0]), (1, [1.0, -2.0])], "word_id int, vector array<float>")
+    given, pool = spark.sparkContext.accumulator(0), FT._pooled(2)
+
+    def counted(comments, used):
+        given.add(used.num_rows)
+        return pool(comments, used)
+
+    monkeypatch.setattr(FT, "_pooled", lambda dim: counted)
+    found = {r.id: tuple(r.features) for r in FT.pooled_vectors(ids, vectors, 2).collect()}
+    expected = [(1.5, -1.25, 4.0, 0.0), (0.0, 0.0, 0.0, 0.0), None, (4.0, -1.0, 4.0, -1.0)]
+    assert found == {i: expected[i % 4] for i in range(2000) if i % 4 != 2}
+    assert given.value == 2 * 6  # two vectors for each of six blocks
+
 
 def test_token_vectors(spark, setup):
     path, c, vocab, vec, dim = setup
