@@ -14,9 +14,10 @@ from hatelens.functions.text import whitespace_split
 from hatelens.labels import LEVEL_NAMES, TARGETS
 from hatelens.models import level_heads as H
 from hatelens.models import registry
-from hatelens.operators.cleaning import expanded, kept, load_dictionaries, segmented, with_words
+from hatelens.operators.cleaning import expanded, kept, segmented, with_words
 from hatelens.operators.corpus import valid_corpus
 from hatelens.operators.evaluation import level_means
+from hatelens.plans.models import _dicts as saved_dictionaries
 from hatelens.plans.models import level_heads_model
 from hatelens.session import work_dir
 from hatelens.sources import records as R
@@ -29,12 +30,6 @@ RETRAINED = "level_heads_with_live_ratings"
 HATE = LEVEL_NAMES.index("hate") + 1
 
 
-def saved_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries of the three dictionary tables, joined once and written."""
-    entries = load_dictionaries(tables.word_lexicon(spark, data_dir), tables.slang_terms(spark, data_dir), tables.stop_words(spark, data_dir))
-    return write_parquet(entries, work_dir(spark, "dictionary_entries"))
-
-
 def ordered_labels(predict: F.Column) -> F.Column:
     """The known labels of a record as target#level, each once, by target and level; null without a list of labels."""
     known = F.transform(R.record_labels(predict), lambda x: F.concat_ws("#", x["target"], x["level"]))
