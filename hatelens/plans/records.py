@@ -256,13 +256,16 @@ def hourly_flag_rate_by_platform(spark: SparkSession, data_dir: str) -> DataFram
     items of one channel name both); channels with no chat items are
     ``unknown``. Records are counted per (channel, hour) with partial
     aggregation before the join, so a hot channel never reaches it as raw
-    rows, and the channel-to-platform table is itself an aggregate.
+    rows, and the channel-to-platform table is itself an aggregate. Unscored
+    records are left out of the counts instead of filtered, as a filter would
+    decode every record a second time.
     """
-    recs = _records(spark, data_dir).filter(F.col("predict").isNotNull() & F.col("event_us").isNotNull())
+    recs = _records(spark, data_dir)
+    scored = F.col("predict").isNotNull() & F.col("event_us").isNotNull()
     flagged = F.exists(R.record_labels(F.col("predict")), lambda x: x["level"].isin("offensive", "hate"))
     per_channel = recs.groupBy(
         "channel", (F.floor(F.col("event_us") / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS)).alias("hour_us")
-    ).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(flagged, 1)).alias("f"))
+    ).agg(F.count_if(scored).alias("n"), F.count_if(scored & flagged).alias("f")).filter("n > 0")
     platforms = (tables.chat_items(spark, data_dir).groupBy("channel")
                  .agg(F.min("platform").alias("platform")))
     joined = per_channel.join(platforms, "channel", "left").withColumn(

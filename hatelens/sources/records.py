@@ -67,6 +67,9 @@ def with_parsed_value(records: DataFrame) -> DataFrame:
     of an object after it, a value with anything behind it is invalid, unless that closes the array
     and goes on like an object. Such a value is invalid inside an array of arrays. Of a repeated key
     the last value counts.
+
+    ``v`` comes out of a generator, which the planner moves no filter below: it would parse every value
+    again for each use of ``v`` in the filter, and do so before copies are dropped.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col("value").cast("string")
@@ -74,7 +77,7 @@ def with_parsed_value(records: DataFrame) -> DataFrame:
     alone = (F.variant_get("w", "$.v[1]", "variant").isNull()
              & F.try_parse_json(F.concat(F.lit("[["), F.col("raw"), F.lit("],1]"))).isNotNull())
     return (records.withColumn("raw", raw).withColumn("w", wrapped)
-            .withColumn("v", F.when(alone, F.variant_get("w", "$.v[0]", "variant"))).drop("w")
+            .select("*", F.explode_outer(F.array(F.when(alone, F.variant_get("w", "$.v[0]", "variant")))).alias("v")).drop("w")
             .withColumn("is_object", F.col("v").isNotNull() & F.col("raw").rlike(_JSON_OBJECT_START)))
 
 

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hatelens.plans import records
+from hatelens.sources import tables
+from hatelens.sources import records as R
 from tests.conftest import data_root
 
 
@@ -127,7 +129,6 @@ def test_channel_session_summary_on_built_rows(spark, tmp_path):
 def test_exact_times_and_strict_json(spark):
     """Values made up for the test: long fractions, huge clocks, trailing text, repeated keys."""
     from hatelens.plans.records import malformed_records
-    from hatelens.sources import records as R
 
     values = {
         '{"timestamp": 1700000000.1234567}': 1700000000123456, '{"timestamp": 1700000000123.4567}': 1700000000123456,
@@ -142,3 +143,12 @@ def test_exact_times_and_strict_json(spark):
     set_aside = {r.offset: r.reason for r in malformed_records(records).collect()}
     assert not found.keys() & set_aside.keys()
     assert found | set_aside == dict(enumerate(values.values()))
+
+
+def test_filters_do_not_parse_values_again(spark):
+    records = spark.createDataFrame([("a", 0, 1, None, bytearray(b'{"timestamp": 1, "message": "x"}'))], tables.TOPIC_RECORDS_SCHEMA)
+    decoded = R.decode_records(R.distinct_records(records)).where("event_us IS NOT NULL AND message IS NOT NULL")
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # two forms of each value, and only after copies are dropped
+    assert plan.rindex("parseJson") < plan.index("Aggregate")
+    assert decoded.count() == 1
