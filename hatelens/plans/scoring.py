@@ -42,8 +42,9 @@ def rescore_archived_records(spark: SparkSession, data_dir: str, model_dir: str
 
     The saved five-head model scores each distinct message once. Records without a message are left out.
     """
-    records = R.decode_records(R.distinct_records(tables.topic_records(spark, data_dir))).where("message IS NOT NULL").select(
+    decoded = R.decode_records(R.distinct_records(tables.topic_records(spark, data_dir))).where("message IS NOT NULL").select(
         "topic", "partition", "offset", "message", ordered_labels(F.col("predict")).alias("old_labels"))
+    records = write_parquet(decoded, work_dir(spark, "decoded_messages"))  # read twice below
     messages = records.select(F.col("message").alias("content")).distinct()
     scored = H.score_levels(level_heads_model(spark, data_dir, model_dir), messages).select(
         F.col("content").alias("message"), L.render_labels(F.col("levels")).alias("new_labels"))
