@@ -13,6 +13,7 @@ import pytest
 from hatelens.plans.records import encode_records_json
 from hatelens.sources import tables
 from hatelens.streaming import chat as chat_streams
+from hatelens.streaming import core
 from hatelens.streaming import records as record_streams
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -87,6 +88,20 @@ def test_channels_get_few_files(spark, tmp_path, job):
     assert found == len(list((tmp_path / "out").glob("*/batch_id=*/attempt=*/channel=*/part-*.parquet"))) == 12
 
 
+def test_many_channel_folders_are_listed_by_few_tasks(spark, tmp_path):
+    context, rows = spark.sparkContext, spark.range(80).selectExpr("id", "concat('channel', id) AS channel")
+    core.write_batch(rows.coalesce(1), str(tmp_path), 0, ["channel"])
+    context.setJobGroup("listing", "reading a table of many folders")
+    try:
+        found = core.read_batches(spark, str(tmp_path), rows.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert found.select("channel").distinct().count() == 80
+
+
 def test_relay_publishes_json(spark, tmp_path):
     src = os.path.join(data_root(), "sf0.001")
     typed = record_streams.relay_topic_records(spark, src, out_dir=str(tmp_path / "relay"))
