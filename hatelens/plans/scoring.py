@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,10 +112,13 @@ def retrain_on_live_ratings(spark: SparkSession, data_dir: str, model_dir: str |
     """
     corpus = valid_corpus(tables.corpus(spark, data_dir)).select("content", "levels", "split", F.lit("corpus").alias("tested_on"))
     live = rated_items(spark, data_dir).select("content", F.col("gold").alias("levels"), "split", F.lit("live").alias("tested_on"))
-    rows = write_parquet(corpus.unionByName(live), work_dir(spark, "corpus_and_live"))
-    entries = saved_dictionaries(spark, data_dir)
+    cleaner, *features = H.featurizer(saved_dictionaries(spark, data_dir))
+    # Both models train and are tested on the same texts, so each is cleaned once for all.
+    rows = H.cleaned(cleaner, write_parquet(corpus.unionByName(live), work_dir(spark, "corpus_and_live")))
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'").withColumnRenamed("levels", "gold")
-    models = {"corpus": H.fit_level_heads(train.where("tested_on = 'corpus'"), entries), "corpus_and_live": H.fit_level_heads(train, entries)}
-    registry.save(models["corpus_and_live"], model_dir or registry.new_model_dir(spark, data_dir, RETRAINED))
+    models = {name: H.fit_token_heads(H.level_training_frame(part, "tokens"), features, [H.level_head(target) for target in TARGETS])
+              for name, part in {"corpus": train.where("tested_on = 'corpus'"), "corpus_and_live": train}.items()}
+    registry.save(PipelineModel(stages=[cleaner, *models["corpus_and_live"].stages]),
+                  model_dir or registry.new_model_dir(spark, data_dir, RETRAINED))
     return reduce(DataFrame.unionByName, [
         level_scores(H.score_levels(model, test), ["tested_on"]).select(F.lit(name).alias("trained_on"), "*") for name, model in models.items()])

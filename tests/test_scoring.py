@@ -8,9 +8,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 from pyspark.sql import functions as F
 
+from hatelens.models import level_heads
 from hatelens.models.own_model import own_scorer
+from hatelens.models.stages import TextCleaner
 from hatelens.operators.cleaning import dictionary_entries
 from hatelens.plans import corpus, models, scoring
 from hatelens.sources import tables
@@ -88,6 +92,39 @@ def test_latest_valid_rating_counts(spark, tmp_path):
         ("youtube", "a", "textMessage", "first", [3, 0, 0, 0, 0], "test")]
 
 
+def test_retraining_cleans_each_text_once(spark, tmp_path, monkeypatch):
+    # Made-up comments, chat items, ratings and dictionaries.
+    comments = [("bd one", 3), ("good", 0), ("so so", 1), ("bd two", 3)]
+    save(spark, tmp_path, "annotated_comments", [(i, text, level, 0, 0, 0, 0, split) for i, (text, level, split) in enumerate(
+        (text, level, split) for text, level in comments for split in ("train", "test"))])
+    save(spark, tmp_path, "chat_items", [("youtube", "c", str(i), "textMessage", 0, NOW, ("u", "n", None), m) for i, m in enumerate(["bd", "fine"] * 2)])
+    save(spark, tmp_path, "chat_ratings", [(i, "youtube", str(i), 3 * (1 - i % 2), 0, 0, 0, 0, "train" if i < 2 else "test") for i in range(4)])
+    save(spark, tmp_path, "word_lexicon", [("so_so", 1)])
+    save(spark, tmp_path, "slang_terms", [(1, "bd", "bad")])
+    save(spark, tmp_path, "stop_words", [("one",)])
+    cleaned, clean = [], TextCleaner._transform
+    monkeypatch.setattr(TextCleaner, "_transform", lambda self, rows: cleaned.append(rows) or clean(self, rows))
+    report = scoring.retrain_on_live_ratings(spark, str(tmp_path), model_dir=str(tmp_path / "model")).collect()
+    assert {(r.trained_on, r.tested_on): r.rows for r in report} == {
+        ("corpus", "corpus"): 4, ("corpus", "live"): 2, ("corpus_and_live", "corpus"): 4, ("corpus_and_live", "live"): 2}
+    assert len(cleaned) == 1 and cleaned[0].count() == 12
+    saved = PipelineModel.load(str(tmp_path / "model"))
+    raw = spark.createDataFrame([("bd",), ("bad one",)], "content string")
+    assert len({tuple(r.scores) for r in level_heads.score_levels(saved, raw).collect()}) == 1
+
+
+def test_scoring_looks_up_only_the_features_of_a_text(spark, model_dir, monkeypatch):
+    saved = PipelineModel.load(model_dir)
+    assert isinstance(saved.stages[-1].coefficientMatrix, SparseMatrix)
+    used, transform = [], PipelineModel.transform
+    monkeypatch.setattr(PipelineModel, "transform", lambda self, rows: used.append(self) or transform(self, rows))
+    texts = spark.createDataFrame([("một hai",), ("",), (None,)], "content string")
+    found = {r.content: r.scores for r in level_heads.score_levels(saved, texts).collect()}
+    assert all(isinstance(head.coefficientMatrix, DenseMatrix) for head in used[0].stages[-5:])
+    for r in transform(saved, texts).collect():
+        assert found[r.content] == pytest.approx([p for target in level_heads.TARGETS for p in r[f"{target}_prob"]])
+
+
 def test_repaired_corpus_is_stable(spark, tmp_path):
     rows = [(5, "é", 1, 0, 0, 0, 3, "train"), (3, "é", 2, 0, 0, 0, 3, "dev"), (9, "é", 1, 0, 0, 0, 0, "train"), (4, "E", 0, 0, 0, 0, 0, "train"),
             (6, "tie", 1, 0, 0, 0, 0, "test"), (7, "tie", 2, 0, 0, 0, 0, "train"), (8, "", 1, 0, 0, 0, 0, "test"), (1, "é", 9, 0, 0, 0, 0, "test")]
