relay_topic_records: read and decode each batch once

Symptom: The relay read every micro-batch from its source twice, and decoded each record once for the relay and once for the quarantine.
Evidence: At 0.08 GB of input it read 2,414,399 rows for 807,154 landed ones, and took 946 CPU seconds a GB; the quarantine's own pass took 20 task seconds.
Fix: The decoded fields of a batch's distinct records are stored until the batch is done, and the relay, the quarantine and the offsets are written from them. Copies are counted as they are dropped.
Effect: at 1 GB of input CPU 1293 -> 1607 s, shuffle 1.87 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 7.36 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8961 -> 5240 s, shuffle 11.29 -> 11.70 GB, spill 0.00 -> 0.00 GB, read 41.78 -> 44.51 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 1789 -> 1164 s, shuffle 1.87 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 7.36 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -358,11 +358,7 @@ SELECT channel, count(*) AS records, count(*) FILTER (WHERE (epoch_us(broker_tim
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with the reason; works on streams too."""
-    parsed = R.with_parsed_value(records)
-    reason = (F.when(F.col("v").isNull(), F.lit("unparseable"))
-              .when(~F.col("is_object"), F.lit("not_object"))
-              .when(R.event_micros(F.col("v")).isNull(), F.lit("bad_timestamp")))
-    return (parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return (R.with_decoded_value(records).filter(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "broker_time", "reason", "raw"))
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_KEYS = ["topic", "partition", "offset"]
+#: How many landed rows a distinct record stands for, where that is counted.
+COPIES = "copies"
 MILLIS_THRESHOLD = 10 ** 11
 
 # The first and last microsecond of the years 1 to 9999.
@@ -49,14 +51,18 @@ def typed(v: Column, path: str, spark_type: str, accept: Column) -> Column:
     return F.when(accept, F.try_variant_get(v, path, spark_type))
 
 
-def distinct_records(topic_records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).
+def distinct_records(topic_records: DataFrame, counted: bool = False) -> DataFrame:
+    """One row per (topic, partition, offset), with its number of ``copies`` if ``counted``.
 
     Rows equal in those keys are whole-row copies, so a plain ``distinct``
     gives the same rows; unlike ``dropDuplicates`` on the keys (which keeps the
     first binary value per key and plans a sort-based aggregate), it is a hash
-    aggregate with map-side partial dedupe.
+    aggregate with map-side partial dedupe. Counted records are distinct already.
     """
+    if COPIES in topic_records.columns:
+        return topic_records
+    if counted:
+        return topic_records.groupBy(*topic_records.columns).agg(F.count(F.lit(1)).alias(COPIES))
     return topic_records.distinct()
 
 
@@ -111,6 +117,10 @@ def _exact_micros(exact: Column) -> Column:
     return F.when(exact >= MILLIS_THRESHOLD, scaled(1000)).otherwise(scaled(1_000_000)).try_cast("long")
 
 
+#: Names of the decoded fields.
+FIELDS = ["ts_raw", "datetime_text", "user_id", "username", "message", "predict", "predict_time", "event_us"]
+
+
 def decoded_fields(v: Column) -> list[Column]:
     """Typed columns of a parsed record, in the decoded-record layout."""
     ts_type = json_type(v, "$.timestamp")
@@ -129,6 +139,19 @@ def decoded_fields(v: Column) -> list[Column]:
     ]
 
 
+def with_decoded_value(records: DataFrame) -> DataFrame:
+    """Add the decoded fields to ``with_parsed_value``, and ``reason``, which tells why a record is malformed.
+
+    Records that have them already stay as they are, so a job that needs them more than once can store them.
+    """
+    if "reason" in records.columns:
+        return records
+    parsed = with_parsed_value(records)
+    return parsed.select("*", *decoded_fields(F.col("v"))).withColumn("reason", (
+        F.when(F.col("v").isNull(), F.lit("unparseable")).when(~F.col("is_object"), F.lit("not_object"))
+        .when(F.col("event_us").isNull(), F.lit("bad_timestamp"))))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Typed chat records from topic rows whose value is a JSON object.
 
@@ -136,8 +159,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     ``channel`` (the topic), ``topic, partition, offset, broker_time, raw``,
     the decoded fields and ``event_time``.
     """
-    parsed = with_parsed_value(records).filter("is_object")
-    out = parsed.select("topic", "partition", "offset", "broker_time", "raw", *decoded_fields(F.col("v")))
+    out = with_decoded_value(records).filter("is_object").select("topic", "partition", "offset", "broker_time", "raw", *FIELDS)
     return (out.withColumn("channel", F.col("topic"))
             .withColumn("event_time", F.timestamp_micros("event_us")))
 

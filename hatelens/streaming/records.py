@@ -56,12 +56,16 @@ class RecordJob:
     """What a job does with the new records of each micro-batch, and its result so far.
 
     ``base`` is the job's own folder. A job that is started again with it continues there.
+
+    A job that uses the records several times gives ``stored``: what it makes of the distinct records of
+    a micro-batch is stored until the batch is done, so that the source is read once.
     """
 
     spark: SparkSession
     base: str
     handle: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    stored: Callable[[DataFrame], DataFrame] | None = None
 
     def landed(self) -> LandedOffsets:
         return LandedOffsets(self.spark, f"{self.base}/offsets")
@@ -76,8 +80,11 @@ class RecordJob:
 
         def run(batch: DataFrame, batch_id: int) -> None:
             started, clock = datetime.now(timezone.utc), time.perf_counter()
-            self.handle(landed.unseen(batch, batch_id), batch_id)
-            landed.add(batch, batch_id)
+            records = self.stored(R.distinct_records(batch, counted=True)).persist() if self.stored else batch
+            self.handle(landed.unseen(records, batch_id), batch_id)
+            landed.add(records, batch_id)
+            if self.stored:
+                records.unpersist()
             if log_progress:
                 rows, state = batch.count(), landed.ranges().count() + self.result().count()
                 row = (started, rows, round(1000 * (time.perf_counter() - clock)), state)
@@ -260,6 +267,12 @@ def relayed_records(records: DataFrame) -> DataFrame:
         F.col("predict_time").alias("predict_seconds"), record_json().alias("value"))
 
 
+def _relay_fields(records: DataFrame) -> DataFrame:
+    """All that the relay and its quarantine need of each record, which is less than the record itself."""
+    raw = F.when(F.col("reason").isNotNull(), F.col("raw"))
+    return R.with_decoded_value(records).withColumn("raw", raw).drop("value", "v")
+
+
 def relay_topic_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode records with the fixed schema and publish them as typed JSON records.
 
@@ -270,14 +283,12 @@ def relay_topic_records(spark: SparkSession, data_dir: str, out_dir: str | None
     base = _base(spark, "relay_topic_records", out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         core.write_batch(relayed_records(batch), f"{base}/relayed", batch_id)
         core.write_batch(malformed_records(batch), f"{base}/quarantine", batch_id)
-        batch.unpersist()
 
     schema = relayed_records(spark.createDataFrame([], tables.TOPIC_RECORDS_SCHEMA)).schema
-    return RecordJob(spark, base, handle, lambda: core.read_batches(spark, f"{base}/relayed", schema)).finish(data_dir).drop(
-        core.BATCH_COL, "value")
+    job = RecordJob(spark, base, handle, lambda: core.read_batches(spark, f"{base}/relayed", schema), _relay_fields)
+    return job.finish(data_dir).drop(core.BATCH_COL, "value")
 
 
 def appending_job(spark: SparkSession, base: str, table: str, schema: T.StructType, partition_by: str,

@@ -94,8 +94,9 @@ class LandedOffsets:
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Remember the offsets of a batch, copies and all."""
         near = self._near(batch, batch_id).persist()
+        landed = F.sum(R.COPIES) if R.COPIES in batch.columns else F.count(F.lit(1))
         offsets = batch.groupBy(*R.RECORD_KEYS).agg(
-            F.count(F.lit(1)).alias("landed"), F.min("broker_time").alias("first_broker_time"),
+            landed.alias("landed"), F.min("broker_time").alias("first_broker_time"),
             F.max("broker_time").alias("last_broker_time"))
         new = offsets.withColumnRenamed("offset", "first_offset").withColumn("last_offset", F.col("first_offset"))
         totals = {"landed": F.sum, "first_broker_time": F.min, "last_broker_time": F.max}

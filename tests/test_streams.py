@@ -110,6 +110,27 @@ def test_relay_publishes_json(spark, tmp_path):
     assert published.exceptAll(expected).count() == 0 and published.count() == typed.count() == expected.count()
 
 
+def test_relay_reads_each_batch_once(spark, batches_of_one_file, tmp_path, monkeypatch):
+    """Copies, null keys and malformed records included; all of them are made up for the test."""
+    time, nothing = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), (None, None, None, None)
+    good, other = b'{"timestamp": 1704067200000, "message": "hi"}', b'{"timestamp": 1704067200}'
+    landed = [[("a", 0, 1, time, good), ("a", 0, 1, time, good), ("a", 0, 2, time, b"no json"), ("a", 0, 3, time, b"[1]"), (*nothing, good)],
+              [("a", 0, 1, time, good), ("a", 0, 4, time, b'{"message": "no time"}'), ("a", 0, 5, time, None), (*nothing, other)]]
+    for rows in landed:
+        table = spark.createDataFrame([(*keys, value and bytearray(value)) for *keys, value in rows], tables.TOPIC_RECORDS_SCHEMA)
+        table.coalesce(1).write.mode("append").parquet(str(tmp_path / "topic_records.parquet"))
+    queries, finish = [], core.finish
+    monkeypatch.setattr(core, "finish", lambda query: (finish(query), queries.append(query)))
+    relayed = record_streams.relay_topic_records(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert sorted((r.offset or 0, r.message or "") for r in relayed.collect()) == [(0, ""), (0, "hi"), (1, "hi"), (4, "no time")]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("offset", "reason", "raw")
+    assert sorted(map(tuple, quarantine.collect())) == [
+        (2, "unparseable", "no json"), (3, "not_object", "[1]"), (4, "bad_timestamp", '{"message": "no time"}'), (5, "unparseable", None)]
+    ranges = record_streams.LandedOffsets(spark, str(tmp_path / "out" / "offsets")).ranges().where("topic = 'a'")
+    assert [(r.first_offset, r.last_offset, r.landed) for r in ranges.collect()] == [(1, 5, 7)]
+    assert [progress["numInputRows"] for progress in queries[0].recentProgress] == [len(rows) for rows in landed]
+
+
 JOBS = [
     ("running_label_totals", ["target", "level"]),
     ("channel_minute_totals", ["channel", "minute"]),
