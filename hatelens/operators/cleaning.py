score_with_own_model: gather only words that dictionaries change

Symptom: Cleaning spilled to disk on larger chat tables, as each task sorted every token of its texts with its replacements.
Evidence: For 505,000 chat items with a 2 GB heap, the cleaning stage spilled 751 MB, and a task held up to 166 MB. the profiler's input is too small to spill.
Fix: Only joined words, slang and stop words are gathered for each text; other tokens come from the text itself. The left-to-right scan carries the places of words, not the words.
Effect: at 1 GB of input CPU 1196 -> 1122 s, shuffle 1.86 -> 1.94 GB, spill 0.64 -> 0.00 GB, read 4.08 -> 4.45 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 394 -> 331 MB; at 6 GB of input CPU 3829 -> 3457 s, shuffle 10.85 -> 11.26 GB, spill 11.10 -> 0.00 GB, read 24.75 -> 27.07 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 462 -> 369 MB; with hot keys, at 1 GB of input CPU 1195 -> 1142 s, shuffle 1.86 -> 1.94 GB, spill 0.65 -> 0.00 GB, read 4.07 -> 4.43 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 394 -> 331 MB.

@@ -65,7 +65,7 @@ def with_words(df: DataFrame, text: str, out: str, entries: DataFrame, split: Ca
     From left to right, the longest run of three or two tokens whose '_'-joined text is a joining
     entry becomes one word; other tokens are words by themselves. Null text has none.
     """
-    keyed = df.withColumn("_key", F.sha2(F.coalesce(text, F.lit("")), 256))
+    keyed = df.withColumn("_key", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
     texts = keyed.select("_key", F.col(text).alias("_text")).dropDuplicates(["_key"]).select("_key", split(F.col("_text")).alias("_tokens"))
 
     def runs(token: Column, i: Column) -> Column:
@@ -73,23 +73,32 @@ def with_words(df: DataFrame, text: str, out: str, entries: DataFrame, split: Ca
         three = F.concat(two, F.lit("_"), F.get("_tokens", i + 2))
         return F.array(*[F.struct(i.alias("at"), F.lit(-n).alias("less"), run.alias("run")) for n, run in ((1, token), (2, two), (3, three))])
 
+    def word(text: Column, slang: Column, expanded: Column, kept: Column) -> Column:
+        return F.struct(text.alias("text"), slang.alias("slang"), expanded.alias("expanded"), kept.alias("kept"))
+
+    # Only runs that the dictionaries change are gathered; a token that they leave as it is follows from the text.
     # With a plain inline, the planner would compute the runs a second time to filter empty arrays.
-    found = (texts.select("_key", F.inline_outer(F.flatten(F.transform("_tokens", runs)))).where("run IS NOT NULL")
-             .join(entries, F.col("run") == F.col("word"), "left").where("less = -1 OR joins"))
-    alone = F.array("run")
-    found = found.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct(
-        "at", "less", F.struct(F.col("run").alias("text"), F.coalesce("slang", F.lit(False)).alias("slang"),
-                               F.coalesce("expanded", alone).alias("expanded"), F.coalesce("kept", alone).alias("kept")).alias("word")))).alias("_found"))
+    found = (texts.select("_key", F.inline_outer(F.flatten(F.transform("_tokens", runs))))
+             .join(entries, F.col("run") == F.col("word")).where("IF(less = -1, slang OR size(kept) = 0, joins)")
+             .groupBy("_key").agg(F.collect_list(F.struct("at", "less", word(*map(F.col, ("run", "slang", "expanded", "kept"))).alias("word"))).alias("_found")))
+
+    def unchanged(token: Column, i: Column) -> Column:
+        return F.struct(i.alias("at"), F.lit(0).alias("less"), word(token, F.lit(False), F.array(token), F.array(token)).alias("word"))
 
-    words = "array<struct<text: string, slang: boolean, expanded: array<string>, kept: array<string>>>"
-    nothing = F.array().cast(words)
+    tokens = F.transform("_tokens", unchanged)
+    texts = texts.join(found, "_key", "left").select(
+        "_key", F.sort_array(F.when(F.col("_found").isNull(), tokens).otherwise(F.concat(tokens, "_found"))).alias("_runs"))
 
+    # Spark copies the state at every step, so it has the places of the words and not the words.
     def take(state: Column, x: Column) -> Column:
-        taken = F.struct(F.array_append(state["words"], x["word"]).alias("words"), (x["at"] - x["less"]).alias("free"))
+        taken = F.struct(F.array_append(state["taken"], x["i"]).alias("taken"), x["end"].alias("free"))
         return F.when(x["at"] < state["free"], state).otherwise(taken)
 
-    start = F.struct(nothing.alias("words"), F.lit(0).alias("free"))
-    scanned = found.select("_key", F.aggregate("_found", start, take, lambda state: state["words"]).alias("_words"))
+    steps = F.transform("_runs", lambda x, i: F.struct(i.alias("i"), x["at"].alias("at"), (x["at"] + F.greatest(-x["less"], F.lit(1))).alias("end")))
+    start = F.struct(F.array().cast("array<int>").alias("taken"), F.lit(0).alias("free"))
+    taken = F.aggregate(steps, start, take, lambda state: state["taken"])
+    scanned = texts.select("_key", F.transform(taken, lambda i: F.get("_runs", i)["word"]).alias("_words"))
+    nothing = F.array().cast("array<struct<text: string, slang: boolean, expanded: array<string>, kept: array<string>>>")
     return (keyed.join(scanned, "_key", "left").withColumn(out, F.coalesce("_words", nothing))
             .select(*[c for c in df.columns if c != out], out))
 
